@@ -267,8 +267,19 @@ class Table:
         with session_settings(self.spark, settings):
             self._layout(df).write.insertInto(self.sql_name, overwrite=overwrite)
 
-    def write(self, df: DataFrame, mode: str = "append", options: Mapping[str, str] | None = None) -> None:
-        """Write ``df`` to the table with a save mode and writer options."""
+    def write(
+        self,
+        df: DataFrame,
+        mode: str = "append",
+        options: Mapping[str, str] | None = None,
+        stage: bool = True,
+    ) -> None:
+        """Write ``df`` to the table with a save mode and writer options.
+
+        Overwrites run the query into a staging folder first. ``stage=False`` skips that
+        for input that is already materialised elsewhere (a checkpoint or another table),
+        where the query cannot fail half-way.
+        """
         mode = MODE_ALIASES.get(mode.lower(), mode.lower())
         if mode not in MODES:
             raise ValueError(f"unknown save mode {mode!r}")
@@ -305,6 +316,9 @@ class Table:
         if dynamic and not self.partition_columns():
             raise ValueError("dynamic partition overwrite needs a partitioned table")
         settings = {**settings, "spark.sql.sources.partitionOverwriteMode": overwrite_mode}
+        if not stage:
+            self._insert(rows, overwrite=True, settings=settings)
+            return
         with staged(rows, "overwrite") as ready:
             self._insert(ready, overwrite=True, settings=settings)
 
@@ -327,8 +341,8 @@ class Table:
     def append(self, df: DataFrame, options: Mapping[str, str] | None = None) -> None:
         self.write(df, "append", options)
 
-    def overwrite(self, df: DataFrame, options: Mapping[str, str] | None = None) -> None:
-        self.write(df, "overwrite", options)
+    def overwrite(self, df: DataFrame, options: Mapping[str, str] | None = None, stage: bool = True) -> None:
+        self.write(df, "overwrite", options, stage=stage)
 
 
 def materialize_table(table: Table, df: DataFrame, settings: Mapping[str, str] | None = None) -> None:
