@@ -56,7 +56,7 @@ def append_once(table: Table, batch: DataFrame, batch_id: int, partition_by: Seq
         table.create_if_not_exists(
             tagged.schema, partition_by=list(partition_by) or None, generated_columns=list(generated) or None
         )
-    elif table.spark.table(table.sql_name).where(F.col(BATCH) == batch_id).limit(1).count():
+    elif table.spark.table(table.sql_name).where(F.col(BATCH) == batch_id).limit(1).count() > 0:
         return False
     table.append(tagged)
     return True

@@ -82,6 +82,7 @@ def compact(table: Table, where: str | None = None) -> DataFrame:
         with staged(rows, "compact") as ready:
             with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
                 ready.write.insertInto(table.sql_name, overwrite=True)
+    table.refresh()
     after_source = spark.table(table.sql_name)
     after = _file_stats(after_source.where(where) if where else after_source, []).collect()[0]
     values = [before["files"], after["files"], after["num_rows"]]

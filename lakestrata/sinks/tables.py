@@ -264,8 +264,15 @@ class Table:
         return df
 
     def _insert(self, df: DataFrame, overwrite: bool, settings: Mapping[str, str]) -> None:
-        with session_settings(self.spark, settings):
+        # settings go to the session that runs the write (a streaming micro-batch runs
+        # in a clone of the session that owns this table)
+        with session_settings(df.sparkSession, settings):
             self._layout(df).write.insertInto(self.sql_name, overwrite=overwrite)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Drop this session's cached file listing, e.g. after another session wrote."""
+        self.spark.catalog.refreshTable(".".join(self.name.parts(self.spark)))
 
     def write(
         self,
@@ -364,6 +371,7 @@ def materialize_table(table: Table, df: DataFrame, settings: Mapping[str, str] |
         table.create_if_not_exists(ready.schema, properties=props)
         with session_settings(spark, dict(settings or {})):
             ready.write.insertInto(table.sql_name, overwrite=True)
+        table.refresh()
 
 
 def materialize(

@@ -166,8 +166,9 @@ def lines_of_files(files: DataFrame, base: str | None = None) -> DataFrame:
     """``(path, value)`` whole-file rows -> one row per physical line, line end removed except CR."""
     name = F.col("path")
     if base:
-        prefix = base.rstrip("/") + "/"
-        name = F.regexp_replace(name, r"^.*?" + prefix.replace(".", r"\.").lstrip("/"), "")
+        # drop everything up to and including the base folder (paths may carry a scheme)
+        prefix = base.rstrip("/").lstrip("/") + "/"
+        name = F.regexp_replace(name, r"^.*?\Q" + prefix + r"\E", "")
     lines = F.split(F.col("value"), "\n", -1)
     # a final line end does not start another line
     lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
