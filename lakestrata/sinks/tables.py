@@ -48,6 +48,9 @@ FILE_OPTIONS = {
     "maxRecordsPerFile": "spark.sql.files.maxRecordsPerFile",
 }
 
+# Properties Spark sets itself and refuses in DDL.
+RESERVED_PROPERTIES = ("owner", "location", "provider", "comment", "external", "is_managed_location", "transient_lastDdlTime")
+
 MODES = ("append", "overwrite", "ignore", "errorifexists")
 MODE_ALIASES = {"error": "errorifexists", "default": "errorifexists"}
 
@@ -108,6 +111,26 @@ class Table:
     def __init__(self, spark: SparkSession, name: TableName):
         self.spark = spark
         self.name = name
+        self._snapshot: dict | None = None
+
+    @contextmanager
+    def _metadata_snapshot(self) -> Iterator[None]:
+        """Read properties and partition columns once for the duration of one write."""
+        outer = self._snapshot is not None
+        if not outer:
+            self._snapshot = {}
+        try:
+            yield
+        finally:
+            if not outer:
+                self._snapshot = None
+
+    def _cached(self, key: str, load):
+        if self._snapshot is None:
+            return load()
+        if key not in self._snapshot:
+            self._snapshot[key] = load()
+        return self._snapshot[key]
 
     @classmethod
     def of(cls, spark: SparkSession, table: str, schema: str | None = None, catalog: str | None = None):
@@ -123,12 +146,18 @@ class Table:
         return self.spark.catalog.tableExists(".".join(self.name.parts(self.spark)))
 
     def properties(self) -> dict[str, str]:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect()
-        return {r["key"]: r["value"] for r in rows}
+        def load():
+            rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect()
+            return {r["key"]: r["value"] for r in rows}
+
+        return self._cached("properties", load)
 
     def partition_columns(self) -> list[str]:
-        cols = self.spark.catalog.listColumns(".".join(self.name.parts(self.spark)))
-        return [c.name for c in cols if c.isPartition]
+        def load():
+            cols = self.spark.catalog.listColumns(".".join(self.name.parts(self.spark)))
+            return [c.name for c in cols if c.isPartition]
+
+        return self._cached("partitions", load)
 
     def cluster_columns(self) -> list[str]:
         raw = self.properties().get(PROP_CLUSTER)
@@ -312,6 +341,10 @@ class Table:
         if replace_schema:
             materialize_table(self, df, settings)
             return
+        with self._metadata_snapshot():
+            self._write_rows(df, mode, settings, merge, dynamic, replace_where, stage)
+
+    def _write_rows(self, df, mode, settings, merge, dynamic, replace_where, stage) -> None:
         rows = self._conform(df, merge_schema=merge)
         if mode in ("append", "ignore", "errorifexists"):
             self._insert(rows, overwrite=False, settings=settings)
@@ -365,7 +398,7 @@ def materialize_table(table: Table, df: DataFrame, settings: Mapping[str, str] |
             props = {
                 k: v
                 for k, v in table.properties().items()
-                if not k.startswith("lakestrata.") and not k.startswith("spark.") and k != "transient_lastDdlTime"
+                if not k.startswith(("lakestrata.", "spark.")) and k not in RESERVED_PROPERTIES
             }
             table.drop_if_exists()
         table.create_if_not_exists(ready.schema, properties=props)
