@@ -120,10 +120,9 @@ def table_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_trips_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze trips with a generated pickup date partition column, loaded twice (rerun)."""
+    """Bronze trips with a generated pickup date partition column."""
     trips = read_input(spark, data_dir, "taxi_trips")
     t = _table(spark, "bronze_nyctaxi", "trips_by_day")
     t.create_if_not_exists(trips.schema, partition_by=["pickup_date"], generated_columns=TRIP_DATES[:1])
     t.overwrite(trips)
-    t.overwrite(trips)
     return t.df

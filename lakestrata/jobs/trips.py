@@ -12,19 +12,15 @@ from lakestrata.sources.files import read_input
 
 
 def bronze_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the trip records into bronze (twice, as a rerun) and return the stored table."""
+    """Copy the trip records into bronze and return the stored table."""
     env = fresh_environment()
-    source = read_input(spark, data_dir, "taxi_trips")
-    trips.bronze_trips(spark, source, env)
-    return trips.bronze_trips(spark, source, env).df
+    return trips.bronze_trips(spark, read_input(spark, data_dir, "taxi_trips"), env).df
 
 
 def bronze_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the forecast feed into bronze (twice, as a rerun) and return the stored table."""
+    """Copy the forecast feed into bronze and return the stored table."""
     env = fresh_environment()
-    source = read_input(spark, data_dir, "weather_forecast")
-    trips.bronze_forecast(spark, source, env)
-    return trips.bronze_forecast(spark, source, env).df
+    return trips.bronze_forecast(spark, read_input(spark, data_dir, "weather_forecast"), env).df
 
 
 def silver_trip_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ target by dynamic partition overwrite of only the partitions holding those keys:
 
 * forecast versions: target partitioned by ``forecast_date``; the latest version per
   (location, date) wins, so the merge is order-free and a rerun changes nothing;
-* trip summary: bronze and silver partitioned by pickup date; a batch restates the date
-  pairs of its pickup dates from the bronze partitions of those dates (pruned at scan);
+* trip summary: bronze partitioned by pickup date; a batch restates the date pairs of
+  its pickup dates from the bronze partitions of those dates (pruned at scan) and
+  replaces them in the silver table, which is small (one row per pair of dates) and is
+  rewritten whole;
 * shop marts: target partitioned by a hash bucket of its key (``key_bucket``); touched
   keys are recomputed from bronze and replace their old rows in the touched buckets.
 
@@ -142,9 +144,19 @@ def apply_trip_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table
     dates = batch.select(F.to_date("tpep_pickup_datetime").alias("pickup_date")).distinct()
     rows = _stored(tables.bronze).join(dates, "pickup_date", "left_semi")
     summary = trip_daily_totals(rows)
-    if not tables.silver.exists():
-        tables.silver.create_if_not_exists(summary.schema, partition_by=["pickup_date"])
-    merge_partitions(tables.silver, summary)
+    replace_small_by_key(tables.silver, summary, dates, ["pickup_date"])
+
+
+def replace_small_by_key(target: Table, rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> None:
+    """Replace the rows of ``keys`` in a small table by ``rows``; the table is rewritten whole.
+
+    For tables whose size is bounded by their key domain rather than by the data (the
+    summary has one row per pair of dates), one staged rewrite beats partition files.
+    """
+    if not target.exists():
+        target.create_if_not_exists(rows.schema)
+    keep = _null_safe_semi(target.df, keys, key, "left_anti")
+    target.overwrite(keep.unionByName(rows))
 
 
 # -- shop marts: touched keys recomputed from bronze ---------------------------------------
@@ -274,6 +286,7 @@ __all__ = [
     "merge_customer_batch",
     "merge_forecast_batch",
     "merge_order_batch",
+    "replace_small_by_key",
     "shop_tables",
     "trip_summary_tables",
 ]

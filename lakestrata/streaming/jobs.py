@@ -7,7 +7,7 @@ to ``DataStreamWriter.trigger`` (default: process what is available, then stop),
 
 * bronze trips: each micro-batch appended once to the bronze table.
 * silver trip summary: a stateful streaming aggregate (update mode, no watermark) whose
-  changed date pairs are merged into the silver table after each micro-batch.
+  changed date pairs replace theirs in the small silver table after each micro-batch.
 * hourly windows: per pickup zone and event-time hour, with a watermark; late records
   beyond it are dropped and each window is written once, when it closes.
 * latest forecast, order mart, customer mart: the incremental merges run per micro-batch;
@@ -32,7 +32,7 @@ from lakestrata.operators.shop import PAYMENT_METHODS
 from lakestrata.plans import incremental as inc
 from lakestrata.plans.layers import BRONZE_TRIPS, QUALITY_SCHEMA, SILVER_TRIP_SUMMARY
 from lakestrata.plans.seeds import seed_tables
-from lakestrata.sinks.tables import Table
+from lakestrata.sinks.tables import Table, session_settings
 from lakestrata.sources.csv_seeds import lines_of_files, load_report, parse_seed_lines, rejected_lines, typed_rows
 
 DEFAULT_TRIGGER: Mapping[str, object] = {"availableNow": True}
@@ -56,6 +56,7 @@ def _start(
     checkpoint: str | None,
     trigger: Mapping[str, object] | None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -65,14 +66,18 @@ def _start(
             batch.unpersist()
 
     location = checkpoint or stream_checkpoint(spark, f"{name}-{env.tag or 'default'}")
-    return (
+    writer = (
         stream.writeStream.queryName(f"{name}_{env.tag or 'default'}")
         .outputMode(output_mode)
         .foreachBatch(run)
         .option("checkpointLocation", location)
         .trigger(**dict(trigger or DEFAULT_TRIGGER))
-        .start()
     )
+    # the number of state partitions is fixed when a query first starts and then kept
+    # in its checkpoint; size it to the state, not to the input
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(spark, settings):
+        return writer.start()
 
 
 # -- trips -------------------------------------------------------------------------------
@@ -95,18 +100,21 @@ def silver_summary_stream_table(spark: SparkSession, env: Environment) -> Table:
     return Table(spark, env.table(SILVER_TRIP_SUMMARY[0], "nyctaxi_aggregate_stream"))
 
 
-def merge_rows(target: Table, rows: DataFrame, key: list[str], partition: str) -> None:
-    """Replace the target rows of the keys in ``rows``, rewriting only their partitions."""
-    parts = rows.select(partition).distinct()
-    existing = target.spark.table(target.sql_name).join(parts, partition, "left_semi")
-    keep = inc._null_safe_semi(existing, rows.select(*key), key, "left_anti")
-    inc.merge_partitions(target, keep.unionByName(rows))
-
-
 def start_silver_trip_summary(
-    spark: SparkSession, landing: str, schema, env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing: str,
+    schema,
+    env: Environment,
+    checkpoint: str | None = None,
+    trigger=None,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int = 8,
 ) -> StreamingQuery:
-    """Running daily totals per date pair; changed pairs merged after every micro-batch."""
+    """Running daily totals per date pair; changed pairs merged after every micro-batch.
+
+    The state holds one row per pair of dates, whatever the trip volume, so a few state
+    partitions suffice.
+    """
     table = silver_summary_stream_table(spark, env)
     trips = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
     totals = (
@@ -125,11 +133,12 @@ def start_silver_trip_summary(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.create_if_not_exists(batch.schema, partition_by=["pickup_date"])
-        merge_rows(table, batch, ["pickup_date", "dropoff_date"], "pickup_date")
+        key = ["pickup_date", "dropoff_date"]
+        inc.replace_small_by_key(table, batch, batch.select(*key), key)
 
-    return _start(spark, totals, "silver_trip_summary", env, merge, checkpoint, trigger, output_mode="update")
+    return _start(
+        spark, totals, "silver_trip_summary", env, merge, checkpoint, trigger, output_mode="update", state_partitions=state_partitions
+    )
 
 
 def hourly_windows_table(spark: SparkSession, env: Environment) -> Table:

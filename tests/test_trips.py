@@ -101,3 +101,16 @@ def test_linear_fit_recovers_line(spark):
     (row,) = stats.least_squares_fit(df, "fare_amount", "trip_distance", stats.plausible_trip()).collect()
     assert row.rows_used == 49
     assert row.intercept == pytest.approx(2.5) and row.slope == pytest.approx(3.0) and row.r2 == pytest.approx(1.0)
+
+
+def test_bronze_rerun_replaces_rows(spark, sf001):
+    e = Environment(tag="rerun1")
+    src = read_input(spark, sf001, "taxi_trips")
+    from lakestrata.plans import trips as plan
+
+    plan.bronze_trips(spark, src, e)
+    t = plan.bronze_trips(spark, src, e)
+    assert t.df.count() == src.count()
+    summary = plan.silver_trip_summary(spark, e)
+    plan.silver_trip_summary(spark, e)
+    assert summary.df.agg({"trip_count": "sum"}).collect()[0][0] == src.count()
