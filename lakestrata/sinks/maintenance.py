@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestrata.sinks.storage import staged
-from lakestrata.sinks.tables import Table, _quote, session_settings
+from lakestrata.sinks.tables import Table, _quote, cluster_rows, session_settings
 
 
 def _partition_predicate(table: Table, where: str) -> None:
@@ -65,9 +65,7 @@ def compact(table: Table, where: str | None = None) -> DataFrame:
     rows = selected.select(*[F.col(_quote(c)) for c in source.columns])
     cluster = table.cluster_columns()
     if cluster:
-        rows = rows.repartitionByRange(*[F.col(_quote(c)) for c in cluster]).sortWithinPartitions(
-            *[F.col(_quote(c)) for c in cluster]
-        )
+        rows = cluster_rows(rows, cluster)
     elif parts:
         rows = rows.hint("rebalance", *parts)
     else:

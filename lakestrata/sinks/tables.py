@@ -87,6 +87,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(k, v)
 
 
+def cluster_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Range-partition rows on clustering columns and sort them inside each partition.
+
+    Each output file then covers a narrow key range. A row hash and the input partition
+    id break ties, so a single hot key, or a large group of identical rows, is spread
+    over several range partitions instead of landing in one task.
+    """
+    keys = [F.col(_quote(c)) for c in columns]
+    split = F.xxhash64(*[F.col(_quote(c)) for c in df.columns])
+    return (
+        df.withColumns({"__split": split, "__part": F.spark_partition_id()})
+        .repartitionByRange(*keys, F.col("__split"), F.col("__part"))
+        .sortWithinPartitions(*keys)
+        .drop("__split", "__part")
+    )
+
+
 def _ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -282,10 +299,7 @@ class Table:
         """Shape the rows for the table's layout before they are written."""
         cluster = self.cluster_columns()
         if cluster:
-            # range-partition so each file covers a narrow key range, sorted inside
-            return df.repartitionByRange(*[F.col(_quote(c)) for c in cluster]).sortWithinPartitions(
-                *[F.col(_quote(c)) for c in cluster]
-            )
+            return cluster_rows(df, cluster)
         parts = self.partition_columns()
         if parts:
             # few, evenly sized files per partition value; AQE splits hot values

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.csv import (
@@ -153,25 +153,49 @@ def load_report(parsed: DataFrame) -> DataFrame:
 
 
 def seed_lines_from_files(spark: SparkSession, paths: str | list[str], base: str | None = None) -> DataFrame:
-    """Read CSV files as ``(file_name, line_number, line)``.
+    """Read CSV files as ``(file_name, line_number, line)``, split-parallel.
 
-    Each file is read whole and split into lines, which is what makes exact line numbers
-    possible; seed files are small. ``file_name`` is the path relative to ``base`` when given.
+    Files are read as text with ``\n`` as the only line separator (a carriage return stays
+    in its line), in byte-range splits like any large file; the reader consumes a UTF-8
+    byte-order mark at the start of a file. ``file_name`` is the path relative to
+    ``base`` when given.
     """
-    files = spark.read.format("text").option("wholetext", "true").load(paths)
-    return lines_of_files(files.select(F.col("_metadata.file_path").alias("path"), F.col("value")), base)
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
+        )
+    )
+    return number_lines(raw, base)
+
 
+def number_lines(raw: DataFrame, base: str | None = None) -> DataFrame:
+    """Number the lines of ``(path, block, line)`` rows read split by split.
 
-def lines_of_files(files: DataFrame, base: str | None = None) -> DataFrame:
-    """``(path, value)`` whole-file rows -> one row per physical line, line end removed except CR."""
+    Within a split, lines come in file order; a row's position there is its
+    ``monotonically_increasing_id`` minus the split's smallest one (ids are consecutive
+    within a task, and a split is read by one task). Each split then starts after the
+    lines of all earlier splits of its file: a running sum over the per-split counts, a
+    table of one row per split. No file is ever held whole by one task.
+    """
+    rows = raw.withColumn("_rid", F.monotonically_increasing_id())
+    by_block = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        rows.groupBy("path", "block")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(by_block), F.lit(0)))
+    )
     name = F.col("path")
     if base:
         # drop everything up to and including the base folder (paths may carry a scheme)
         prefix = base.rstrip("/").lstrip("/") + "/"
         name = F.regexp_replace(name, r"^.*?\Q" + prefix + r"\E", "")
-    lines = F.split(F.col("value"), "\n", -1)
-    # a final line end does not start another line
-    lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return files.select(name.alias("file_name"), F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line"
+    return rows.join(blocks, ["path", "block"]).select(
+        name.alias("file_name"),
+        (F.col("_rid") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias("line_number"),
+        "line",
     )

@@ -13,7 +13,8 @@ to ``DataStreamWriter.trigger`` (default: process what is available, then stop),
 * latest forecast, order mart, customer mart: the incremental merges run per micro-batch;
   several inputs are read as one union of tagged streams.
 * payment checks: a stateful count per check key; violations kept in a small table.
-* CSV seed files: whole files parsed per micro-batch into raw tables, quarantine, report.
+* CSV seed files: new files' lines numbered and parsed per micro-batch into raw tables,
+  quarantine and report.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from lakestrata.plans import incremental as inc
 from lakestrata.plans.layers import BRONZE_TRIPS, QUALITY_SCHEMA, SILVER_TRIP_SUMMARY
 from lakestrata.plans.seeds import seed_tables
 from lakestrata.sinks.tables import Table, session_settings
-from lakestrata.sources.csv_seeds import lines_of_files, load_report, parse_seed_lines, rejected_lines, typed_rows
+from lakestrata.sources.csv_seeds import load_report, number_lines, parse_seed_lines, rejected_lines, typed_rows
 
 DEFAULT_TRIGGER: Mapping[str, object] = {"availableNow": True}
 
@@ -333,17 +334,21 @@ def start_csv_load(
 ) -> StreamingQuery:
     """Load CSV seed files as they land: each file once, appended to raw tables, quarantine and report.
 
-    Files are read whole (``wholetext``) so lines keep their numbers; a file's header is
-    always in the same micro-batch as its lines.
+    Lines are read split-parallel and numbered per file inside the micro-batch; a file is
+    always taken whole into one micro-batch, so its header comes with its lines.
     """
     tables = seed_tables(spark, env)
-    files = file_stream(
-        spark, landing, "value string", fmt="text", max_files_per_trigger=max_files_per_trigger, wholetext="true", recursiveFileLookup="true"
-    ).select(F.col("_metadata.file_path").alias("path"), "value")
+    lines = file_stream(
+        spark, landing, "value string", fmt="text", max_files_per_trigger=max_files_per_trigger, lineSep="\n", recursiveFileLookup="true"
+    ).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
     base = landing
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_seed_lines(lines_of_files(batch, base)).persist()
+        parsed = parse_seed_lines(number_lines(batch, base)).persist()
         try:
             for kind, table in tables.raw.items():
                 inc.append_once(table, typed_rows(parsed, kind), batch_id)
@@ -352,4 +357,4 @@ def start_csv_load(
         finally:
             parsed.unpersist()
 
-    return _start(spark, files, "csv_load", env, load, checkpoint, trigger)
+    return _start(spark, lines, "csv_load", env, load, checkpoint, trigger)

@@ -11,7 +11,8 @@ import pytest
 from lakestrata.config import checkpoint_root
 from lakestrata.names import Environment
 from lakestrata.plans.seeds import load_seeds
-from lakestrata.sources.csv_seeds import lines_of_files, load_report, parse_seed_lines, rejected_lines, typed_rows
+from lakestrata.sinks.tables import session_settings
+from lakestrata.sources.csv_seeds import load_report, parse_seed_lines, rejected_lines, seed_lines_from_files, typed_rows
 from lakestrata.sources.files import read_input
 
 KINDS = {
@@ -135,14 +136,18 @@ def test_rules_on_odd_lines(spark):
 
 
 def test_files_read_as_numbered_lines(spark, tmp_path):
+    # made-up seed files; tiny splits so that each file is read by several tasks
     (tmp_path / "raw_orders_000.csv").write_bytes(b"id,user_id,order_date,status\r\n1,2,2024-01-01,placed\r\n\r\n")
-    files = spark.read.format("text").option("wholetext", "true").load(str(tmp_path))
-    lines = lines_of_files(files.selectExpr("_metadata.file_name AS path", "value"))
-    assert [tuple(r) for r in lines.orderBy("line_number").collect()] == [
-        ("raw_orders_000.csv", 1, "id,user_id,order_date,status\r"),
-        ("raw_orders_000.csv", 2, "1,2,2024-01-01,placed\r"),
-        ("raw_orders_000.csv", 3, "\r"),
-    ]
+    body = "".join(f"{i},A{i},B\n" for i in range(300))
+    (tmp_path / "raw_customers_000.csv").write_text("\ufeffid,first_name,last_name\n" + body, encoding="utf-8")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "0"}):
+        lines = seed_lines_from_files(spark, str(tmp_path), str(tmp_path)).collect()
+    got = {(r.file_name, r.line_number): r.line for r in lines}
+    want = {("raw_orders_000.csv", 1): "id,user_id,order_date,status\r", ("raw_orders_000.csv", 2): "1,2,2024-01-01,placed\r", ("raw_orders_000.csv", 3): "\r"}
+    # the text reader consumes a leading byte-order mark
+    want[("raw_customers_000.csv", 1)] = "id,first_name,last_name"
+    want.update({("raw_customers_000.csv", i + 2): f"{i},A{i},B" for i in range(300)})
+    assert got == want
 
 
 def test_load_writes_tables(spark, sf001):

@@ -122,6 +122,15 @@ def test_clustered_files_cover_disjoint_ranges(table, spark):
     )
     assert len(ranges) > 1
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    # one key holding most rows is split over several files, each covering that key only
+    hot = data.select(F.when(F.col("v") % 4 != 0, F.lit(7)).otherwise(F.col("k")).alias("k"), "v")
+    t2 = Table(spark, table.name.with_table("hot"))
+    t2.create_if_not_exists(hot.schema, cluster_by=["k"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        t2.append(hot)
+    spans = t2.df.groupBy(F.col("_metadata.file_path")).agg(F.min("k").alias("lo"), F.max("k").alias("hi")).collect()
+    assert sum(1 for r in spans if r.lo == r.hi == 7) > 1
+    assert bag(t2.df) == bag(hot)
     assert table.cluster_columns() == ["k"]
     with pytest.raises(ValueError):
         Table(spark, table.name.with_table("u")).create_if_not_exists(data.schema, cluster_by=["k"], partition_by=["v"])
