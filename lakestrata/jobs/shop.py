@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestrata.functions.money import cents_to_units, conditional_amount
 from lakestrata.jobs import fresh_environment
 from lakestrata.operators import checks, shop
 from lakestrata.operators.profile import null_count_summary
@@ -168,3 +169,30 @@ def materialize_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     custom = f" {env.schema_name('silver')} "
     return materialize(spark, "stg_orders", orders, env.schema_name("default"), custom).df
 
+
+
+def cents_to_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment's cents next to the same amount in currency units (true division by 100)."""
+    payments = read_input(spark, data_dir, "shop_payments")
+    return payments.select("id", "amount", cents_to_units("amount").alias("amount_units"))
+
+
+def conditional_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged payment with its amount under its method's column and 0 under the others."""
+    p = _staged(spark, data_dir)[2]
+    return p.select(
+        "payment_id",
+        "order_id",
+        *[conditional_amount("payment_method", "amount", m).alias(f"{m}_amount") for m in shop.PAYMENT_METHODS],
+    )
+
+
+def customers_with_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged customer with its order facts and lifetime value attached, not stored."""
+    return customer_mart_query(spark, data_dir)
+
+
+def orders_with_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged order with its payment breakdown attached, not stored."""
+    _, o, p = _staged(spark, data_dir)
+    return shop.order_mart(o, p)

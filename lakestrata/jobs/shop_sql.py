@@ -188,3 +188,11 @@ SELECT 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS null_count, co
 UNION ALL SELECT 'user_id', count(*) FILTER (WHERE user_id IS NULL), count(*) FROM shop_orders
 UNION ALL SELECT 'order_date', count(*) FILTER (WHERE order_date IS NULL), count(*) FROM shop_orders
 UNION ALL SELECT 'status', count(*) FILTER (WHERE status IS NULL), count(*) FROM shop_orders"""
+
+PAYMENT_UNITS_SQL = "SELECT id, amount, CAST(amount AS DOUBLE) / 100 AS amount_units FROM shop_payments"
+
+PAYMENT_METHOD_AMOUNTS_SQL = f"""
+WITH {STAGING_CTES}
+SELECT payment_id, order_id,
+{",".join(chr(10) + f"    CASE WHEN payment_method = '{m}' THEN amount ELSE 0 END AS {m}_amount" for m in _METHODS)}
+FROM stg_payments"""

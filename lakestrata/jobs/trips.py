@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestrata.functions.dates import derive_dates
 from lakestrata.jobs import fresh_environment
+from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.operators import stats
 from lakestrata.plans import tasks, trips
 from lakestrata.sources.files import read_input
@@ -71,3 +73,16 @@ def fare_distance_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_customers_by_month_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.distinct_customers_by_month(read_input(spark, data_dir, "shop_orders"))
+
+
+def derive_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with the calendar dates of its pickup and dropoff times."""
+    return derive_dates(
+        read_input(spark, data_dir, "taxi_trips"),
+        {"pickup_date": "tpep_pickup_datetime", "dropoff_date": "tpep_dropoff_datetime"},
+    )
+
+
+def trip_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily totals per date pair straight from the raw trips, without storing them."""
+    return trip_daily_totals(read_input(spark, data_dir, "taxi_trips"))

@@ -19,3 +19,8 @@ SELECT count(*) AS rows_used,
        regr_r2(fare_amount, trip_distance) AS r2
 FROM taxi_trips
 WHERE trip_distance > 0 AND trip_distance <= 100 AND fare_amount > 0 AND fare_amount <= 500"""
+
+TRIP_DATES_SQL = """
+SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+       CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date
+FROM taxi_trips"""

@@ -24,6 +24,10 @@ CASES = [
     (jobs.payment_method_pivot_job, sql.PAYMENT_METHOD_PIVOT_SQL),
     (jobs.repeated_order_fanout_job, sql.REPEATED_ORDER_FANOUT_SQL),
     (jobs.materialize_model_job, sql.STAGED_ORDERS_SQL),
+    (jobs.cents_to_units_job, sql.PAYMENT_UNITS_SQL),
+    (jobs.conditional_amount_job, sql.PAYMENT_METHOD_AMOUNTS_SQL),
+    (jobs.customers_with_facts_job, sql.CUSTOMER_MART_SQL),
+    (jobs.orders_with_payments_job, sql.ORDER_MART_SQL),
 ]
 
 

@@ -23,6 +23,8 @@ CASES = [
     (jobs.silver_trip_summary_job, sql.TRIP_DAILY_TOTALS_SQL),
     (jobs.trips_refresh_job, sql.TRIP_DAILY_TOTALS_SQL),
     (jobs.fare_distance_fit_job, sql.FARE_DISTANCE_FIT_SQL),
+    (jobs.derive_dates_job, sql.TRIP_DATES_SQL),
+    (jobs.trip_daily_totals_job, sql.TRIP_DAILY_TOTALS_SQL),
 ]
 
 
