@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakestrata.jobs import fresh_environment
-from lakestrata.names import TableName
 from lakestrata.sinks.tables import GeneratedColumn, Table
 from lakestrata.sources.catalog import table_scan
 from lakestrata.sources.files import read_input
