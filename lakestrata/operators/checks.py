@@ -2,9 +2,9 @@
 
 Single checks (``check_unique`` ...) return the offending values or rows. ``check_report``
 runs a declared set of checks on one table and returns failure counts as rows of
-``(table_name, check_name, column_name, failures)``, sharing passes where it can: a
-``unique`` and a ``not_null`` check on the same column come out of one grouping, all
-plain ``not_null`` checks and all ``accepted_values`` checks out of one global aggregate.
+``(table_name, check_name, column_name, failures)``: every unique, not-null and
+accepted-values check of the table comes out of one scan and one shuffle (one grouping
+set per checked column); each relationship check is an anti join.
 Matching in ``accepted_values`` is exact (case and white space count) and NULL passes.
 """
 
@@ -121,38 +121,64 @@ def _rows(table: str, pairs: Sequence[tuple[str, str, str]], agg_df: DataFrame)
     return agg_df.select(F.inline(F.array(*structs)))
 
 
+def _grouped_counts(df: DataFrame, checks: TableChecks) -> DataFrame | None:
+    """All grouping-based checks of a table in one pass: one scan, one shuffle.
+
+    Each checked column is one grouping set, so the row count per value of every checked
+    column comes out of a single ``GROUPING SETS`` aggregate (partial aggregation runs
+    before the shuffle). Plain null counts ride along as sums. A global aggregate over the
+    grouped rows then yields every failure count.
+    """
+    grouped = list(dict.fromkeys([*checks.unique, *checks.accepted_values]))
+    plain_nn = [c for c in checks.not_null if c not in checks.unique]
+    if not grouped and not plain_nn:
+        return None
+    if not grouped:
+        aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{i}") for i, c in enumerate(plain_nn)]
+        pairs = [("not_null", c, f"nn_{i}") for i, c in enumerate(plain_nn)]
+        return _rows(checks.table_name, pairs, df.agg(*aggs))
+    keys = [f"__g{i}" for i in range(len(grouped))]
+    nulls = [f"__z{j}" for j in range(len(plain_nn))]
+    base = df.select(
+        *[F.col(c).alias(k) for c, k in zip(grouped, keys)],
+        *[F.col(c).isNull().cast("bigint").alias(z) for c, z in zip(plain_nn, nulls)],
+    )
+    counted = base.groupingSets([[k] for k in keys], *keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid"), *[F.sum(z).alias(z) for z in nulls]
+    )
+    width = len(keys)
+    full = (1 << width) - 1
+    aggs, pairs = [], []
+    n = F.col("__n")
+    for i, (c, k) in enumerate(zip(grouped, keys)):
+        in_set = F.col("__gid") == full - (1 << (width - 1 - i))
+        key = F.col(k)
+        if c in checks.unique:
+            aggs.append(F.count_if(in_set & key.isNotNull() & (n > 1)).alias(f"u_{i}"))
+            pairs.append(("unique", c, f"u_{i}"))
+            if c in checks.not_null:
+                aggs.append(F.coalesce(F.sum(F.when(in_set & key.isNull(), n)), F.lit(0)).alias(f"un_{i}"))
+                pairs.append(("not_null", c, f"un_{i}"))
+        if c in checks.accepted_values:
+            outside = key.isNotNull() & ~key.isin(list(checks.accepted_values[c]))
+            aggs.append(F.count_if(in_set & outside).alias(f"av_{i}"))
+            pairs.append(("accepted_values", c, f"av_{i}"))
+    first_set = F.col("__gid") == full - (1 << (width - 1))
+    for j, (c, z) in enumerate(zip(plain_nn, nulls)):
+        aggs.append(F.coalesce(F.sum(F.when(first_set, F.col(z))), F.lit(0)).alias(f"nn_{j}"))
+        pairs.append(("not_null", c, f"nn_{j}"))
+    return _rows(checks.table_name, pairs, counted.agg(*aggs))
+
+
 def check_report(df: DataFrame, checks: TableChecks) -> DataFrame:
     """Failure counts for every declared check on ``df``, one row per check."""
     parts: list[DataFrame] = []
-    t = checks.table_name
-    plain_not_null = [c for c in checks.not_null if c not in checks.unique]
-    for col in checks.unique:
-        grouped = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        both = grouped.agg(
-            F.count_if(F.col(col).isNotNull() & (F.col("n") > 1)).alias("u"),
-            F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("n"))), F.lit(0)).alias("nn"),
-        )
-        pairs = [("unique", col, "u")]
-        if col in checks.not_null:
-            pairs.append(("not_null", col, "nn"))
-        parts.append(_rows(t, pairs, both))
-    single: list[tuple[str, str, str]] = []
-    aggs = []
-    for i, col in enumerate(plain_not_null):
-        aggs.append(F.count_if(F.col(col).isNull()).alias(f"nn{i}"))
-        single.append(("not_null", col, f"nn{i}"))
-    for i, (col, values) in enumerate(checks.accepted_values.items()):
-        c = F.col(col)
-        outside = F.when(c.isNotNull() & ~c.isin(list(values)), c)
-        aggs.append(F.count_distinct(outside).alias(f"av{i}"))
-        single.append(("accepted_values", col, f"av{i}"))
-    if aggs:
-        parts.append(_rows(t, single, df.agg(*aggs)))
+    grouped = _grouped_counts(df, checks)
+    if grouped is not None:
+        parts.append(grouped)
     for col, parent, parent_col in checks.relationships:
-        bad = check_relationships(df, col, parent, parent_col).agg(
-            F.count(F.lit(1)).alias("r")
-        )
-        parts.append(_rows(t, [("relationships", col, "r")], bad))
+        bad = check_relationships(df, col, parent, parent_col).agg(F.count(F.lit(1)).alias("r"))
+        parts.append(_rows(checks.table_name, [("relationships", col, "r")], bad))
     if not parts:
-        raise ValueError(f"no checks declared for {t}")
+        raise ValueError(f"no checks declared for {checks.table_name}")
     return reduce(DataFrame.unionByName, parts)

@@ -116,3 +116,15 @@ def test_bronze_rerun_replaces_rows(spark, sf001):
     summary = plan.silver_trip_summary(spark, e)
     plan.silver_trip_summary(spark, e)
     assert summary.df.agg({"trip_count": "sum"}).collect()[0][0] == src.count()
+
+
+def test_command_entry_point_exit_status(spark, sf001, capsys):
+    from lakestrata.__main__ import main
+
+    trips_path = f"{sf001}/taxi_trips.parquet"
+    forecast_path = f"{sf001}/weather_forecast.parquet"
+    args = ["--trips", trips_path, "--forecast", forecast_path, "--catalog", "lake_cli"]
+    assert main(["BronzeTaxiTask", "Nope", "SilverTaxiAggTask", *args]) == 1
+    out = capsys.readouterr().out.split("\n")
+    assert out[:3] == ["1\tBronzeTaxiTask\tsucceeded", "2\tNope\tfailed", "3\tSilverTaxiAggTask\tnot_run"]
+    assert main(["BronzeTaxiTask", "BronzeAccuweatherTask", "SilverTaxiAggTask", *args]) == 0
