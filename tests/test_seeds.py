@@ -157,3 +157,37 @@ def test_load_writes_tables(spark, sf001):
     assert sum(r.loaded_rows for r in rep.values()) == sum(t.df.count() for t in tables.raw.values())
     assert sum(r.rejected_rows for r in rep.values()) == tables.quarantine.df.count()
     assert tables.raw["raw_payments"].df.schema.simpleString() == "struct<id:bigint,order_id:bigint,payment_method:string,amount:bigint>"
+
+
+def _random_field(rng):
+    pick = rng.random()
+    if pick < 0.15:
+        return ""
+    if pick < 0.3:
+        return rng.choice(["1", "-7", "+12", " 42 ", "12.50", "N/A", "99999999999999999999", "0x1F"])
+    if pick < 0.45:
+        return rng.choice(["2024-02-29", "2023-02-29", "2024-13-01", " 2024-01-31 ", "07/06/2024", "2024-1-5"])
+    body = "".join(rng.choice('ab ,"Z') for _ in range(rng.randint(0, 6)))
+    if rng.random() < 0.4:
+        return '"' + body.replace('"', '""') + '"'
+    return body
+
+
+def test_random_lines_match_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [("seeds/raw_orders_900.csv", 1, "id,user_id,order_date,status\r"), ("seeds/raw_payments_900.csv", 1, "id,order_id,payment_method,amount")]
+    for n in range(2, 400):
+        fields = [_random_field(rng) for _ in range(rng.choice([3, 4, 4, 4, 5]))]
+        rows.append(("seeds/raw_orders_900.csv", n, ",".join(fields) + rng.choice(["", "\r", "\r\r"])))
+        fields = [_random_field(rng) for _ in range(rng.choice([3, 4, 4, 5]))]
+        rows.append(("seeds/raw_payments_900.csv", n, ",".join(fields)))
+    loaded, rejected, report = brute_force(rows)
+    lines = spark.createDataFrame(rows, "file_name string, line_number bigint, line string")
+    parsed = parse_seed_lines(lines).cache()
+    for kind in ("raw_orders", "raw_payments"):
+        assert Counter(tuple(r) for r in typed_rows(parsed, kind).collect()) == loaded[kind], kind
+    assert {(r.file_name, r.line_number) for r in rejected_lines(parsed).collect()} == rejected
+    got = {r.file_name: (r.kind, r.data_lines, r.loaded_rows, r.rejected_rows) for r in load_report(parsed).collect()}
+    assert got == report
