@@ -159,31 +159,47 @@ def test_load_writes_tables(spark, sf001):
     assert tables.raw["raw_payments"].df.schema.simpleString() == "struct<id:bigint,order_id:bigint,payment_method:string,amount:bigint>"
 
 
-def _random_field(rng):
-    pick = rng.random()
-    if pick < 0.15:
-        return ""
-    if pick < 0.3:
-        return rng.choice(["1", "-7", "+12", " 42 ", "12.50", "N/A", "99999999999999999999", "0x1F"])
-    if pick < 0.45:
-        return rng.choice(["2024-02-29", "2023-02-29", "2024-13-01", " 2024-01-31 ", "07/06/2024", "2024-1-5"])
+def _text(rng):
     body = "".join(rng.choice('ab ,"Z') for _ in range(rng.randint(0, 6)))
-    if rng.random() < 0.4:
+    if '"' in body or "," in body or rng.random() < 0.2:
         return '"' + body.replace('"', '""') + '"'
     return body
 
 
+def _random_line(rng, kind):
+    """A valid seed line of ``kind``, corrupted one way in about a third of the cases."""
+    num = lambda: rng.choice(["", " "]) + str(rng.randint(-10**12, 10**12)) + rng.choice(["", " "])
+    day = lambda: f"{rng.randint(2020, 2026)}-{rng.randint(1, 12):02d}-{rng.randint(1, 28):02d}"
+    if kind == "raw_orders":
+        fields = [num(), rng.choice([num(), ""]), day(), _text(rng)]
+    else:
+        fields = [num(), num(), _text(rng), rng.choice([num(), ""])]
+    bad = rng.random()
+    if bad < 0.05:
+        fields[0] = ""
+    elif bad < 0.1:
+        fields[1] = rng.choice(["12.50", "N/A", "99999999999999999999", "1e3"])
+    elif bad < 0.15 and kind == "raw_orders":
+        fields[2] = rng.choice(["2023-02-29", "2024-13-01", "07/06/2024", "2024-1-5"])
+    elif bad < 0.2:
+        fields.append(_text(rng))
+    elif bad < 0.25:
+        fields.pop()
+    elif bad < 0.3:
+        fields[-1] = '"' + fields[-1]
+    return ",".join(fields)
+
+
 def test_random_lines_match_brute_force(spark):
     import random
 
     rng = random.Random(11)
     rows = [("seeds/raw_orders_900.csv", 1, "id,user_id,order_date,status\r"), ("seeds/raw_payments_900.csv", 1, "id,order_id,payment_method,amount")]
     for n in range(2, 400):
-        fields = [_random_field(rng) for _ in range(rng.choice([3, 4, 4, 4, 5]))]
-        rows.append(("seeds/raw_orders_900.csv", n, ",".join(fields) + rng.choice(["", "\r", "\r\r"])))
-        fields = [_random_field(rng) for _ in range(rng.choice([3, 4, 4, 5]))]
-        rows.append(("seeds/raw_payments_900.csv", n, ",".join(fields)))
+        rows.append(("seeds/raw_orders_900.csv", n, _random_line(rng, "raw_orders") + rng.choice(["", "\r", "\r\r"])))
+        rows.append(("seeds/raw_payments_900.csv", n, _random_line(rng, "raw_payments")))
     loaded, rejected, report = brute_force(rows)
+    assert 0.5 * 800 < sum(sum(c.values()) for c in loaded.values()) < 0.9 * 800
     lines = spark.createDataFrame(rows, "file_name string, line_number bigint, line string")
     parsed = parse_seed_lines(lines).cache()
     for kind in ("raw_orders", "raw_payments"):
