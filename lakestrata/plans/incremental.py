@@ -9,7 +9,7 @@ target by dynamic partition overwrite of only the partitions holding those keys:
 * forecast versions: target partitioned by ``forecast_date``; the latest version per
   (location, date) wins, so the merge is order-free and a rerun changes nothing;
 * trip summary: bronze partitioned by pickup date; a batch restates the date pairs of
-  its pickup dates from the bronze partitions of those dates (pruned at scan) and
+  its pickup dates from the bronze partitions of those dates (pruned at planning) and
   replaces them in the silver table, which is small (one row per pair of dates) and is
   rewritten whole;
 * shop marts: target partitioned by a hash bucket of its key (``key_bucket``); touched
@@ -64,6 +64,29 @@ def append_once(table: Table, batch: DataFrame, batch_id: int, partition_by: Seq
     return True
 
 
+# Most partition values a merge lists explicitly to prune partitions; beyond it a semi join
+# restricts the rows instead (correct, but reading every partition).
+MAX_PRUNE_VALUES = 10_000
+
+
+def restrict_partitions(rows: DataFrame, column: str, touched: DataFrame) -> DataFrame:
+    """Rows of a table partitioned by ``column`` whose partition value occurs in ``touched``.
+
+    The touched values (dates or key buckets, bounded by their domain) are listed once and
+    applied as an ``IN`` filter, which prunes partitions when the scan is planned; a semi
+    join alone is not pruned because the touched side carries no selective filter. More
+    than ``MAX_PRUNE_VALUES`` values fall back to the semi join.
+    """
+    values = [r[0] for r in touched.select(column).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
+    if len(values) > MAX_PRUNE_VALUES:
+        return rows.join(touched.select(column).distinct(), column, "left_semi")
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(column).isNull()
+    return rows.where(cond)
+
+
 def _stored(table: Table) -> DataFrame:
     return table.df.drop(BATCH)
 
@@ -86,8 +109,7 @@ def merge_by_key(target: Table, rows: DataFrame, key: Sequence[str], touched: Da
     ``rows`` and ``touched`` carry ``key_bucket``. Other keys of a touched bucket are
     carried over unchanged.
     """
-    buckets = touched.select(BUCKET).distinct()
-    existing = target.spark.table(target.sql_name).join(buckets, BUCKET, "left_semi")
+    existing = restrict_partitions(target.spark.table(target.sql_name), BUCKET, touched)
     keep = _null_safe_semi(existing, touched, key, "left_anti")
     merge_partitions(target, keep.unionByName(rows))
 
@@ -111,8 +133,7 @@ def merge_forecast_batch(spark: SparkSession, batch: DataFrame, target: Table) -
     latest = latest_versions(batch)
     if not target.exists():
         target.create_if_not_exists(latest.schema, partition_by=["forecast_date"])
-    dates = latest.select("forecast_date").distinct()
-    existing = spark.table(target.sql_name).join(dates, "forecast_date", "left_semi")
+    existing = restrict_partitions(spark.table(target.sql_name), "forecast_date", latest)
     merge_partitions(target, latest_versions(existing.unionByName(latest)))
 
 
@@ -142,7 +163,7 @@ def apply_trip_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table
     """Append a trip batch to bronze once, then restate the summary of its pickup dates."""
     append_once(tables.bronze, batch, batch_id, partition_by=["pickup_date"], generated=[PICKUP_DATE])
     dates = batch.select(F.to_date("tpep_pickup_datetime").alias("pickup_date")).distinct()
-    rows = _stored(tables.bronze).join(dates, "pickup_date", "left_semi")
+    rows = restrict_partitions(_stored(tables.bronze), "pickup_date", dates)
     summary = trip_daily_totals(rows)
     replace_small_by_key(tables.silver, summary, dates, ["pickup_date"])
 
@@ -287,6 +308,7 @@ __all__ = [
     "merge_forecast_batch",
     "merge_order_batch",
     "replace_small_by_key",
+    "restrict_partitions",
     "shop_tables",
     "trip_summary_tables",
 ]
