@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakestrata.sinks.storage import staged
 from lakestrata.sinks.tables import Table, _quote, cluster_rows, session_settings
@@ -27,15 +26,12 @@ from lakestrata.sinks.tables import Table, _quote, cluster_rows, session_setting
 
 def _partition_predicate(table: Table, where: str) -> None:
     """Raise unless ``where`` resolves against the partition columns alone."""
-    parts = table.partition_columns()
-    if not parts:
+    if not table.partition_columns():
         raise ValueError(f"table {table.name.dotted} is not partitioned; compact it whole")
-    stored = {f.name: f for f in table.spark.table(table.sql_name).schema.fields}
-    only_parts = table.spark.createDataFrame([], T.StructType([stored[p] for p in parts]))
-    try:
-        only_parts.where(where)
-    except Exception as exc:
-        raise ValueError(f"compaction predicate must use partition columns {parts} only: {where}") from exc
+    if not table.uses_only_partition_columns(where):
+        raise ValueError(
+            f"compaction predicate must use partition columns {table.partition_columns()} only: {where}"
+        )
 
 
 def _file_stats(df: DataFrame, parts: list[str]) -> DataFrame:

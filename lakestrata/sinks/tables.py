@@ -26,6 +26,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,34 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(k, v)
 
 
+# Most partitions a partition-scoped replace lists explicitly.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def _literal(value) -> str | None:
+    """A SQL literal for a partition value, or None when it has no safe literal form."""
+    import datetime as _dt
+
+    if isinstance(value, bool) or value is None:
+        return None
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, _dt.datetime):
+        return f"TIMESTAMP'{value.isoformat(sep=' ')}'"
+    if isinstance(value, _dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, str):
+        return _sql_str(value)
+    return None
+
+
+def _partition_spec(columns: Sequence[str], row) -> str | None:
+    literals = [_literal(row[c]) for c in columns]
+    if any(v is None for v in literals):
+        return None
+    return ", ".join(f"{_quote(c)} = {v}" for c, v in zip(columns, literals))
+
+
 def cluster_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Range-partition rows on clustering columns and sort them inside each partition.
 
@@ -376,22 +405,69 @@ class Table:
         with staged(rows, "overwrite") as ready:
             self._insert(ready, overwrite=True, settings=settings)
 
+    def uses_only_partition_columns(self, predicate: str) -> bool:
+        """Whether ``predicate`` resolves against the partition columns alone."""
+        parts = self.partition_columns()
+        if not parts:
+            return False
+        fields = {f.name: f for f in self.spark.table(self.sql_name).schema.fields}
+        only_parts = self.spark.createDataFrame([], T.StructType([fields[p] for p in parts]))
+        try:
+            only_parts.where(predicate)
+        except Exception:
+            return False
+        return True
+
     def _replace_where(self, rows: DataFrame, predicate: str, settings: Mapping[str, str]) -> None:
         """Replace the rows matching ``predicate`` with ``rows``; rows not matching it stay.
 
         Every new row must satisfy the predicate (checked before anything changes). Old
-        rows for which the predicate is false or NULL are kept.
+        rows for which the predicate is false or NULL are kept. When the predicate names
+        partition columns only, just the matching partitions are rewritten; otherwise the
+        table is rewritten from a staged result.
         """
         cond = F.expr(predicate)
         bad = rows.where(~F.coalesce(cond, F.lit(False))).limit(1).count()
         if bad:
             raise ValueError(f"new rows do not all satisfy replaceWhere: {predicate}")
+        if self.uses_only_partition_columns(predicate) and self._replace_partitions(rows, predicate, settings):
+            return
         keep = self.spark.table(self.sql_name).where(~F.coalesce(cond, F.lit(False)))
         result = keep.unionByName(rows)
         settings = {**settings, "spark.sql.sources.partitionOverwriteMode": "static"}
         with staged(result, "replace") as ready:
             self._insert(ready, overwrite=True, settings=settings)
 
+    def _replace_partitions(self, rows: DataFrame, predicate: str, settings: Mapping[str, str]) -> bool:
+        """Rewrite only the partitions matching a partition-column predicate.
+
+        Partitions holding new rows are replaced by dynamic overwrite; matching partitions
+        without new rows are emptied by an empty static-partition overwrite. Returns False,
+        before changing anything, when the matching partitions are too many to list or a
+        partition value cannot be written as a literal.
+        """
+        parts = self.partition_columns()
+        matched = self.spark.table(self.sql_name).where(predicate).select(*parts).distinct()
+        fresh = rows.select(*parts).distinct()
+        cond = reduce(lambda a, b: a & b, [matched[p].eqNullSafe(fresh[p]) for p in parts])
+        emptied = matched.join(fresh, cond, "left_anti").limit(MAX_LISTED_PARTITIONS + 1).collect()
+        if len(emptied) > MAX_LISTED_PARTITIONS:
+            return False
+        specs = [_partition_spec(parts, r) for r in emptied]
+        if any(spec is None for spec in specs):
+            return False
+        self._insert(rows, overwrite=True, settings={**settings, "spark.sql.sources.partitionOverwriteMode": "dynamic"})
+        fields = {f.name: f for f in self.spark.table(self.sql_name).schema.fields}
+        data_cols = ", ".join(
+            f"CAST(NULL AS {fields[c].dataType.simpleString()}) AS {_quote(c)}"
+            for c in self.spark.table(self.sql_name).columns
+            if c not in parts
+        )
+        for spec in specs:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.sql_name} PARTITION ({spec}) SELECT {data_cols} WHERE false")
+        self.refresh()
+        return True
+
     def append(self, df: DataFrame, options: Mapping[str, str] | None = None) -> None:
         self.write(df, "append", options)
 

@@ -186,10 +186,19 @@ def test_replace_where_and_dynamic_overwrite(table, rows, spark):
         table.overwrite(rows, options={"replaceWhere": "day = DATE'2025-01-02'"})
     table.overwrite(new, options={"replaceWhere": "day = DATE'2025-01-02'"})
     assert bag(table.df) == bag(rows.where(~jan2).unionByName(new))
+    # a predicate on the partition column rewrites only the matching partitions
+    untouched = files(table.df.where(F.col("day") != dt.date(2025, 1, 2)))
+    jan1 = rows.where(F.col("day") == dt.date(2025, 1, 1)).withColumn("value", F.lit(-2.0))
+    table.overwrite(jan1, options={"replaceWhere": "day BETWEEN DATE'2025-01-01' AND DATE'2025-01-02'"})
+    want = rows.where(F.col("day") > dt.date(2025, 1, 2)).unionByName(jan1)
+    assert bag(table.df) == bag(want)
+    assert {f for f in untouched if "day=2025-01-01" not in f} <= files(table.df)
+    table.overwrite(new, options={"replaceWhere": "day = DATE'2025-01-02'"})
     keep = files(table.df.where(~jan2))
     table.overwrite(new.limit(2), options={"partitionOverwriteMode": "dynamic"})
-    assert table.df.where(jan2).count() == 2 and table.df.where(~jan2).count() == rows.where(~jan2).count()
+    assert table.df.where(jan2).count() == 2
     assert keep <= files(table.df)
+    assert table.df.where(~jan2).count() == rows.where(F.col("day") > dt.date(2025, 1, 2)).count() + jan1.count()
 
 
 def test_materialize_and_scan(spark, rows):
