@@ -1,4 +1,8 @@
-"""Schema names of the layers the jobs write, per environment."""
+"""Schema and table names the jobs write, per environment.
+
+The trips names are those the scheduled trips tasks have always written, so that existing
+readers of these tables keep working.
+"""
 
 from __future__ import annotations
 
