@@ -1,8 +1,9 @@
 """Run named tasks one after another against an environment catalog.
 
-The known tasks are the three trips steps. Names match exactly, with case. Tasks run in
-list order, repeats included; the first unknown name or failing task stops the run, and
-later tasks do not run. Tables written by earlier tasks stay.
+The known tasks are the three trips steps; more can be added with ``register_task``.
+Names match exactly, with case. Tasks run in list order, repeats included; the first
+unknown name or failing task stops the run, and later tasks do not run. Tables written
+by earlier tasks stay.
 """
 
 from __future__ import annotations
@@ -36,6 +37,18 @@ TASKS: dict[str, Callable[[SparkSession, TripSources, Environment], object]] = {
 }
 
 
+def register_task(name: str):
+    """Decorator adding a task ``fn(spark, sources, env)`` to the runner under ``name``."""
+
+    def add(fn: Callable[[SparkSession, TripSources, Environment], object]):
+        if name in TASKS:
+            raise ValueError(f"task {name!r} is already registered")
+        TASKS[name] = fn
+        return fn
+
+    return add
+
+
 def run_tasks(
     spark: SparkSession,
     names: Sequence[str],

@@ -128,3 +128,23 @@ def test_command_entry_point_exit_status(spark, sf001, capsys):
     out = capsys.readouterr().out.split("\n")
     assert out[:3] == ["1\tBronzeTaxiTask\tsucceeded", "2\tNope\tfailed", "3\tSilverTaxiAggTask\tnot_run"]
     assert main(["BronzeTaxiTask", "BronzeAccuweatherTask", "SilverTaxiAggTask", *args]) == 0
+
+
+def test_registered_task_runs_by_name(spark, sf001):
+    from lakestrata.plans.tasks import TASKS, register_task
+
+    @register_task("AppendOneRowTask")
+    def append_one(spark_, sources, env):
+        t = Table(spark_, env.table("bronze", "task_output"))
+        t.append(spark_.createDataFrame([(1, "test")], "id bigint, name string"))
+
+    try:
+        sources = tasks.TripSources(trips=lambda s: None, forecast=lambda s: None)
+        results, status = tasks.run_tasks(spark, ["AppendOneRowTask"], sources, tag="custom1")
+        assert status == 0 and results == [(1, "AppendOneRowTask", "succeeded")]
+        out = Table(spark, Environment("lake_dev", "custom1").table("bronze", "task_output")).df
+        assert out.columns == ["id", "name"] and out.count() == 1
+        with pytest.raises(ValueError):
+            register_task("AppendOneRowTask")(append_one)
+    finally:
+        TASKS.pop("AppendOneRowTask", None)
