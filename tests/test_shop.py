@@ -117,3 +117,38 @@ def test_marts_use_no_python_and_prune_columns(spark, sf001):
     plan = jobs.customer_mart_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<id:bigint,user_id:bigint,order_date:date>" in plan
+
+
+def test_shop_refresh_gates_marts_on_staging_checks(spark, sf001):
+    from lakestrata.names import Environment
+    from lakestrata.plans import shop as plan
+    from lakestrata.plans.layers import MART_SCHEMA
+    from lakestrata.sinks.tables import Table
+    from lakestrata.sources.files import read_input
+
+    c = read_input(spark, sf001, "shop_customers").dropDuplicates(["id"])
+    o = read_input(spark, sf001, "shop_orders").where(
+        "id IS NOT NULL AND status IN ('placed','shipped','completed','return_pending','returned')"
+    ).dropDuplicates(["id"])
+    p = read_input(spark, sf001, "shop_payments").where(
+        "id IS NOT NULL AND payment_method IN ('credit_card','coupon','bank_transfer','gift_card')"
+    ).dropDuplicates(["id"])
+    env = Environment(tag="refresh1")
+    with pytest.raises(plan.ChecksFailed) as first:
+        plan.shop_refresh(spark, plan.ShopRaw(c, o, p), env)
+    report = {(r.table_name, r.check_name, r.column_name): r.status for r in first.value.report.df.collect()}
+    assert len(report) == 20 and report[("stg_orders", "unique", "order_id")] == "pass"
+    assert report[("orders", "not_null", "amount")] == "fail"  # unpaid orders
+    marts = Table(spark, env.table(MART_SCHEMA, "orders"))
+    before = bag(marts.df)
+    dirty = plan.ShopRaw(c.unionByName(c.limit(1)), o, p)
+    with pytest.raises(plan.ChecksFailed) as second:
+        plan.shop_refresh(spark, dirty, env)
+    statuses = {(r.table_name, r.check_name, r.column_name): (r.status, r.failures) for r in second.value.report.df.collect()}
+    assert statuses[("stg_customers", "unique", "customer_id")] == ("fail", 1)
+    assert statuses[("orders", "not_null", "amount")] == ("skipped", None)
+    assert bag(marts.df) == before
+
+
+def bag(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
