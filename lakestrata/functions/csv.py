@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+# Unicode byte-order mark, as it appears at the start of a UTF-8 file.
+BOM = "\ufeff"
 
 # A comma is a separator when an even number of quotes follows it up to the line end.
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'

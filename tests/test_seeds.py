@@ -62,7 +62,7 @@ def brute_force(rows):
     """(loaded rows per kind, rejected (file, line_no), report) by the load rules."""
     clean = {}
     for f, n, line in rows:
-        text = line[1:] if line.startswith("﻿") else line
+        text = line[1:] if line.startswith("\ufeff") else line
         clean[(f, n)] = text[:-1] if text.endswith("\r") else text
     header = {f: len(split(t) or []) for (f, n), t in clean.items() if n == 1}
     loaded, rejected, report = {k: Counter() for k in KINDS}, set(), {}
@@ -114,7 +114,7 @@ ODD_LINES = [
     ("seeds/raw_orders_001.csv", 6, '4,5,2024-01-01,"unclosed\r'),
     ("seeds/raw_orders_001.csv", 7, " 5 ,,2024-01-01,\r\r"),
     ("seeds/raw_orders_001.csv", 8, "99999999999999999999,1,2024-01-01,placed\r"),
-    ("seeds/raw_customers_001.csv", 1, "﻿id,first_name,last_name"),
+    ("seeds/raw_customers_001.csv", 1, "\ufeffid,first_name,last_name"),
     ("seeds/raw_customers_001.csv", 2, '7,"O""Neil","Smith, Jr."'),
     ("seeds/raw_customers_001.csv", 3, "8,,  "),
 ]

@@ -85,7 +85,7 @@ def test_csv_files_stream(spark, tmp_path, setup):
     (landing / "seeds" / "raw_orders_000.csv").write_text("id,user_id,order_date,status\r\n1,2,2024-01-01,placed\r\nx,2,2024-01-01,placed\r\n")
     q = sj.start_csv_load(spark, str(landing), e, ckpt)
     q.awaitTermination()
-    (landing / "seeds" / "raw_customers_000.csv").write_text("﻿id,first_name,last_name\n5,A,B\n")
+    (landing / "seeds" / "raw_customers_000.csv").write_text("\ufeffid,first_name,last_name\n5,A,B\n", encoding="utf-8")
     q = sj.start_csv_load(spark, str(landing), e, ckpt)
     q.awaitTermination()
     from lakestrata.plans.seeds import seed_tables
