@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.functions.dates import derive_dates
 from lakestrata.jobs import fresh_environment
-from lakestrata.operators.trips import trip_daily_totals
+from lakestrata.operators.trips import trip_daily_totals, zone_daily_share
 from lakestrata.operators import stats
 from lakestrata.plans import tasks, trips
 from lakestrata.sources.files import read_input
@@ -86,3 +86,8 @@ def derive_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals per date pair straight from the raw trips, without storing them."""
     return trip_daily_totals(read_input(spark, data_dir, "taxi_trips"))
+
+
+def trip_zone_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date and zone: trips, fares and the zone's share of the day's trips."""
+    return zone_daily_share(read_input(spark, data_dir, "taxi_trips"))

@@ -24,3 +24,13 @@ TRIP_DATES_SQL = """
 SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
        CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date
 FROM taxi_trips"""
+
+TRIP_ZONE_SHARE_SQL = """
+WITH per_zone AS (
+    SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, pickup_zip,
+           count(*) AS trips, sum(fare_amount) AS total_fare
+    FROM taxi_trips GROUP BY 1, 2
+)
+SELECT pickup_date, pickup_zip, trips, total_fare,
+       trips / sum(trips) OVER (PARTITION BY pickup_date) AS trip_share
+FROM per_zone"""

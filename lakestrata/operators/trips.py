@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.dates import derive_dates
@@ -36,3 +36,16 @@ def trip_daily_totals(
         F.sum("trip_distance").alias("total_trip_distance"),
         F.sum("fare_amount").alias("total_fare_amount"),
     )
+
+
+def zone_daily_share(trips: DataFrame, pickup: str = "tpep_pickup_datetime", zone: str = "pickup_zip") -> DataFrame:
+    """Per pickup date and zone: trips, total fare and the zone's share of the day's trips.
+
+    The per-zone aggregate runs partial then final, so the hot zone is reduced map-side;
+    the share is a window over the aggregated rows of one day (one row per zone).
+    """
+    per_zone = trips.groupBy(F.to_date(F.col(pickup)).alias("pickup_date"), F.col(zone).alias("pickup_zip")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("total_fare")
+    )
+    day = Window.partitionBy("pickup_date")
+    return per_zone.withColumn("trip_share", F.col("trips") / F.sum("trips").over(day))

@@ -25,6 +25,7 @@ CASES = [
     (jobs.fare_distance_fit_job, sql.FARE_DISTANCE_FIT_SQL),
     (jobs.derive_dates_job, sql.TRIP_DATES_SQL),
     (jobs.trip_daily_totals_job, sql.TRIP_DAILY_TOTALS_SQL),
+    (jobs.trip_zone_share_job, sql.TRIP_ZONE_SHARE_SQL),
 ]
 
 
