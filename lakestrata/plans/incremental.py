@@ -133,7 +133,9 @@ def merge_forecast_batch(spark: SparkSession, batch: DataFrame, target: Table) -
     latest = latest_versions(batch)
     if not target.exists():
         target.create_if_not_exists(latest.schema, partition_by=["forecast_date"])
-    existing = restrict_partitions(spark.table(target.sql_name), "forecast_date", latest)
+    # the batch has the same dates as its latest versions; listing them from the raw batch
+    # avoids computing the per-key maximum twice
+    existing = restrict_partitions(spark.table(target.sql_name), "forecast_date", batch)
     merge_partitions(target, latest_versions(existing.unionByName(latest)))
 
 
