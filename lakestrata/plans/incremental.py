@@ -12,8 +12,9 @@ target by dynamic partition overwrite of only the partitions holding those keys:
   its pickup dates from the bronze partitions of those dates (pruned at planning) and
   replaces them in the silver table, which is small (one row per pair of dates) and is
   rewritten whole;
-* shop marts: target partitioned by a hash bucket of its key (``key_bucket``); touched
-  keys are recomputed from bronze and replace their old rows in the touched buckets.
+* shop marts: bronze and target partitioned by a hash bucket of their key
+  (``key_bucket``, count stored with each table); touched keys are recomputed from the
+  touched bronze buckets and replace their old rows in the touched target buckets.
 
 Recomputing from bronze makes every merge independent of how input is split into
 batches and of the order batches arrive in (a payment may come before its order).
@@ -37,7 +38,9 @@ from lakestrata.sinks.tables import GeneratedColumn, Table
 
 BATCH = "ingest_batch"
 BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
+# Hash buckets for key-partitioned merge tables; size it to the data (rows per bucket) when
+# creating a table: the count is stored with the table and kept by every later merge.
+DEFAULT_BUCKETS = 16
 
 FORECAST_KEY = ("location_key", "forecast_date")
 
@@ -47,7 +50,14 @@ def key_bucket(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def append_once(table: Table, batch: DataFrame, batch_id: int, partition_by: Sequence[str] = (), generated=()) -> bool:
+def append_once(
+    table: Table,
+    batch: DataFrame,
+    batch_id: int,
+    partition_by: Sequence[str] = (),
+    generated=(),
+    properties: dict[str, str] | None = None,
+) -> bool:
     """Append ``batch`` tagged with ``batch_id`` unless that batch is already stored.
 
     Returns whether rows were appended. The presence test reads only ``ingest_batch``
@@ -56,7 +66,10 @@ def append_once(table: Table, batch: DataFrame, batch_id: int, partition_by: Seq
     tagged = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     if not table.exists():
         table.create_if_not_exists(
-            tagged.schema, partition_by=list(partition_by) or None, generated_columns=list(generated) or None
+            tagged.schema,
+            partition_by=list(partition_by) or None,
+            generated_columns=list(generated) or None,
+            properties=properties,
         )
     elif table.spark.table(table.sql_name).where(F.col(BATCH) == batch_id).limit(1).count() > 0:
         return False
@@ -88,7 +101,7 @@ def restrict_partitions(rows: DataFrame, column: str, touched: DataFrame) -> Dat
 
 
 def _stored(table: Table) -> DataFrame:
-    return table.df.drop(BATCH)
+    return table.df.drop(BATCH, BUCKET)
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str = "left_semi") -> DataFrame:
@@ -206,21 +219,55 @@ def shop_tables(spark: SparkSession, env: Environment) -> ShopTables:
     )
 
 
-def _ensure_mart(target: Table, rows: DataFrame) -> None:
-    if not target.exists():
-        target.create_if_not_exists(rows.schema, partition_by=[BUCKET])
+PROP_BUCKETS = "lakestrata.buckets"
+
+
+def table_buckets(table: Table, default: int) -> int:
+    """The bucket count a key-bucketed table was created with (``default`` for a new table).
+
+    The count is stored with the table so that every later merge hashes keys into the
+    same buckets.
+    """
+    if not table.exists():
+        return default
+    raw = table.properties().get(PROP_BUCKETS)
+    return int(raw) if raw else default
+
+
+def _append_bucketed(table: Table, rows: DataFrame | None, key: str, batch_id: int, default: int) -> None:
+    """Append a batch once to a bronze table partitioned by the hash bucket of ``key``."""
+    if rows is None:
+        return
+    n = table_buckets(table, default)
+    append_once(
+        table,
+        rows.withColumn(BUCKET, key_bucket(F.col(key), n)),
+        batch_id,
+        partition_by=[BUCKET],
+        properties={PROP_BUCKETS: str(n)},
+    )
 
 
-def _append_all(tables: ShopTables, batch_id: int, customers=None, orders=None, payments=None) -> None:
-    for table, rows in ((tables.customers, customers), (tables.orders, orders), (tables.payments, payments)):
-        if rows is not None:
-            append_once(table, rows, batch_id)
+def _bronze_rows(table: Table, keys: DataFrame, key: str, default: int) -> DataFrame:
+    """Stored rows of a bucketed bronze table, reading only the buckets of ``keys[key]``."""
+    n = table_buckets(table, default)
+    touched = keys.select(F.col(key).alias("__key")).withColumn(BUCKET, key_bucket(F.col("__key"), n))
+    return restrict_partitions(table.df, BUCKET, touched).drop(BATCH, BUCKET)
+
+
+def _ensure_mart(target: Table, rows: DataFrame, buckets: int) -> None:
+    if not target.exists():
+        target.create_if_not_exists(rows.schema, partition_by=[BUCKET], properties={PROP_BUCKETS: str(buckets)})
 
 
 def _union_keys(parts: list[DataFrame], name: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [p.select(F.col(p.columns[0]).alias(name)) for p in parts]).distinct()
 
 
+EMPTY_PAYMENTS = "id bigint, order_id bigint, payment_method string, amount bigint"
+EMPTY_ORDERS = "id bigint, user_id bigint, order_date date, status string"
+
+
 def merge_order_batch(
     spark: SparkSession,
     tables: ShopTables,
@@ -229,23 +276,28 @@ def merge_order_batch(
     payments: DataFrame | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Merge new raw order and payment rows into the order mart."""
-    _append_all(tables, batch_id, orders=orders, payments=payments)
+    """Merge new raw order and payment rows into the order mart.
+
+    Bronze orders and payments are bucketed by order id, so recomputing the touched orders
+    reads only their buckets.
+    """
+    _append_bucketed(tables.orders, orders, "id", batch_id, buckets)
+    _append_bucketed(tables.payments, payments, "order_id", batch_id, buckets)
     parts = [d.select("id") for d in (orders,) if d is not None]
     parts += [d.select("order_id") for d in (payments,) if d is not None]
     if not parts or not tables.orders.exists():
         return
-    touched = _union_keys(parts, "order_id").withColumn(BUCKET, key_bucket(F.col("order_id"), buckets))
-    o = _null_safe_semi(stage_orders(_stored(tables.orders)), touched, ["order_id"])
-    p = (
-        _null_safe_semi(stage_payments(_stored(tables.payments)), touched, ["order_id"])
-        if tables.payments.exists()
-        else None
-    )
-    if p is None:
-        p = stage_payments(spark.createDataFrame([], "id bigint, order_id bigint, payment_method string, amount bigint"))
-    rows = order_mart(o, p).withColumn(BUCKET, key_bucket(F.col("order_id"), buckets))
-    _ensure_mart(tables.order_mart, rows)
+    touched_ids = _union_keys(parts, "order_id")
+    o = _null_safe_semi(stage_orders(_bronze_rows(tables.orders, touched_ids, "order_id", buckets)), touched_ids, ["order_id"])
+    if tables.payments.exists():
+        stored_payments = _bronze_rows(tables.payments, touched_ids, "order_id", buckets)
+        p = _null_safe_semi(stage_payments(stored_payments), touched_ids, ["order_id"])
+    else:
+        p = stage_payments(spark.createDataFrame([], EMPTY_PAYMENTS))
+    n = table_buckets(tables.order_mart, buckets)
+    touched = touched_ids.withColumn(BUCKET, key_bucket(F.col("order_id"), n))
+    rows = order_mart(o, p).withColumn(BUCKET, key_bucket(F.col("order_id"), n))
+    _ensure_mart(tables.order_mart, rows, n)
     merge_by_key(tables.order_mart, rows, ["order_id"], touched)
 
 
@@ -261,9 +313,13 @@ def merge_customer_batch(
     """Merge new customer, order and payment rows into the customer mart.
 
     Touched customers: new customer ids, customers of new order rows, and customers of
-    every stored order row a new payment refers to.
+    every stored order row a new payment refers to. Customers are read by the buckets of
+    their ids and payments by the buckets of their order ids; the touched customers'
+    order rows are found by a semi join over the stored orders.
     """
-    _append_all(tables, batch_id, customers, orders, payments)
+    _append_bucketed(tables.customers, customers, "id", batch_id, buckets)
+    _append_bucketed(tables.orders, orders, "id", batch_id, buckets)
+    _append_bucketed(tables.payments, payments, "order_id", batch_id, buckets)
     if not tables.customers.exists():
         return
     parts = []
@@ -273,22 +329,27 @@ def merge_customer_batch(
         parts.append(orders.select("user_id"))
     if payments is not None and tables.orders.exists():
         paid_orders = payments.select(F.col("order_id").alias("id")).distinct()
-        parts.append(_stored(tables.orders).join(paid_orders, "id", "left_semi").select("user_id"))
+        stored_orders = _bronze_rows(tables.orders, paid_orders, "id", buckets)
+        parts.append(stored_orders.join(paid_orders, "id", "left_semi").select("user_id"))
     if not parts:
         return
-    touched = _union_keys(parts, "customer_id").where(F.col("customer_id").isNotNull())
-    touched = touched.withColumn(BUCKET, key_bucket(F.col("customer_id"), buckets))
-    c = stage_customers(_stored(tables.customers)).join(touched.select("customer_id"), "customer_id", "left_semi")
+    touched_ids = _union_keys(parts, "customer_id").where(F.col("customer_id").isNotNull())
+    stored_customers = _bronze_rows(tables.customers, touched_ids, "customer_id", buckets)
+    c = stage_customers(stored_customers).join(touched_ids, "customer_id", "left_semi")
     if tables.orders.exists():
-        o = stage_orders(_stored(tables.orders)).join(touched.select("customer_id"), "customer_id", "left_semi")
+        o = stage_orders(_stored(tables.orders)).join(touched_ids, "customer_id", "left_semi")
     else:
-        o = stage_orders(spark.createDataFrame([], "id bigint, user_id bigint, order_date date, status string"))
+        o = stage_orders(spark.createDataFrame([], EMPTY_ORDERS))
     if tables.payments.exists():
-        p = stage_payments(_stored(tables.payments)).join(o.select("order_id").distinct(), "order_id", "left_semi")
+        order_ids = o.select("order_id").distinct()
+        stored_payments = _bronze_rows(tables.payments, order_ids, "order_id", buckets)
+        p = stage_payments(stored_payments).join(order_ids, "order_id", "left_semi")
     else:
-        p = stage_payments(spark.createDataFrame([], "id bigint, order_id bigint, payment_method string, amount bigint"))
-    rows = customer_mart(c, o, p).withColumn(BUCKET, key_bucket(F.col("customer_id"), buckets))
-    _ensure_mart(tables.customer_mart, rows)
+        p = stage_payments(spark.createDataFrame([], EMPTY_PAYMENTS))
+    n = table_buckets(tables.customer_mart, buckets)
+    touched = touched_ids.withColumn(BUCKET, key_bucket(F.col("customer_id"), n))
+    rows = customer_mart(c, o, p).withColumn(BUCKET, key_bucket(F.col("customer_id"), n))
+    _ensure_mart(tables.customer_mart, rows, n)
     merge_by_key(tables.customer_mart, rows, ["customer_id"], touched)
 
 
@@ -311,6 +372,7 @@ __all__ = [
     "merge_order_batch",
     "replace_small_by_key",
     "restrict_partitions",
+    "table_buckets",
     "shop_tables",
     "trip_summary_tables",
 ]

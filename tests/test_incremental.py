@@ -94,3 +94,17 @@ def test_append_once_skips_a_stored_batch(spark):
     assert inc.append_once(t, df, 7) is True
     assert inc.append_once(t, df, 7) is False
     assert t.df.count() == 5
+
+
+def test_merges_read_only_touched_bronze_buckets(spark, sf001):
+    o = read_input(spark, sf001, "shop_orders")
+    p = read_input(spark, sf001, "shop_payments")
+    tables = inc.shop_tables(spark, env())
+    inc.merge_order_batch(spark, tables, 0, orders=o, payments=p)
+    assert inc.table_buckets(tables.orders, 99) == inc.DEFAULT_BUCKETS
+    one = o.where(F.col("id").isNotNull()).select(F.col("id").alias("order_id")).limit(1)
+    rows = inc._bronze_rows(tables.orders, one, "order_id", 99)
+    files = {r[0] for r in rows.select(F.col("_metadata.file_path")).distinct().collect()}
+    (bucket,) = {f.split(f"{inc.BUCKET}=")[1].split("/")[0] for f in files}
+    want = one.select(inc.key_bucket(F.col("order_id"), inc.DEFAULT_BUCKETS)).collect()[0][0]
+    assert int(bucket) == want
