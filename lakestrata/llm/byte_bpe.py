@@ -67,6 +67,14 @@ _SPACE_PAIR = re.compile(r"\s\s")
 _WORD_START = re.compile(r" (?=\S)")
 
 
+def cut_at_words(text: str) -> list[str]:
+    """A text cut before every space that a visible character follows, without that space.
+
+    No piece of the split pattern reaches over such a cut.
+    """
+    return text.split(" ") if _SPACE_PAIR.search(text) is None else _WORD_START.split(text)
+
+
 def read_ranks(raw: bytes) -> dict[bytes, int]:
     """Tokens and ranks of a rank file's content."""
     pairs = (line.split() for line in raw.splitlines() if line)
@@ -114,9 +122,7 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as the bytes of an int32 array."""
-        # No token reaches over a space that a visible character follows, so the texts are cut
-        # there first and every distinct word is encoded once.
-        cut = [t.split(" ") if _SPACE_PAIR.search(t) is None else _WORD_START.split(t) for t in texts]
+        cut = [cut_at_words(text) for text in texts]
         self._learn_words(self.first_words, {words[0] for words in cut}, "")
         self._learn_words(self.words, {w for words in cut for w in words[1:]}, " ")
         first, later = self.first_words, self.words

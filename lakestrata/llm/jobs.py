@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import byte_bpe, decontamination, personal_data, quality_rules, simhash
+from lakestrata.llm import (
+    byte_bpe,
+    decontamination,
+    personal_data,
+    quality_rules,
+    repeated_spans,
+    secret_scan,
+    simhash,
+    site_quality,
+    unigram_counts,
+    warc_archive,
+)
 from lakestrata.sources.files import read_input
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -93,3 +104,49 @@ def document_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(F.col("items")).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind and all spans."""
+    found = secret_scan.find_secrets(read_input(spark, data_dir, "documents"))
+    spans = F.col("secrets")
+
+    def of(*kinds: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS],
+        _digest(_spans(of(*secret_scan.BASE_KINDS))).alias("base_sha256"),
+        F.array_join(_spans(spans), ",").alias("spans"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document under a unigram model of the vocabulary."""
+    counts = unigram_counts.count_tokens(read_input(spark, data_dir, "documents"), read_vocabulary())
+    return counts.withColumnRenamed("id", "doc_id")
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand earlier in the corpus."""
+    cut = repeated_spans.cut_repeated_passages(read_input(spark, data_dir, "documents"))
+    return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text and its source; languages are a source's paths."""
+    scored = site_quality.score_documents(
+        read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"), "source", "lang"
+    )
+    return scored.withColumnRenamed("id", "doc_id")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and report what each record holds."""
+    pages = read_input(spark, data_dir, "pages")
+    archives = warc_archive.write_archives(pages, warc_archive.new_archive_folder(pages))
+    return warc_archive.read_archives(archives, with_payload=False).select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long"),
+    )
