@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.llm.batches import list_array, text_slices
+from lakestrata.llm.distinct_words import DistinctWords
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (
@@ -37,12 +37,13 @@ SPLIT_PATTERN = (
 #: Pieces of more bytes than this are merged from a heap: the recursive query keeps every step
 #: of a word, which grows with the square of its length.
 LONG_PIECE = 256
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 QUERY_PIECES = 20_000
+QUERY_TOKENS = 500_000
 
 MERGE_SQL = """
 WITH RECURSIVE state(word, step, ids) AS (
-    SELECT word, 0, list(id ORDER BY pos) FROM symbols GROUP BY word
+    SELECT word, 0, ids FROM symbols
     UNION ALL
     SELECT s.word, s.step + 1,
            list_concat(ids[:pick % 65536 - 1], [(pick // 65536)::INTEGER], ids[pick % 65536 + 2:])
@@ -63,17 +64,6 @@ DECODE_SQL = """
 SELECT string_agg(piece, '' ORDER BY pos) FROM tokens JOIN vocabulary USING (id)
 """
 
-_SPACE_PAIR = re.compile(r"\s\s")
-_WORD_START = re.compile(r" (?=\S)")
-
-
-def cut_at_words(text: str) -> list[str]:
-    """A text cut before every space that a visible character follows, without that space.
-
-    No piece of the split pattern reaches over such a cut.
-    """
-    return text.split(" ") if _SPACE_PAIR.search(text) is None else _WORD_START.split(text)
-
 
 def read_ranks(raw: bytes) -> dict[bytes, int]:
     """Tokens and ranks of a rank file's content."""
@@ -81,14 +71,26 @@ def read_ranks(raw: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-class BytePairCodec:
-    """Encoder and decoder of one vocabulary, with caches of the pieces met so far."""
+class _Query:
+    """A small in-memory database with one vocabulary's tables."""
+
+    def __init__(self):
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+
+    def _store(self, name: str, rows: pa.Table) -> None:
+        self.db.register("incoming", rows)
+        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
+        self.db.unregister("incoming")
+
+
+class Encoder(_Query):
+    """Token ids of texts, with caches of the words and pieces met so far."""
 
     def __init__(self, raw: bytes, pattern: str = SPLIT_PATTERN):
+        super().__init__()
         self.ranks = read_ranks(raw)
         self.pattern = regex.compile(pattern)
         self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = [
             (self.ranks[token[:cut]] << 32 | self.ranks[token[cut:]], rank)
             for token, rank in self.ranks.items()
@@ -97,45 +99,35 @@ class BytePairCodec:
         ]
         table = np.array(merges, dtype=np.int64).reshape(-1, 2)
         self._store("merges", pa.table({"pair": table[:, 0], "merged": table[:, 1]}))
-        # one character per byte, so that the query can aggregate bytes as text
-        pieces = pa.table(
-            {
-                "id": pa.array(self.ranks.values(), pa.int32()),
-                "piece": [token.decode("latin-1") for token in self.ranks],
-            }
-        )
-        self._store("vocabulary", pieces)
-        self.opens_word = np.zeros(max(self.ranks.values()) + 1, dtype=bool)
-        self.sizes = np.zeros(len(self.opens_word), dtype=np.int32)
-        for token, rank in self.ranks.items():
-            self.opens_word[rank] = token[:1] == b" "
-            self.sizes[rank] = len(token)
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.first_words: dict[str, bytes] = {}
-        self.runs: dict[bytes, bytes] = {}
 
-    def _store(self, name: str, rows: pa.Table) -> None:
-        self.db.register("incoming", rows)
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
-        self.db.unregister("incoming")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text, as the bytes of an int32 array."""
-        cut = [cut_at_words(text) for text in texts]
-        self._learn_words(self.first_words, {words[0] for words in cut}, "")
-        self._learn_words(self.words, {w for words in cut for w in words[1:]}, " ")
-        first, later = self.first_words, self.words
-        return [
-            first[words[0]] + b"".join(map(later.__getitem__, words[1:])) for words in cut
-        ]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each text has."""
+        found = DistinctWords(texts)
+        self._learn_words(self.first_words, set(found.openings), "")
+        self._learn_words(self.words, set(found.words), " ")
+        each = [*map(self.words.__getitem__, found.words), *map(self.first_words.__getitem__, found.openings)]
+        known = np.frombuffer(b"".join(each), np.int32)
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        starts = np.cumsum(sizes) - sizes
+        size = sizes[found.codes]
+        ends = np.cumsum(size)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[found.codes] - ends + size, size)
+        return known[places], np.add.reduceat(size, found.bounds) if len(texts) else size
 
     def _learn_words(self, known: dict[str, bytes], words: set[str], before: str) -> None:
         new = words - known.keys()
         if len(known) + len(new) > CACHED_PIECES:
             known.clear()
             new = words
-        split = {word: self.pattern.findall(before + word) for word in new}
+        # the default pattern takes letters with the space before them as one piece
+        plain = self.pattern.pattern == SPLIT_PATTERN
+        split = {
+            word: [before + word] if plain and word.isalpha() else self.pattern.findall(before + word)
+            for word in new
+        }
         self._learn_pieces({piece for pieces in split.values() for piece in pieces})
         get = self.pieces.__getitem__
         known.update((word, b"".join(map(get, pieces))) for word, pieces in split.items())
@@ -163,11 +155,7 @@ class BytePairCodec:
     def _merge(self, words: list[bytes]) -> list[bytes]:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         ids = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        symbols = {
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
-            "pos": np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes),
-            "id": ids,
-        }
+        symbols = {"word": np.arange(len(words)), "ids": list_array(ids, sizes, pa.int32())}
         self.db.register("symbols", pa.table(symbols))
         lists = self.db.sql(MERGE_SQL).to_arrow_table()["ids"].combine_chunks()
         self.db.unregister("symbols")
@@ -204,44 +192,45 @@ class BytePairCodec:
                 candidate(before[left])
         return [self.ranks[part] for part in parts if part is not None]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of one text's token ids; an id outside the vocabulary is an error."""
-        return self.decode_all([ids])[0]
-
-    def decode_all(self, texts: list[np.ndarray]) -> list[bytes]:
-        cut = []
-        for ids in texts:
-            if len(ids) and not (0 <= ids.min() and ids.max() < len(self.sizes) and self.sizes[ids].all()):
-                raise ValueError("token id outside the vocabulary")
-            raw = ids.astype(np.int32, copy=False).tobytes()
-            starts = (4 * np.flatnonzero(self.opens_word[ids])).tolist()
-            bounds = [0, *starts, len(raw)]
-            cut.append([raw[a:b] for a, b in zip(bounds, bounds[1:])])
-        self._learn_runs({run for runs in cut for run in runs})
-        return [b"".join(map(self.runs.__getitem__, runs)) for runs in cut]
-
-    def _learn_runs(self, runs: set[bytes]) -> None:
-        new = runs - self.runs.keys()
-        if len(self.runs) + len(new) > CACHED_PIECES:
-            self.runs.clear()
-            new = runs
-        self.runs[b""] = b""
-        order = [run for run in new if run]
-        if not order:
-            return
-        sizes = np.fromiter(map(len, order), np.int64, len(order)) // 4
-        ids = np.frombuffer(b"".join(order), np.int32)
-        self.db.register("tokens", pa.table({"pos": np.arange(len(ids)), "id": ids}))
-        joined = self.db.sql(DECODE_SQL).fetchall()[0][0].encode("latin-1")
-        self.db.unregister("tokens")
-        ends = np.cumsum(self.sizes[ids], dtype=np.int64)[np.cumsum(sizes) - 1].tolist()
-        self.runs.update((run, joined[a:b]) for run, a, b in zip(order, [0, *ends], ends))
+
+class Decoder(_Query):
+    """Bytes of token ids."""
+
+    def __init__(self, raw: bytes):
+        super().__init__()
+        ranks = read_ranks(raw)
+        # one character per byte, so that the query can aggregate bytes as text
+        pieces = [token.decode("latin-1") for token in ranks]
+        self._store("vocabulary", pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": pieces}))
+        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """The bytes of texts whose ids lie end to end; an id outside the vocabulary is an error."""
+        if not len(ids):
+            return [b""] * len(counts)
+        if ids.min() < 0 or ids.max() >= len(self.sizes) or not self.sizes[ids].all():
+            raise ValueError("token id outside the vocabulary")
+        parts = []
+        for start in range(0, len(ids), QUERY_TOKENS):
+            part = ids[start : start + QUERY_TOKENS]
+            self.db.register("tokens", pa.table({"pos": np.arange(len(part)), "id": part}))
+            parts.append(self.db.sql(DECODE_SQL).fetchall()[0][0].encode("latin-1"))
+            self.db.unregister("tokens")
+        joined = b"".join(parts)
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])[np.cumsum(counts)].tolist()
+        return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(raw: bytes, pattern: str) -> Encoder:
+    """The encoder of a rank file's content, kept by a Python worker from task to task."""
+    return Encoder(raw, pattern)
 
 
 @lru_cache(maxsize=1)
-def codec(raw: bytes, pattern: str) -> BytePairCodec:
-    """The codec of a rank file's content, kept by a Python worker from task to task."""
-    return BytePairCodec(raw, pattern)
+def _decoder(raw: bytes) -> Decoder:
+    return Decoder(raw)
 
 
 def encode_texts(
@@ -256,11 +245,9 @@ def encode_texts(
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = codec(shared.value, pattern)
+        encoder = _encoder(shared.value, pattern)
         for part in text_slices(batches, 1):
-            raw = tokens.encode(part.column(1).to_pylist())
-            counts = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
-            ids = list_array(np.frombuffer(b"".join(raw), np.int32), counts, pa.int32())
+            ids = list_array(*encoder.encode(part.column(1)), pa.int32())
             yield pa.RecordBatch.from_arrays([part.column(0), ids], ["id", "token_ids"])
 
     rows = texts.select(
@@ -270,20 +257,18 @@ def encode_texts(
     return rows.mapInArrow(encode, f"id {kind}, token_ids array<int>")
 
 
-def decode_texts(tokens: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode_texts(tokens: DataFrame, vocabulary: bytes) -> DataFrame:
     """Add ``decoded`` (binary) to rows ``(id, token_ids)``; null ids decode to no bytes."""
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = codec(shared.value, pattern)
+        decoder = _decoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 lists = part.column(1)
-                offsets = np.asarray(lists.offsets)
-                values = np.asarray(lists.values)
-                ids = [values[a:b] for a, b in zip(offsets, offsets[1:])]
-                decoded = pa.array(pieces.decode_all(ids), pa.binary())
+                counts = np.diff(np.asarray(lists.offsets))
+                decoded = pa.array(decoder.decode(np.asarray(lists.flatten()), counts), pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], ["id", "token_ids", "decoded"])
 
     kind = tokens.schema["id"].dataType.simpleString()

@@ -13,13 +13,15 @@ from functools import lru_cache
 from math import log
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.llm.batches import text_slices
-from lakestrata.llm.byte_bpe import CACHED_PIECES, SPLIT_PATTERN, cut_at_words, read_ranks
+from lakestrata.llm.byte_bpe import CACHED_PIECES, SPLIT_PATTERN, read_ranks
+from lakestrata.llm.distinct_words import DistinctWords
 
 
 def rank_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
@@ -60,12 +62,13 @@ class UnigramCounter:
             last = piece
             yield piece, best[len(piece)][1]
 
-    def count(self, texts: list[str]) -> list[int]:
-        cut = [cut_at_words(text) for text in texts]
-        self._learn(self.first_words, {words[0] for words in cut}, "")
-        self._learn(self.words, {word for words in cut for word in words[1:]}, " ")
-        later = self.words.__getitem__
-        return [self.first_words[words[0]] + sum(map(later, words[1:])) for words in cut]
+    def count(self, texts: pa.Array) -> np.ndarray:
+        found = DistinctWords(texts)
+        self._learn(self.first_words, set(found.openings), "")
+        self._learn(self.words, set(found.words), " ")
+        each = [*map(self.words.__getitem__, found.words), *map(self.first_words.__getitem__, found.openings)]
+        counts = np.array(each, dtype=np.int64)[found.codes]
+        return np.add.reduceat(counts, found.bounds) if len(texts) else counts
 
     def _learn(self, known: dict[str, int], words: set[str], before: str) -> None:
         new = words - known.keys()
@@ -99,7 +102,7 @@ def count_tokens(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(shared.value, pattern)
         for part in text_slices(batches, 1):
-            counts = pa.array(counter.count(part.column(1).to_pylist()), pa.int64())
+            counts = pa.array(counter.count(part.column(1)), pa.int64())
             yield pa.RecordBatch.from_arrays([part.column(0), counts], ["id", "n_tokens"])
 
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
