@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # Unicode byte-order mark, as it appears at the start of a UTF-8 file.
 BOM = "\ufeff"
 
-# A comma is a separator when an even number of quotes follows it up to the line end.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: plain characters and quoted parts, taken without
+# backtracking, so that long lines need neither deep recursion nor repeated scans.
+FIELD = r',(?:[^",]++|"[^"]*+(?:"|\z))*+'
 
 
 def strip_line_end(line: Column) -> Column:
@@ -36,7 +37,8 @@ def quote_count(text: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a line, quotes not yet removed; trailing empty fields are kept."""
-    return F.split(text, SPLIT_OUTSIDE_QUOTES, -1)
+    led = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(0))
+    return F.transform(led, lambda field: F.substring(field, 2, 1 << 30))
 
 
 def unquote(field: Column) -> Column:
@@ -53,13 +55,13 @@ def empty_to_null(field: Column) -> Column:
 def parse_long(field: Column) -> Column:
     """Signed 64-bit decimal integer after trimming spaces; NULL if not one (or empty)."""
     t = F.trim(field)
-    return F.when(F.regexp_like(t, F.lit(r"^[+-]?[0-9]+$")), t.try_cast("bigint"))
+    return F.when(F.regexp_like(t, F.lit(r"^[+-]?[0-9]+\z")), t.try_cast("bigint"))
 
 
 def parse_date(field: Column) -> Column:
     """A real calendar date in ``yyyy-MM-dd`` form after trimming spaces; NULL otherwise."""
     t = F.trim(field)
     return F.when(
-        F.regexp_like(t, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")),
+        F.regexp_like(t, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")),
         F.try_to_date(t, "yyyy-MM-dd"),
     )

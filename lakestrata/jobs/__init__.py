@@ -2,8 +2,9 @@
 inputs as ``<name>.parquet``, runs one job over the whole inputs and returns its result
 as a DataFrame (for jobs that store tables: the stored table, read back).
 
-Stored tables go to schemas tagged with a fresh run id under the lake root, so runs never
-collide. Modules ending in ``_sql`` hold reference SQL (DuckDB dialect, inputs as views
+The pipelines store their tables under fixed names such as ``gold.customers`` and replace them
+when they run again. Jobs that show one table operation use schemas tagged with a fresh run id.
+Modules ending in ``_sql`` hold reference SQL (DuckDB dialect, inputs as views
 named after the raw tables) that states what a job returns; the tests compare both.
 """
 

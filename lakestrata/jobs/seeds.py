@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestrata.jobs import fresh_environment
+from lakestrata.names import Environment
 from lakestrata.plans.seeds import load_seeds
 from lakestrata.sources.files import read_input
 
 
 def _load(spark: SparkSession, data_dir: str):
-    return load_seeds(spark, read_input(spark, data_dir, "csv_lines"), fresh_environment())
+    return load_seeds(spark, read_input(spark, data_dir, "csv_lines"), Environment())
 
 
 def csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

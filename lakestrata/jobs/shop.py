@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.functions.money import cents_to_units, conditional_amount
-from lakestrata.jobs import fresh_environment
+from lakestrata.names import Environment
 from lakestrata.operators import checks, shop
 from lakestrata.operators.profile import null_count_summary
 from lakestrata.operators.staging import stage_customers, stage_orders, stage_payments
@@ -23,7 +23,7 @@ def _staged(spark: SparkSession, data_dir: str):
 
 
 def _store(spark: SparkSession, schema: str, name: str, df: DataFrame) -> DataFrame:
-    env = fresh_environment()
+    env = Environment()
     return materialize(spark, name, df, env.schema_name(schema)).df
 
 
@@ -106,7 +106,7 @@ def shop_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The build ends with ``ChecksFailed`` when a check fails; the report is stored first
     and is what this entry point returns.
     """
-    env = fresh_environment()
+    env = Environment()
     raw = shop_plan.ShopRaw(
         read_input(spark, data_dir, "shop_customers"),
         read_input(spark, data_dir, "shop_orders"),
@@ -164,7 +164,7 @@ def materialize_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The custom name is trimmed; the environment tag keeps runs apart.
     """
-    env = fresh_environment()
+    env = Environment()
     orders = stage_orders(read_input(spark, data_dir, "shop_orders"))
     custom = f" {env.schema_name('silver')} "
     return materialize(spark, "stg_orders", orders, env.schema_name("default"), custom).df

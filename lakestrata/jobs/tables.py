@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.jobs import fresh_environment
+from lakestrata.names import Environment
 from lakestrata.sinks.tables import GeneratedColumn, Table
 from lakestrata.sources.catalog import table_scan
 from lakestrata.sources.files import read_input
@@ -120,7 +121,7 @@ def table_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_trips_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze trips with a generated pickup date partition column."""
     trips = read_input(spark, data_dir, "taxi_trips")
-    t = _table(spark, "bronze_nyctaxi", "trips_by_day")
+    t = Table(spark, Environment().table("bronze_nyctaxi", "trips_by_day"))
     t.create_if_not_exists(trips.schema, partition_by=["pickup_date"], generated_columns=TRIP_DATES[:1])
     t.overwrite(trips)
     return t.df

@@ -6,35 +6,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.functions.dates import derive_dates
-from lakestrata.jobs import fresh_environment
-from lakestrata.operators.trips import trip_daily_totals, zone_daily_share
+from lakestrata.names import Environment
 from lakestrata.operators import stats
+from lakestrata.operators.trips import trip_daily_totals, zone_daily_share
 from lakestrata.plans import tasks, trips
 from lakestrata.sources.files import read_input
 
 
 def bronze_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the trip records into bronze and return the stored table."""
-    env = fresh_environment()
+    env = Environment()
     return trips.bronze_trips(spark, read_input(spark, data_dir, "taxi_trips"), env).df
 
 
 def bronze_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the forecast feed into bronze and return the stored table."""
-    env = fresh_environment()
+    env = Environment()
     return trips.bronze_forecast(spark, read_input(spark, data_dir, "weather_forecast"), env).df
 
 
 def silver_trip_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze trips, then the silver daily summary over them; returns the silver table."""
-    env = fresh_environment()
+    env = Environment()
     trips.bronze_trips(spark, read_input(spark, data_dir, "taxi_trips"), env)
     return trips.silver_trip_summary(spark, env).df
 
 
 def trips_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trips refresh; returns the silver table."""
-    env = fresh_environment()
+    env = Environment()
     return trips.trips_refresh(
         spark,
         read_input(spark, data_dir, "taxi_trips"),
@@ -49,7 +49,7 @@ def run_tasks_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
         trips=lambda s: read_input(s, data_dir, "taxi_trips"),
         forecast=lambda s: read_input(s, data_dir, "weather_forecast"),
     )
-    env = fresh_environment()
+    env = Environment()
     results, _ = tasks.run_tasks(
         spark,
         ["BronzeTaxiTask", "BronzeAccuweatherTask", "SilverTaxiAggTask"],

@@ -92,7 +92,7 @@ def restrict_partitions(rows: DataFrame, column: str, touched: DataFrame) -> Dat
     """
     values = [r[0] for r in touched.select(column).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
     if len(values) > MAX_PRUNE_VALUES:
-        return rows.join(touched.select(column).distinct(), column, "left_semi")
+        return _null_safe_semi(rows, touched.select(column).distinct(), [column])
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(present) if present else F.lit(False)
     if len(present) < len(values):
@@ -113,7 +113,7 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, columns: Sequence[str], how:
 
 def merge_partitions(target: Table, rows: DataFrame) -> None:
     """Replace the target partitions present in ``rows`` with ``rows`` (dynamic overwrite)."""
-    target.write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, stage=False)
+    target.write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
 
 def merge_by_key(target: Table, rows: DataFrame, key: Sequence[str], touched: DataFrame) -> None:

@@ -43,11 +43,11 @@ def load_seeds(spark: SparkSession, lines: DataFrame, env: Environment) -> SeedT
     for kind, table in tables.raw.items():
         rows = typed_rows(parsed, kind)
         table.create_if_not_exists(rows.schema)
-        table.overwrite(rows, stage=False)
+        table.overwrite(rows)
     bad = rejected_lines(parsed)
     tables.quarantine.create_if_not_exists(bad.schema)
-    tables.quarantine.overwrite(bad, stage=False)
+    tables.quarantine.overwrite(bad)
     report = load_report(parsed)
     tables.report.create_if_not_exists(report.schema)
-    tables.report.overwrite(report, stage=False)
+    tables.report.overwrite(report)
     return tables

@@ -4,7 +4,7 @@ The rewrite uses the ``rebalance`` hint, so adaptive execution sizes output file
 ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and splits hot partition values over
 several files. Clustered tables are range-sorted again on their clustering columns.
 
-* Unpartitioned table: the rows are staged, then the table is overwritten from the stage.
+* Unpartitioned table: the rows are written as a new version that replaces the old one.
 * Partitioned table: the selected partitions (all, or those matching a predicate on
   partition columns) are rewritten through dynamic partition overwrite; other
   partitions keep their files. A predicate that names
@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.sinks.storage import staged
 from lakestrata.sinks.tables import Table, _quote, cluster_rows, session_settings
 
 
@@ -72,10 +71,7 @@ def compact(table: Table, where: str | None = None) -> DataFrame:
         with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             rows.write.insertInto(table.sql_name, overwrite=True)
     else:
-        # a static overwrite cannot read its own target: stage, then replace
-        with staged(rows, "compact") as ready:
-            with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-                ready.write.insertInto(table.sql_name, overwrite=True)
+        table._replace_with(rows, {})
     table.refresh()
     after_source = spark.table(table.sql_name)
     after = _file_stats(after_source.where(where) if where else after_source, []).collect()[0]

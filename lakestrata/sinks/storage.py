@@ -1,19 +1,8 @@
-"""Staging folders for safe overwrites.
-
-An overwrite first writes its full result to a staging folder under the shared
-checkpoint folder and only then replaces the table from it. A query that fails while
-running therefore fails before the table is touched, and a table can be overwritten
-from itself. The staging folder is removed after the replace succeeded and kept when it
-failed, so the result is not lost.
-"""
+"""Folders on whatever file system the session uses."""
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-
-from lakestrata.config import checkpoint_root, run_id
+from pyspark.sql import SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -26,18 +15,3 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created (staging output)."""
     fs, p = _path(spark, path)
     fs.delete(p, True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _path(spark, path)
-    return bool(fs.exists(p))
-
-
-@contextmanager
-def staged(df: DataFrame, purpose: str = "write"):
-    """Materialise ``df`` once in a fresh staging folder and yield a scan of it."""
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/staging/{purpose}-{run_id()}"
-    df.write.mode("errorifexists").parquet(path)
-    yield spark.read.parquet(path)
-    delete_tree(spark, path)

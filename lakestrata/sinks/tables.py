@@ -5,8 +5,9 @@
 
 * create schema and table if absent, with partitioning *or* clustering, string
   properties and generated columns;
-* append (columns matched by name, table created when missing), overwrite (staged,
-  so a failing query leaves the old rows), skip-if-exists and fail-if-exists;
+* append (columns matched by name, table created when missing), overwrite (written once
+  as a new version that then takes the table's name, so a failing write leaves the old
+  rows), skip-if-exists and fail-if-exists;
 * writer options: file options (compression, maxRecordsPerFile) applied to the files
   written; ``mergeSchema``, ``overwriteSchema``, ``partitionOverwriteMode`` and
   ``replaceWhere`` honoured explicitly; anything else rejected before writing;
@@ -16,8 +17,9 @@ Table metadata the Parquet format has no slot for is kept in table properties un
 ``lakestrata.*``: the declared column order (Spark moves partition columns last),
 clustering columns and generated column expressions.
 
-Writes assume a single writer per table: the final replace of a staged overwrite is not
-atomic against concurrent writers.
+Every version of a table has a folder of its own, so folders left by an earlier session are
+never in the way. Writes assume a single writer per table. If a job stops between the two
+renames of an overwrite, the next write brings the old version back first.
 """
 
 from __future__ import annotations
@@ -32,13 +34,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakestrata.config import lake_root
+from lakestrata.config import lake_root, run_id
 from lakestrata.names import TableName, _quote
-from lakestrata.sinks.storage import staged
+from lakestrata.sinks.storage import delete_tree
 
 PROP_COLUMNS = "lakestrata.columns"
 PROP_CLUSTER = "lakestrata.clusterBy"
 PROP_GENERATED = "lakestrata.generated."
+PROP_VERSION = "lakestrata.version"
 
 # Writer options that change what is stored and are handled explicitly.
 TABLE_OPTIONS = ("mergeSchema", "overwriteSchema", "partitionOverwriteMode", "replaceWhere")
@@ -151,6 +154,10 @@ def ensure_schema(spark: SparkSession, name: TableName) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_sql} LOCATION {_sql_str(location)}")
 
 
+# Table folders that this process created, which it may delete when their table is dropped.
+_OWN_FOLDERS: dict[str, str] = {}
+
+
 class Table:
     """One stored table, addressed by optional catalog, schema and table name."""
 
@@ -188,6 +195,12 @@ class Table:
     def sql_name(self) -> str:
         return self.name.sql(self.spark)
 
+    def _new_location(self) -> str:
+        """A fresh folder for one version of the table."""
+        parts = self.name.schema_parts(self.spark)
+        schema = f"{parts[-1]}.db/" if parts else ""
+        return f"{lake_root(self.spark)}/{schema}{self.name.table}-{run_id()}"
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(".".join(self.name.parts(self.spark)))
 
@@ -273,12 +286,59 @@ class Table:
             ddl += " OPTIONS (" + ", ".join(f"{_sql_str(k)} {_sql_str(str(v))}" for k, v in options.items()) + ")"
         if partition_by:
             ddl += " PARTITIONED BY (" + ", ".join(_quote(c) for c in partition_by) + ")"
-        ddl += " TBLPROPERTIES (" + ", ".join(f"{_sql_str(k)} = {_sql_str(str(v))}" for k, v in props.items()) + ")"
-        self.spark.sql(ddl)
+        self._create(ddl, props)
         return self
 
+    def _create(self, ddl: str, properties: Mapping[str, str]) -> None:
+        folder = self._new_location()
+        pairs = ", ".join(f"{_sql_str(k)} = {_sql_str(str(v))}" for k, v in {**properties, PROP_VERSION: folder}.items())
+        existed = self.exists()
+        self.spark.sql(f"{ddl} LOCATION {_sql_str(folder)} TBLPROPERTIES ({pairs})")
+        if not existed:
+            _OWN_FOLDERS[folder] = folder
+
     def drop_if_exists(self) -> None:
+        """Drop the table. Its files go too if this process wrote them; others are left."""
+        if not self.exists():
+            return
+        folder = _OWN_FOLDERS.pop(self.properties().get(PROP_VERSION, ""), None)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
+        if folder:
+            delete_tree(self.spark, folder)
+
+    def _sibling(self, suffix: str) -> "Table":
+        return Table(self.spark, self.name.with_table(f"{self.name.table}__{suffix}"))
+
+    def _rename_to(self, other: "Table") -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name} RENAME TO {other.sql_name}")
+
+    def _recover(self) -> None:
+        """Bring back the old version if an earlier overwrite stopped between its renames."""
+        old = self._sibling("old")
+        if not self.exists() and old.exists():
+            old._rename_to(self)
+
+    def _replace_with(self, rows: DataFrame, settings: Mapping[str, str], new: "Table | None" = None) -> None:
+        """Write ``rows`` once as a new version, then let it take the table's name.
+
+        ``new`` is an empty table to fill; by default it gets the definition of this one.
+        """
+        if new is None:
+            new = self._sibling("new")
+            new.drop_if_exists()
+            kept = {k: v for k, v in self.properties().items() if k not in RESERVED_PROPERTIES}
+            new._create(f"CREATE TABLE {new.sql_name} LIKE {self.sql_name}", kept)
+        try:
+            new._insert(rows, overwrite=False, settings=settings)
+        except Exception:
+            new.drop_if_exists()
+            raise
+        old = self._sibling("old")
+        old.drop_if_exists()
+        self._rename_to(old)
+        new._rename_to(self)
+        old.drop_if_exists()
+        self.refresh()
 
     # -- writes ---------------------------------------------------------------------
 
@@ -351,13 +411,10 @@ class Table:
         df: DataFrame,
         mode: str = "append",
         options: Mapping[str, str] | None = None,
-        stage: bool = True,
     ) -> None:
         """Write ``df`` to the table with a save mode and writer options.
 
-        Overwrites run the query into a staging folder first. ``stage=False`` skips that
-        for input that is already materialised elsewhere (a checkpoint or another table),
-        where the query cannot fail half-way.
+        A failed write leaves the table as it was, and a failed first write leaves none.
         """
         mode = MODE_ALIASES.get(mode.lower(), mode.lower())
         if mode not in MODES:
@@ -374,36 +431,38 @@ class Table:
         if (replace_where or dynamic or replace_schema) and mode != "overwrite":
             raise ValueError("replaceWhere, partitionOverwriteMode and overwriteSchema need mode overwrite")
 
+        self._recover()
         exists = self.exists()
         if exists and mode == "ignore":
             return
         if exists and mode == "errorifexists":
             raise ValueError(f"table {self.name.dotted} already exists")
-        if not exists:
-            self.create_if_not_exists(df.schema)
+        if dynamic and not (exists and self.partition_columns()):
+            raise ValueError("dynamic partition overwrite needs a partitioned table")
         if replace_schema:
             materialize_table(self, df, settings)
             return
-        with self._metadata_snapshot():
-            self._write_rows(df, mode, settings, merge, dynamic, replace_where, stage)
+        if not exists:
+            self.create_if_not_exists(df.schema)
+        try:
+            with self._metadata_snapshot():
+                self._write_rows(df, mode, settings, merge, dynamic, replace_where)
+        except Exception:
+            if not exists:
+                self.drop_if_exists()
+            raise
 
-    def _write_rows(self, df, mode, settings, merge, dynamic, replace_where, stage) -> None:
+    def _write_rows(self, df, mode, settings, merge, dynamic, replace_where) -> None:
         rows = self._conform(df, merge_schema=merge)
         if mode in ("append", "ignore", "errorifexists"):
             self._insert(rows, overwrite=False, settings=settings)
-            return
-        if replace_where:
+        elif replace_where:
             self._replace_where(rows, replace_where, settings)
-            return
-        overwrite_mode = "dynamic" if dynamic else "static"
-        if dynamic and not self.partition_columns():
-            raise ValueError("dynamic partition overwrite needs a partitioned table")
-        settings = {**settings, "spark.sql.sources.partitionOverwriteMode": overwrite_mode}
-        if not stage:
-            self._insert(rows, overwrite=True, settings=settings)
-            return
-        with staged(rows, "overwrite") as ready:
-            self._insert(ready, overwrite=True, settings=settings)
+        elif dynamic:
+            dynamically = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+            self._insert(rows, overwrite=True, settings={**settings, **dynamically})
+        else:
+            self._replace_with(rows, settings)
 
     def uses_only_partition_columns(self, predicate: str) -> bool:
         """Whether ``predicate`` resolves against the partition columns alone."""
@@ -434,9 +493,7 @@ class Table:
             return
         keep = self.spark.table(self.sql_name).where(~F.coalesce(cond, F.lit(False)))
         result = keep.unionByName(rows)
-        settings = {**settings, "spark.sql.sources.partitionOverwriteMode": "static"}
-        with staged(result, "replace") as ready:
-            self._insert(ready, overwrite=True, settings=settings)
+        self._replace_with(result, settings)
 
     def _replace_partitions(self, rows: DataFrame, predicate: str, settings: Mapping[str, str]) -> bool:
         """Rewrite only the partitions matching a partition-column predicate.
@@ -471,30 +528,35 @@ class Table:
     def append(self, df: DataFrame, options: Mapping[str, str] | None = None) -> None:
         self.write(df, "append", options)
 
-    def overwrite(self, df: DataFrame, options: Mapping[str, str] | None = None, stage: bool = True) -> None:
-        self.write(df, "overwrite", options, stage=stage)
+    def overwrite(self, df: DataFrame, options: Mapping[str, str] | None = None) -> None:
+        self.write(df, "overwrite", options)
 
 
 def materialize_table(table: Table, df: DataFrame, settings: Mapping[str, str] | None = None) -> None:
-    """Replace a table whole, rows and columns, from a staged result.
+    """Replace a table whole, rows and columns; the user's table properties stay.
 
-    The query runs into staging first; only then is the old table dropped and the new one
-    written, so a failing query leaves the old table as it was.
+    The result is written as a new table that then takes the old one's name, so a failing
+    write leaves the old table as it was.
     """
-    spark = table.spark
-    with staged(df, "replace-table") as ready:
-        props = {}
-        if table.exists():
-            props = {
-                k: v
-                for k, v in table.properties().items()
-                if not k.startswith(("lakestrata.", "spark.")) and k not in RESERVED_PROPERTIES
-            }
-            table.drop_if_exists()
-        table.create_if_not_exists(ready.schema, properties=props)
-        with session_settings(spark, dict(settings or {})):
-            ready.write.insertInto(table.sql_name, overwrite=True)
-        table.refresh()
+    table._recover()
+    exists = table.exists()
+    kept = table.properties() if exists else {}
+    props = {
+        k: v for k, v in kept.items() if not k.startswith(("lakestrata.", "spark.")) and k not in RESERVED_PROPERTIES
+    }
+    new = table._sibling("new")
+    new.drop_if_exists()
+    new.create_if_not_exists(df.schema, properties=props)
+    if exists:
+        table._replace_with(df, dict(settings or {}), new)
+        return
+    try:
+        new._insert(df, overwrite=False, settings=dict(settings or {}))
+    except Exception:
+        new.drop_if_exists()
+        raise
+    new._rename_to(table)
+    table.refresh()
 
 
 def materialize(

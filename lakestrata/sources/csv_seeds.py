@@ -5,8 +5,8 @@ line-numbered text read of the files gives (``seed_lines_from_files``), and it k
 work distributed: parsing is a narrow per-row map of built-in expressions, and only the
 per-file header field counts are joined back.
 
-A file's kind comes from its name (``raw_customers_*``, ``raw_orders_*``,
-``raw_payments_*``); line 1 is its header. One trailing carriage return and a leading
+A file's kind comes from its name (``raw_customers``, ``raw_orders`` or ``raw_payments``, then
+nothing, a dot or an underscore and anything); line 1 is its header. One trailing carriage return and a leading
 byte-order mark are removed; empty or white-space-only lines are skipped. A line is
 rejected for an unclosed quote, a field count other than the header's, an empty id, or
 a typed field that fails after trimming spaces (64-bit integers, ``yyyy-MM-dd`` dates).
@@ -38,7 +38,7 @@ SEED_KINDS: Mapping[str, tuple[tuple[str, str], ...]] = {
     "raw_payments": (("id", "bigint"), ("order_id", "bigint"), ("payment_method", "string"), ("amount", "bigint")),
 }
 
-KIND_PATTERN = r"(?:^|/)(raw_customers|raw_orders|raw_payments)_[^/]*$"
+KIND_PATTERN = r"(?:^|/)(raw_customers|raw_orders|raw_payments)(?:[_.][^/]*)?$"
 
 # Largest number of files whose header counts are broadcast to the parsing tasks.
 MAX_BROADCAST_FILES = 100_000

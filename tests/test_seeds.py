@@ -207,3 +207,17 @@ def test_random_lines_match_brute_force(spark):
     assert {(r.file_name, r.line_number) for r in rejected_lines(parsed).collect()} == rejected
     got = {r.file_name: (r.kind, r.data_lines, r.loaded_rows, r.rejected_rows) for r in load_report(parsed).collect()}
     assert got == report
+
+
+def test_plain_file_name_carriage_returns_and_very_long_lines(spark):
+    quoted = ",".join(['"x"'] * 100_000)
+    lines = [
+        ("seeds/raw_payments.csv", 1, "id,order_id,payment_method,amount"),
+        ("seeds/raw_payments.csv", 2, '1,2,"a, ""b""",100'),
+        ("seeds/raw_payments.csv", 3, "2,2,coupon,100\r\r"),
+        ("seeds/raw_payments.csv", 4, quoted),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_number long, line string")
+    rows = {r.line_number: r for r in parse_seed_lines(df).collect()}
+    assert [rows[n].outcome for n in (1, 2, 3, 4)] == ["header", "loaded", "rejected", "rejected"]
+    assert rows[2].fields == ["1", "2", 'a, "b"', "100"]

@@ -220,3 +220,39 @@ def test_names_fold_unknown_catalog(spark):
     assert name.parts(spark) == ["lake_dev__silver", "trips"]
     assert TableName("t", "", None).dotted == "t"
     assert TableName("t", "s", "spark_catalog").parts(spark) == ["spark_catalog", "s", "t"]
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite", "ignore"])
+def test_failed_first_write_leaves_no_table(spark, table, mode):
+    bad = spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception):
+        table.write(bad, mode)
+    assert not table.exists()
+    table.write(spark.range(3), mode)
+    assert table.df.count() == 3
+
+
+def test_overwrite_that_fails_while_writing_keeps_rows_and_layout(spark, table):
+    rows = spark.range(10).withColumn("part", F.col("id") % 2)
+    table.create_if_not_exists(rows.schema, partition_by=["part"], properties={"owner_team": "trips"})
+    table.append(rows)
+    with pytest.raises(Exception):
+        table.overwrite(rows.limit(2), options={"compression": "brotli"})
+    assert table.df.count() == 10
+    table.overwrite(table.df.where("id < 4"))
+    assert sorted(r.id for r in table.df.collect()) == [0, 1, 2, 3]
+    assert table.partition_columns() == ["part"]
+    assert table.properties()["owner_team"] == "trips"
+
+
+def test_write_brings_back_the_old_version_after_a_stop_between_renames(spark, table):
+    table.append(spark.range(5))
+    spark.sql(f"ALTER TABLE {table.sql_name} RENAME TO {table._sibling('old').sql_name}")
+    table.append(spark.range(5, 7))
+    assert table.df.count() == 7
+
+
+def test_unsupported_overwrite_creates_nothing(spark, table):
+    with pytest.raises(ValueError):
+        table.overwrite(spark.range(3), options={"partitionOverwriteMode": "dynamic"})
+    assert not table.exists()
