@@ -38,8 +38,8 @@ SPLIT_PATTERN = (
 #: of a word, which grows with the square of its length.
 LONG_PIECE = 256
 CACHED_PIECES = 300_000
-QUERY_PIECES = 20_000
-QUERY_TOKENS = 500_000
+QUERY_PIECES = 10_000
+QUERY_TOKENS = 200_000
 
 MERGE_SQL = """
 WITH RECURSIVE state(word, step, ids) AS (
