@@ -4,7 +4,8 @@ Nothing here creates a session; callers own it. Storage locations come from the
 session so that a cluster can point them at shared storage:
 
 * ``lakestrata.lake.root``  - root folder for schemas created by the jobs; when unset,
-  the session's ``spark.sql.warehouse.dir`` is used.
+  the session's ``spark.sql.warehouse.dir`` is used. ``lakestrata.lake.root.<schema>`` sets
+  another root for one schema.
 * ``spark.checkpoint.dir``  - shared folder for checkpoints and streaming progress.
 """
 
@@ -21,9 +22,10 @@ def _strip_slash(path: str) -> str:
     return path[:-1] if path.endswith("/") else path
 
 
-def lake_root(spark: SparkSession) -> str:
-    """Folder under which schemas get their locations."""
-    root = spark.conf.get(LAKE_ROOT_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+def lake_root(spark: SparkSession, schema: str | None = None) -> str:
+    """Folder under which schemas, or this one schema, get their locations."""
+    own = spark.conf.get(f"{LAKE_ROOT_CONF}.{schema}", None) if schema else None
+    root = own or spark.conf.get(LAKE_ROOT_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     return _strip_slash(root)
 
 

@@ -1,10 +1,11 @@
 """Incremental jobs: merge arriving batches, rewriting only what they touch.
 
-Each batch is first appended to a bronze table exactly once: rows carry their batch id
-in ``ingest_batch`` and a batch already present is not appended again, so rerunning a
-batch that failed after its append cannot double its rows. Results are then recomputed
-for the keys the batch touches, from everything received so far, and merged into the
-target by dynamic partition overwrite of only the partitions holding those keys:
+Each batch is first stored in a bronze table, in partitions of its own: ``ingest_source`` names
+the feed that numbers the batches and ``ingest_batch`` is its number there. Running a batch
+again replaces these partitions, so a batch that was stored in part becomes whole and none is
+counted twice. Results are then recomputed for the keys the batch touches, from everything
+received so far, and merged into the target by dynamic partition overwrite of only the
+partitions holding those keys:
 
 * forecast versions: target partitioned by ``forecast_date``; the latest version per
   (location, date) wins, so the merge is order-free and a rerun changes nothing;
@@ -18,6 +19,10 @@ target by dynamic partition overwrite of only the partitions holding those keys:
 
 Recomputing from bronze makes every merge independent of how input is split into
 batches and of the order batches arrive in (a payment may come before its order).
+
+Each shop mart has bronze tables of its own, so both may be merged in one environment, from the
+same or from different batches. Where the daily build has stored its raw tables, the first merge
+after it starts from them and stores its mart whole, in buckets.
 """
 
 from __future__ import annotations
@@ -34,9 +39,17 @@ from lakestrata.operators.shop import CUSTOMER_MART_COLUMNS, ORDER_MART_COLUMNS,
 from lakestrata.operators.staging import stage_customers, stage_orders, stage_payments
 from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.plans.layers import BRONZE_TRIPS, MART_SCHEMA, SEED_SCHEMA, SILVER_TRIP_SUMMARY
-from lakestrata.sinks.tables import GeneratedColumn, Table
-
+from lakestrata.sinks.tables import (
+    GeneratedColumn,
+    Table,
+    materialize_table,
+    null_safe_semi,
+    restrict_partitions,
+)
+
+SOURCE = "ingest_source"
 BATCH = "ingest_batch"
+INGEST_COLUMNS = (SOURCE, BATCH)
 BUCKET = "key_bucket"
 # Hash buckets for key-partitioned merge tables; size it to the data (rows per bucket) when
 # creating a table: the count is stored with the table and kept by every later merge.
@@ -50,65 +63,32 @@ def key_bucket(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def append_once(
+def store_batch(
     table: Table,
     batch: DataFrame,
     batch_id: int,
+    source: str,
     partition_by: Sequence[str] = (),
     generated=(),
     properties: dict[str, str] | None = None,
-) -> bool:
-    """Append ``batch`` tagged with ``batch_id`` unless that batch is already stored.
+) -> None:
+    """Store ``batch`` as number ``batch_id`` of ``source``, replacing what an earlier run stored of it.
 
-    Returns whether rows were appended. The presence test reads only ``ingest_batch``
-    and is answered mostly from Parquet row-group statistics.
+    A rerun must bring the same rows, as a restarted stream or a repeated load does.
     """
-    tagged = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    tagged = batch.withColumns({SOURCE: F.lit(source), BATCH: F.lit(batch_id).cast("bigint")})
     if not table.exists():
         table.create_if_not_exists(
             tagged.schema,
-            partition_by=list(partition_by) or None,
+            partition_by=[*INGEST_COLUMNS, *partition_by],
             generated_columns=list(generated) or None,
             properties=properties,
         )
-    elif table.spark.table(table.sql_name).where(F.col(BATCH) == batch_id).limit(1).count() > 0:
-        return False
-    table.append(tagged)
-    return True
-
-
-# Most partition values a merge lists explicitly to prune partitions; beyond it a semi join
-# restricts the rows instead (correct, but reading every partition).
-MAX_PRUNE_VALUES = 10_000
-
-
-def restrict_partitions(rows: DataFrame, column: str, touched: DataFrame) -> DataFrame:
-    """Rows of a table partitioned by ``column`` whose partition value occurs in ``touched``.
-
-    The touched values (dates or key buckets, bounded by their domain) are listed once and
-    applied as an ``IN`` filter, which prunes partitions when the scan is planned; a semi
-    join alone is not pruned because the touched side carries no selective filter. More
-    than ``MAX_PRUNE_VALUES`` values fall back to the semi join.
-    """
-    values = [r[0] for r in touched.select(column).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
-    if len(values) > MAX_PRUNE_VALUES:
-        return _null_safe_semi(rows, touched.select(column).distinct(), [column])
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(column).isNull()
-    return rows.where(cond)
+    merge_partitions(table, tagged)
 
 
 def _stored(table: Table) -> DataFrame:
-    return table.df.drop(BATCH, BUCKET)
-
-
-def _null_safe_semi(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str = "left_semi") -> DataFrame:
-    names = [f"__k{i}" for i in range(len(columns))]
-    k = keys.select(*[F.col(c).alias(n) for c, n in zip(columns, names)])
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[n]) for c, n in zip(columns, names)])
-    return df.join(k, cond, how)
+    return table.df.drop(*INGEST_COLUMNS, BUCKET)
 
 
 def merge_partitions(target: Table, rows: DataFrame) -> None:
@@ -116,14 +96,16 @@ def merge_partitions(target: Table, rows: DataFrame) -> None:
     target.write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
 
-def merge_by_key(target: Table, rows: DataFrame, key: Sequence[str], touched: DataFrame) -> None:
-    """Replace all target rows of the ``touched`` keys by ``rows``, rewriting only their buckets.
+def merge_by_key(
+    target: Table, rows: DataFrame, key: Sequence[str], touched: DataFrame, partition: str = BUCKET
+) -> None:
+    """Replace all target rows of the ``touched`` keys by ``rows``, rewriting only their partitions.
 
-    ``rows`` and ``touched`` carry ``key_bucket``. Other keys of a touched bucket are
-    carried over unchanged.
+    ``rows`` and ``touched`` carry the partition column, which depends on the key alone. Other
+    keys of a touched partition are carried over unchanged.
     """
-    existing = restrict_partitions(target.spark.table(target.sql_name), BUCKET, touched)
-    keep = _null_safe_semi(existing, touched, key, "left_anti")
+    existing = restrict_partitions(target.spark.table(target.sql_name), partition, touched)
+    keep = null_safe_semi(existing, touched, key, "left_anti")
     merge_partitions(target, keep.unionByName(rows))
 
 
@@ -143,13 +125,10 @@ def latest_versions(forecast: DataFrame, key: Sequence[str] = FORECAST_KEY, vers
 
 def merge_forecast_batch(spark: SparkSession, batch: DataFrame, target: Table) -> None:
     """Merge a batch of forecast versions into the latest-version table."""
-    latest = latest_versions(batch)
     if not target.exists():
-        target.create_if_not_exists(latest.schema, partition_by=["forecast_date"])
-    # the batch has the same dates as its latest versions; listing them from the raw batch
-    # avoids computing the per-key maximum twice
+        target.create_if_not_exists(batch.schema, partition_by=["forecast_date"])
     existing = restrict_partitions(spark.table(target.sql_name), "forecast_date", batch)
-    merge_partitions(target, latest_versions(existing.unionByName(latest)))
+    merge_partitions(target, latest_versions(existing.unionByName(batch)))
 
 
 def forecast_latest_table(spark: SparkSession, env: Environment) -> Table:
@@ -174,9 +153,11 @@ def trip_summary_tables(spark: SparkSession, env: Environment) -> TripSummaryTab
     )
 
 
-def apply_trip_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: TripSummaryTables) -> None:
-    """Append a trip batch to bronze once, then restate the summary of its pickup dates."""
-    append_once(tables.bronze, batch, batch_id, partition_by=["pickup_date"], generated=[PICKUP_DATE])
+def apply_trip_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, tables: TripSummaryTables, source: str = "trips"
+) -> None:
+    """Store a trip batch in bronze, then restate the summary of its pickup dates."""
+    store_batch(tables.bronze, batch, batch_id, source, partition_by=["pickup_date"], generated=[PICKUP_DATE])
     dates = batch.select(F.to_date("tpep_pickup_datetime").alias("pickup_date")).distinct()
     rows = restrict_partitions(_stored(tables.bronze), "pickup_date", dates)
     summary = trip_daily_totals(rows)
@@ -191,7 +172,7 @@ def replace_small_by_key(target: Table, rows: DataFrame, keys: DataFrame, key: S
     """
     if not target.exists():
         target.create_if_not_exists(rows.schema)
-    keep = _null_safe_semi(target.df, keys, key, "left_anti")
+    keep = null_safe_semi(target.df, keys, key, "left_anti")
     target.overwrite(keep.unionByName(rows))
 
 
@@ -199,27 +180,53 @@ def replace_small_by_key(target: Table, rows: DataFrame, keys: DataFrame, key: S
 
 
 @dataclass(frozen=True)
-class ShopTables:
+class OrderMartTables:
+    """The order mart and its bronze rows, both bucketed by order id."""
+
+    orders: Table
+    payments: Table
+    mart: Table
+    raw: dict[str, Table]
+
+
+@dataclass(frozen=True)
+class CustomerMartTables:
+    """The customer mart and its bronze rows.
+
+    Customers and orders are bucketed by customer id and payments by order id. ``order_owners``
+    repeats the two ids of each order, bucketed by order id, to find who a payment concerns.
+    """
+
     customers: Table
     orders: Table
+    order_owners: Table
     payments: Table
-    customer_mart: Table
-    order_mart: Table
+    mart: Table
+    raw: dict[str, Table]
 
 
-def shop_tables(spark: SparkSession, env: Environment) -> ShopTables:
-    def bronze(n):
-        return Table(spark, env.table(SEED_SCHEMA, n))
+def _raw_tables(spark: SparkSession, env: Environment) -> dict[str, Table]:
+    return {k: Table(spark, env.table(SEED_SCHEMA, f"raw_{k}")) for k in ("customers", "orders", "payments")}
 
-    def gold(n):
-        return Table(spark, env.table(MART_SCHEMA, n))
 
-    return ShopTables(
-        bronze("raw_customers"), bronze("raw_orders"), bronze("raw_payments"), gold("customers"), gold("orders")
-    )
+def order_mart_tables(spark: SparkSession, env: Environment) -> OrderMartTables:
+    bronze = [Table(spark, env.table(SEED_SCHEMA, f"order_mart_{n}")) for n in ("orders", "payments")]
+    return OrderMartTables(*bronze, Table(spark, env.table(MART_SCHEMA, "orders")), _raw_tables(spark, env))
+
+
+def customer_mart_tables(spark: SparkSession, env: Environment) -> CustomerMartTables:
+    names = ("customers", "orders", "order_owners", "payments")
+    bronze = [Table(spark, env.table(SEED_SCHEMA, f"customer_mart_{n}")) for n in names]
+    return CustomerMartTables(*bronze, Table(spark, env.table(MART_SCHEMA, "customers")), _raw_tables(spark, env))
 
 
 PROP_BUCKETS = "lakestrata.buckets"
+PROP_START = "lakestrata.startVersion"
+RAW_SOURCE = "raw tables"
+
+EMPTY_CUSTOMERS = "id bigint, first_name string, last_name string"
+EMPTY_ORDERS = "id bigint, user_id bigint, order_date date, status string"
+EMPTY_PAYMENTS = "id bigint, order_id bigint, payment_method string, amount bigint"
 
 
 def table_buckets(table: Table, default: int) -> int:
@@ -234,123 +241,181 @@ def table_buckets(table: Table, default: int) -> int:
     return int(raw) if raw else default
 
 
-def _append_bucketed(table: Table, rows: DataFrame | None, key: str, batch_id: int, default: int) -> None:
-    """Append a batch once to a bronze table partitioned by the hash bucket of ``key``."""
+def _store_bucketed(
+    table: Table, rows: DataFrame | None, key: str, batch_id: int, source: str, default: int
+) -> None:
+    """Store a batch in a bronze table partitioned by the hash bucket of ``key``."""
     if rows is None:
         return
     n = table_buckets(table, default)
-    append_once(
+    store_batch(
         table,
         rows.withColumn(BUCKET, key_bucket(F.col(key), n)),
         batch_id,
+        source,
         partition_by=[BUCKET],
         properties={PROP_BUCKETS: str(n)},
     )
 
 
-def _bronze_rows(table: Table, keys: DataFrame, key: str, default: int) -> DataFrame:
-    """Stored rows of a bucketed bronze table, reading only the buckets of ``keys[key]``."""
-    n = table_buckets(table, default)
-    touched = keys.select(F.col(key).alias("__key")).withColumn(BUCKET, key_bucket(F.col("__key"), n))
-    return restrict_partitions(table.df, BUCKET, touched).drop(BATCH, BUCKET)
+def _raw_version(*raw: Table) -> str:
+    """Names the daily build's raw tables as they are now; empty where there are none.
 
+    Raw tables that are themselves filled batch by batch do not count.
+    """
+    return " ".join(t.version() for t in raw if t.exists() and BATCH not in t.partition_columns())
 
-def _ensure_mart(target: Table, rows: DataFrame, buckets: int) -> None:
-    if not target.exists():
-        target.create_if_not_exists(rows.schema, partition_by=[BUCKET], properties={PROP_BUCKETS: str(buckets)})
 
+def _start_from_raw(table: Table, raw: Table, columns: Sequence[str], key: str, default: int) -> None:
+    """Begin a bronze table with the daily build's raw rows, anew after each build."""
+    version = _raw_version(raw)
+    if not version:
+        return
+    if table.exists() and table.properties().get(PROP_START) == version:
+        return
+    rows = raw.df.select(
+        *columns,
+        F.lit(RAW_SOURCE).alias(SOURCE),
+        F.lit(0).cast("bigint").alias(BATCH),
+        key_bucket(F.col(key), default).alias(BUCKET),
+    )
+    materialize_table(
+        table,
+        rows,
+        partition_by=[*INGEST_COLUMNS, BUCKET],
+        properties={PROP_BUCKETS: str(default), PROP_START: version},
+    )
 
-def _union_keys(parts: list[DataFrame], name: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, [p.select(F.col(p.columns[0]).alias(name)) for p in parts]).distinct()
 
+def _all_rows(table: Table, empty: str) -> DataFrame:
+    return _stored(table) if table.exists() else table.spark.createDataFrame([], empty)
+
+
+def _bronze_rows(table: Table, keys: DataFrame, key: str, empty: str) -> DataFrame:
+    """Stored rows whose ``key`` is in the one column of ``keys``, reading only their buckets."""
+    if not table.exists():
+        return table.spark.createDataFrame([], empty)
+    wanted = keys.select(F.col(keys.columns[0]).alias("__key"))
+    touched = wanted.withColumn(BUCKET, key_bucket(F.col("__key"), table_buckets(table, DEFAULT_BUCKETS)))
+    rows = restrict_partitions(table.df, BUCKET, touched).drop(*INGEST_COLUMNS, BUCKET)
+    return rows.join(wanted, rows[key].eqNullSafe(wanted["__key"]), "left_semi")
+
+
+def _is_current(mart: Table, start: str) -> bool:
+    """Whether a mart is in buckets and began with the raw tables that ``start`` names."""
+    return mart.exists() and BUCKET in mart.partition_columns() and mart.properties().get(PROP_START) == start
 
-EMPTY_PAYMENTS = "id bigint, order_id bigint, payment_method string, amount bigint"
-EMPTY_ORDERS = "id bigint, user_id bigint, order_date date, status string"
+
+def _build_mart(mart: Table, rows: DataFrame, key: str, buckets: int, start: str) -> None:
+    """Store a mart whole, in buckets that later merges can replace."""
+    materialize_table(
+        mart,
+        rows.withColumn(BUCKET, key_bucket(F.col(key), buckets)),
+        partition_by=[BUCKET],
+        properties={PROP_BUCKETS: str(buckets), PROP_START: start},
+    )
+
+
+def _merge_mart(mart: Table, rows: DataFrame, key: str, touched: DataFrame) -> None:
+    """Replace the mart rows of the touched keys."""
+    bucket = key_bucket(F.col(key), table_buckets(mart, DEFAULT_BUCKETS))
+    merge_by_key(mart, rows.withColumn(BUCKET, bucket), [key], touched.withColumn(BUCKET, bucket))
+
+
+def _union_keys(parts: list[DataFrame], name: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [p.select(F.col(p.columns[0]).alias(name)) for p in parts]).distinct()
 
 
 def merge_order_batch(
     spark: SparkSession,
-    tables: ShopTables,
+    tables: OrderMartTables,
     batch_id: int,
     orders: DataFrame | None = None,
     payments: DataFrame | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    source: str = "batches",
 ) -> None:
     """Merge new raw order and payment rows into the order mart.
 
-    Bronze orders and payments are bucketed by order id, so recomputing the touched orders
-    reads only their buckets.
+    ``buckets`` counts for tables that this merge creates; size it so that a bucket of the mart
+    is a file or two. ``source`` names the feed that numbers the batches.
     """
-    _append_bucketed(tables.orders, orders, "id", batch_id, buckets)
-    _append_bucketed(tables.payments, payments, "order_id", batch_id, buckets)
+    order_columns, payment_columns = _columns(EMPTY_ORDERS), _columns(EMPTY_PAYMENTS)
+    _start_from_raw(tables.orders, tables.raw["orders"], order_columns, "id", buckets)
+    _start_from_raw(tables.payments, tables.raw["payments"], payment_columns, "order_id", buckets)
+    _store_bucketed(tables.orders, orders, "id", batch_id, source, buckets)
+    _store_bucketed(tables.payments, payments, "order_id", batch_id, source, buckets)
+    if not tables.orders.exists():
+        return
+    start = _raw_version(tables.raw["orders"], tables.raw["payments"])
+    if not _is_current(tables.mart, start):
+        o, p = _all_rows(tables.orders, EMPTY_ORDERS), _all_rows(tables.payments, EMPTY_PAYMENTS)
+        _build_mart(tables.mart, order_mart(stage_orders(o), stage_payments(p)), "order_id", buckets, start)
+        return
     parts = [d.select("id") for d in (orders,) if d is not None]
     parts += [d.select("order_id") for d in (payments,) if d is not None]
-    if not parts or not tables.orders.exists():
+    if not parts:
         return
-    touched_ids = _union_keys(parts, "order_id")
-    o = _null_safe_semi(stage_orders(_bronze_rows(tables.orders, touched_ids, "order_id", buckets)), touched_ids, ["order_id"])
-    if tables.payments.exists():
-        stored_payments = _bronze_rows(tables.payments, touched_ids, "order_id", buckets)
-        p = _null_safe_semi(stage_payments(stored_payments), touched_ids, ["order_id"])
-    else:
-        p = stage_payments(spark.createDataFrame([], EMPTY_PAYMENTS))
-    n = table_buckets(tables.order_mart, buckets)
-    touched = touched_ids.withColumn(BUCKET, key_bucket(F.col("order_id"), n))
-    rows = order_mart(o, p).withColumn(BUCKET, key_bucket(F.col("order_id"), n))
-    _ensure_mart(tables.order_mart, rows, n)
-    merge_by_key(tables.order_mart, rows, ["order_id"], touched)
+    touched = _union_keys(parts, "order_id")
+    o = stage_orders(_bronze_rows(tables.orders, touched, "id", EMPTY_ORDERS))
+    p = stage_payments(_bronze_rows(tables.payments, touched, "order_id", EMPTY_PAYMENTS))
+    _merge_mart(tables.mart, order_mart(o, p), "order_id", touched)
 
 
 def merge_customer_batch(
     spark: SparkSession,
-    tables: ShopTables,
+    tables: CustomerMartTables,
     batch_id: int,
     customers: DataFrame | None = None,
     orders: DataFrame | None = None,
     payments: DataFrame | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    source: str = "batches",
 ) -> None:
     """Merge new customer, order and payment rows into the customer mart.
 
     Touched customers: new customer ids, customers of new order rows, and customers of
-    every stored order row a new payment refers to. Customers are read by the buckets of
-    their ids and payments by the buckets of their order ids; the touched customers'
-    order rows are found by a semi join over the stored orders.
+    every stored order row a new payment refers to. All their rows are read by bucket.
+    ``buckets`` and ``source`` are as for the order mart.
     """
-    _append_bucketed(tables.customers, customers, "id", batch_id, buckets)
-    _append_bucketed(tables.orders, orders, "id", batch_id, buckets)
-    _append_bucketed(tables.payments, payments, "order_id", batch_id, buckets)
+    raw = tables.raw
+    _start_from_raw(tables.customers, raw["customers"], _columns(EMPTY_CUSTOMERS), "id", buckets)
+    _start_from_raw(tables.orders, raw["orders"], _columns(EMPTY_ORDERS), "user_id", buckets)
+    _start_from_raw(tables.order_owners, raw["orders"], ["id", "user_id"], "id", buckets)
+    _start_from_raw(tables.payments, raw["payments"], _columns(EMPTY_PAYMENTS), "order_id", buckets)
+    _store_bucketed(tables.customers, customers, "id", batch_id, source, buckets)
+    _store_bucketed(tables.orders, orders, "user_id", batch_id, source, buckets)
+    owners = orders.select("id", "user_id") if orders is not None else None
+    _store_bucketed(tables.order_owners, owners, "id", batch_id, source, buckets)
+    _store_bucketed(tables.payments, payments, "order_id", batch_id, source, buckets)
     if not tables.customers.exists():
         return
+    start = _raw_version(*raw.values())
+    if not _is_current(tables.mart, start):
+        c, o = _all_rows(tables.customers, EMPTY_CUSTOMERS), _all_rows(tables.orders, EMPTY_ORDERS)
+        p = _all_rows(tables.payments, EMPTY_PAYMENTS)
+        rows = customer_mart(stage_customers(c), stage_orders(o), stage_payments(p))
+        _build_mart(tables.mart, rows, "customer_id", buckets, start)
+        return
     parts = []
     if customers is not None:
         parts.append(customers.select("id"))
     if orders is not None:
         parts.append(orders.select("user_id"))
-    if payments is not None and tables.orders.exists():
-        paid_orders = payments.select(F.col("order_id").alias("id")).distinct()
-        stored_orders = _bronze_rows(tables.orders, paid_orders, "id", buckets)
-        parts.append(stored_orders.join(paid_orders, "id", "left_semi").select("user_id"))
+    if payments is not None:
+        paid = payments.select("order_id").where("order_id IS NOT NULL").distinct()
+        parts.append(_bronze_rows(tables.order_owners, paid, "id", "id bigint, user_id bigint").select("user_id"))
     if not parts:
         return
-    touched_ids = _union_keys(parts, "customer_id").where(F.col("customer_id").isNotNull())
-    stored_customers = _bronze_rows(tables.customers, touched_ids, "customer_id", buckets)
-    c = stage_customers(stored_customers).join(touched_ids, "customer_id", "left_semi")
-    if tables.orders.exists():
-        o = stage_orders(_stored(tables.orders)).join(touched_ids, "customer_id", "left_semi")
-    else:
-        o = stage_orders(spark.createDataFrame([], EMPTY_ORDERS))
-    if tables.payments.exists():
-        order_ids = o.select("order_id").distinct()
-        stored_payments = _bronze_rows(tables.payments, order_ids, "order_id", buckets)
-        p = stage_payments(stored_payments).join(order_ids, "order_id", "left_semi")
-    else:
-        p = stage_payments(spark.createDataFrame([], EMPTY_PAYMENTS))
-    n = table_buckets(tables.customer_mart, buckets)
-    touched = touched_ids.withColumn(BUCKET, key_bucket(F.col("customer_id"), n))
-    rows = customer_mart(c, o, p).withColumn(BUCKET, key_bucket(F.col("customer_id"), n))
-    _ensure_mart(tables.customer_mart, rows, n)
-    merge_by_key(tables.customer_mart, rows, ["customer_id"], touched)
+    touched = _union_keys(parts, "customer_id").where(F.col("customer_id").isNotNull())
+    c = stage_customers(_bronze_rows(tables.customers, touched, "id", EMPTY_CUSTOMERS))
+    o = stage_orders(_bronze_rows(tables.orders, touched, "user_id", EMPTY_ORDERS))
+    p = stage_payments(_bronze_rows(tables.payments, o.select("order_id").distinct(), "order_id", EMPTY_PAYMENTS))
+    _merge_mart(tables.mart, customer_mart(c, o, p), "customer_id", touched)
+
+
+def _columns(ddl: str) -> list[str]:
+    return [field.split()[0] for field in ddl.split(", ")]
 
 
 def mart_rows(table: Table, columns: Sequence[str]) -> DataFrame:
@@ -362,7 +427,7 @@ __all__ = [
     "CUSTOMER_MART_COLUMNS",
     "ORDER_MART_COLUMNS",
     "apply_trip_batch",
-    "append_once",
+    "customer_mart_tables",
     "forecast_latest_table",
     "latest_versions",
     "mart_rows",
@@ -371,8 +436,9 @@ __all__ = [
     "merge_forecast_batch",
     "merge_order_batch",
     "replace_small_by_key",
+    "order_mart_tables",
     "restrict_partitions",
+    "store_batch",
     "table_buckets",
-    "shop_tables",
     "trip_summary_tables",
 ]

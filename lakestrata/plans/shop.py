@@ -19,7 +19,9 @@ from lakestrata.operators.checks import TableChecks, check_report
 from lakestrata.operators.shop import ORDER_STATUSES, PAYMENT_METHODS, customer_mart, order_mart
 from lakestrata.operators.staging import stage_customers, stage_orders, stage_payments
 from lakestrata.plans.layers import MART_SCHEMA, QUALITY_SCHEMA, SEED_SCHEMA, STAGING_SCHEMA
+from lakestrata.plans.seeds import load_seeds
 from lakestrata.sinks.tables import Table, materialize, materialize_table
+from lakestrata.sources.csv_seeds import seed_lines_from_files
 
 AMOUNT_COLUMNS = ("amount", *(f"{m}_amount" for m in PAYMENT_METHODS))
 
@@ -127,7 +129,16 @@ def _skipped_marts(spark: SparkSession) -> DataFrame:
 
 def shop_refresh(spark: SparkSession, raw: ShopRaw, env: Environment) -> Table:
     """Daily shop build; returns the stored check report or raises ``ChecksFailed`` after storing it."""
-    raw_tables = load_raw(spark, raw, env)
+    return build_from_raw(spark, load_raw(spark, raw, env), env)
+
+
+def shop_from_files(spark: SparkSession, paths: str | list[str], env: Environment) -> Table:
+    """Load the CSV seed files, then run the daily build over them."""
+    return build_from_raw(spark, load_seeds(spark, seed_lines_from_files(spark, paths), env).raw, env)
+
+
+def build_from_raw(spark: SparkSession, raw_tables: dict[str, Table], env: Environment) -> Table:
+    """Staging, checks and marts from the stored raw tables, as ``shop_refresh`` describes."""
     staging = build_staging(spark, raw_tables, env)
     stg_report = staging_checks(*(staging[k].df for k in ("stg_customers", "stg_orders", "stg_payments")))
     report_table = Table(spark, env.table(QUALITY_SCHEMA, "shop_check_report"))

@@ -1,6 +1,6 @@
 """Run named tasks one after another against an environment catalog.
 
-The known tasks are the three trips steps; more can be added with ``register_task``.
+The known tasks are the three trips steps and the shop build from CSV files; more can be added with ``register_task``.
 Names match exactly, with case. Tasks run in list order, repeats included; the first
 unknown name or failing task stops the run, and later tasks do not run. Tables written
 by earlier tasks stay.
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.names import Environment
+from lakestrata.plans.shop import shop_from_files
 from lakestrata.plans.trips import bronze_forecast, bronze_trips, silver_trip_summary
 
 log = logging.getLogger(__name__)
@@ -24,16 +25,18 @@ DEFAULT_CATALOG = "lake_dev"
 
 @dataclass(frozen=True)
 class TripSources:
-    """Where the trips tasks read their inputs (lazy DataFrame factories)."""
+    """Where the tasks read their inputs: lazy DataFrame factories, and the folder of CSV files."""
 
     trips: Callable[[SparkSession], DataFrame]
     forecast: Callable[[SparkSession], DataFrame]
+    seed_files: str | None = None
 
 
 TASKS: dict[str, Callable[[SparkSession, TripSources, Environment], object]] = {
     "BronzeTaxiTask": lambda spark, src, env: bronze_trips(spark, src.trips(spark), env),
     "BronzeAccuweatherTask": lambda spark, src, env: bronze_forecast(spark, src.forecast(spark), env),
     "SilverTaxiAggTask": lambda spark, src, env: silver_trip_summary(spark, env),
+    "ShopBuildTask": lambda spark, src, env: shop_from_files(spark, src.seed_files, env),
 }
 
 

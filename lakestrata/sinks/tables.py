@@ -11,6 +11,7 @@
 * writer options: file options (compression, maxRecordsPerFile) applied to the files
   written; ``mergeSchema``, ``overwriteSchema``, ``partitionOverwriteMode`` and
   ``replaceWhere`` honoured explicitly; anything else rejected before writing;
+* upsert and delete by key or condition;
 * compaction, whole table or the partitions matching a predicate (``maintenance``).
 
 Table metadata the Parquet format has no slot for is kept in table properties under
@@ -119,9 +120,11 @@ def _partition_spec(columns: Sequence[str], row) -> str | None:
     return ", ".join(f"{_quote(c)} = {v}" for c, v in zip(columns, literals))
 
 
-def cluster_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def cluster_rows(df: DataFrame, columns: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Range-partition rows on clustering columns and sort them inside each partition.
 
+    ``ranges`` fixes the number of partitions; by default Spark sizes them.
+
     Each output file then covers a narrow key range. A row hash and the input partition
     id break ties, so a single hot key, or a large group of identical rows, is spread
     over several range partitions instead of landing in one task.
@@ -130,7 +133,7 @@ def cluster_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     split = F.xxhash64(*[F.col(_quote(c)) for c in df.columns])
     return (
         df.withColumns({"__split": split, "__part": F.spark_partition_id()})
-        .repartitionByRange(*keys, F.col("__split"), F.col("__part"))
+        .repartitionByRange(*([ranges] if ranges else []), *keys, F.col("__split"), F.col("__part"))
         .sortWithinPartitions(*keys)
         .drop("__split", "__part")
     )
@@ -140,17 +143,29 @@ def _ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _loses_digits(given: T.DataType, stored: T.DataType) -> bool:
+    """Whether Spark would cast silently while cutting off part of the values."""
+    fractional = (T.FloatType, T.DoubleType, T.DecimalType)
+    if isinstance(stored, T.DecimalType):
+        return isinstance(given, T.DecimalType) and given.scale > stored.scale
+    if isinstance(stored, T.IntegralType):
+        return isinstance(given, fractional) and getattr(given, "scale", 1) > 0
+    if isinstance(stored, T.DateType):
+        return isinstance(given, (T.TimestampType, T.TimestampNTZType))
+    return isinstance(stored, T.FloatType) and isinstance(given, T.DoubleType)
+
+
 def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def ensure_schema(spark: SparkSession, name: TableName) -> None:
-    """Create the table's schema if absent, located under the lake root."""
+    """Create the table's schema if absent, located under its storage root."""
     parts = name.schema_parts(spark)
     if not parts:
         return
     schema_sql = name.schema_sql(spark)
-    location = f"{lake_root(spark)}/{parts[-1]}.db"
+    location = f"{lake_root(spark, parts[-1])}/{parts[-1]}.db"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_sql} LOCATION {_sql_str(location)}")
 
 
@@ -199,7 +214,8 @@ class Table:
         """A fresh folder for one version of the table."""
         parts = self.name.schema_parts(self.spark)
         schema = f"{parts[-1]}.db/" if parts else ""
-        return f"{lake_root(self.spark)}/{schema}{self.name.table}-{run_id()}"
+        root = lake_root(self.spark, parts[-1] if parts else None)
+        return f"{root}/{schema}{self.name.table}-{run_id()}"
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(".".join(self.name.parts(self.spark)))
@@ -211,6 +227,10 @@ class Table:
 
         return self._cached("properties", load)
 
+    def version(self) -> str:
+        """Names the table's current version; every overwrite of the whole table changes it."""
+        return self.properties().get(PROP_VERSION, "")
+
     def partition_columns(self) -> list[str]:
         def load():
             cols = self.spark.catalog.listColumns(".".join(self.name.parts(self.spark)))
@@ -275,6 +295,7 @@ class Table:
             if c not in names:
                 raise ValueError(f"layout column {c!r} is not a column of the table")
         self.create_schema_if_not_exists()
+        self._recover()
         props = {PROP_COLUMNS: json.dumps(names)}
         if cluster_by:
             props[PROP_CLUSTER] = json.dumps(list(cluster_by))
@@ -318,10 +339,13 @@ class Table:
         if not self.exists() and old.exists():
             old._rename_to(self)
 
-    def _replace_with(self, rows: DataFrame, settings: Mapping[str, str], new: "Table | None" = None) -> None:
+    def _replace_with(
+        self, rows: DataFrame, settings: Mapping[str, str], new: "Table | None" = None, laid_out: bool = False
+    ) -> None:
         """Write ``rows`` once as a new version, then let it take the table's name.
 
-        ``new`` is an empty table to fill; by default it gets the definition of this one.
+        ``new`` is an empty table to fill; by default it gets the definition of this one. Rows
+        that are ``laid_out`` keep their partitions, one file each.
         """
         if new is None:
             new = self._sibling("new")
@@ -329,7 +353,7 @@ class Table:
             kept = {k: v for k, v in self.properties().items() if k not in RESERVED_PROPERTIES}
             new._create(f"CREATE TABLE {new.sql_name} LIKE {self.sql_name}", kept)
         try:
-            new._insert(rows, overwrite=False, settings=settings)
+            new._insert(rows, overwrite=False, settings=settings, laid_out=laid_out)
         except Exception:
             new.drop_if_exists()
             raise
@@ -379,6 +403,11 @@ class Table:
                 else:
                     out.append(expected.cast(types[c]).alias(c))
             elif c in df.columns:
+                given = df.schema[c].dataType
+                if _loses_digits(given, types[c]):
+                    raise ValueError(
+                        f"column {c} is {types[c].simpleString()}; values of type {given.simpleString()} would lose digits"
+                    )
                 out.append(F.col(_quote(c)).cast(types[c]).alias(c))
             else:
                 out.append(F.lit(None).cast(types[c]).alias(c))
@@ -395,11 +424,11 @@ class Table:
             return df.hint("rebalance", *parts)
         return df
 
-    def _insert(self, df: DataFrame, overwrite: bool, settings: Mapping[str, str]) -> None:
+    def _insert(self, df: DataFrame, overwrite: bool, settings: Mapping[str, str], laid_out: bool = False) -> None:
         # settings go to the session that runs the write (a streaming micro-batch runs
         # in a clone of the session that owns this table)
         with session_settings(df.sparkSession, settings):
-            self._layout(df).write.insertInto(self.sql_name, overwrite=overwrite)
+            (df if laid_out else self._layout(df)).write.insertInto(self.sql_name, overwrite=overwrite)
         self.refresh()
 
     def refresh(self) -> None:
@@ -525,6 +554,31 @@ class Table:
         self.refresh()
         return True
 
+    def upsert(self, df: DataFrame, key: Sequence[str]) -> None:
+        """Replace the stored rows whose ``key`` occurs in ``df`` by the rows of ``df``; add the rest.
+
+        NULL matches NULL. Several rows of ``df`` with one key are all stored. The result is
+        written as a new version of the table.
+        """
+        self._replace_keys(df.select(*key), key, df)
+
+    def delete_keys(self, keys: DataFrame, key: Sequence[str]) -> None:
+        """Delete the stored rows whose ``key`` occurs in ``keys``, NULL matching NULL."""
+        self._replace_keys(keys, key, None)
+
+    def delete_where(self, predicate: str) -> None:
+        """Delete the rows for which a SQL condition is true."""
+        rows = self.spark.table(self.sql_name)
+        self.write(rows.limit(0), "overwrite", {"replaceWhere": predicate})
+
+    def _replace_keys(self, keys: DataFrame, key: Sequence[str], rows: DataFrame | None) -> None:
+        self._recover()
+        with self._metadata_snapshot():
+            result = null_safe_semi(self.spark.table(self.sql_name), keys, key, "left_anti")
+            if rows is not None:
+                result = result.unionByName(self._conform(rows))
+            self._replace_with(result, {})
+
     def append(self, df: DataFrame, options: Mapping[str, str] | None = None) -> None:
         self.write(df, "append", options)
 
@@ -532,7 +586,44 @@ class Table:
         self.write(df, "overwrite", options)
 
 
-def materialize_table(table: Table, df: DataFrame, settings: Mapping[str, str] | None = None) -> None:
+def null_safe_semi(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` with (or, by ``how``, without) a match in ``keys``, NULL matching NULL."""
+    names = [f"__k{i}" for i in range(len(columns))]
+    k = keys.select(*[F.col(c).alias(n) for c, n in zip(columns, names)])
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[n]) for c, n in zip(columns, names)])
+    return df.join(k, cond, how)
+
+
+# Most partition values a rewrite lists explicitly to prune partitions; beyond it a semi join
+# restricts the rows instead (correct, but reading every partition).
+MAX_PRUNE_VALUES = 10_000
+
+
+def restrict_partitions(rows: DataFrame, column: str, touched: DataFrame) -> DataFrame:
+    """Rows of a table partitioned by ``column`` whose partition value occurs in ``touched``.
+
+    The touched values (dates or key buckets, bounded by their domain) are listed once and
+    applied as an ``IN`` filter, which prunes partitions when the scan is planned; a semi
+    join alone is not pruned because the touched side carries no selective filter. More
+    than ``MAX_PRUNE_VALUES`` values fall back to the semi join.
+    """
+    values = [r[0] for r in touched.select(column).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
+    if len(values) > MAX_PRUNE_VALUES:
+        return null_safe_semi(rows, touched.select(column).distinct(), [column])
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(column).isNull()
+    return rows.where(cond)
+
+
+def materialize_table(
+    table: Table,
+    df: DataFrame,
+    settings: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> None:
     """Replace a table whole, rows and columns; the user's table properties stay.
 
     The result is written as a new table that then takes the old one's name, so a failing
@@ -546,7 +637,7 @@ def materialize_table(table: Table, df: DataFrame, settings: Mapping[str, str] |
     }
     new = table._sibling("new")
     new.drop_if_exists()
-    new.create_if_not_exists(df.schema, properties=props)
+    new.create_if_not_exists(df.schema, partition_by=partition_by, properties={**props, **(properties or {})})
     if exists:
         table._replace_with(df, dict(settings or {}), new)
         return

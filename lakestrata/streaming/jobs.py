@@ -2,14 +2,15 @@
 
 Every ``start_*`` function returns the started ``StreamingQuery``. ``trigger`` is passed
 to ``DataStreamWriter.trigger`` (default: process what is available, then stop), and
-``max_files_per_trigger`` bounds each micro-batch. Progress lives in ``checkpoint``
+``max_files_per_trigger`` bounds each micro-batch (1000 files by default). Progress lives in ``checkpoint``
 (default: a folder under ``spark.checkpoint.dir`` named after the job and environment).
 
-* bronze trips: each micro-batch appended once to the bronze table.
+* bronze trips: each micro-batch stored in bronze partitions of its own, which a restart replaces.
 * silver trip summary: a stateful streaming aggregate (update mode, no watermark) whose
   changed date pairs replace theirs in the small silver table after each micro-batch.
-* hourly windows: per pickup zone and event-time hour, with a watermark; late records
-  beyond it are dropped and each window is written once, when it closes.
+* hourly windows: per pickup zone and event-time hour, with a watermark beyond which late
+  records are dropped; changed windows replace theirs after each micro-batch. Trips dated
+  later than they can have happened are kept apart by a job of their own.
 * latest forecast, order mart, customer mart: the incremental merges run per micro-batch;
   several inputs are read as one union of tagged streams.
 * payment checks: a stateful count per check key; violations kept in a small table.
@@ -19,7 +20,9 @@ to ``DataStreamWriter.trigger`` (default: process what is available, then stop),
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +30,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakestrata.config import stream_checkpoint
-from lakestrata.functions.dates import calendar_date
 from lakestrata.names import Environment
 from lakestrata.operators.shop import PAYMENT_METHODS
+from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.plans import incremental as inc
 from lakestrata.plans.layers import BRONZE_TRIPS, QUALITY_SCHEMA, SILVER_TRIP_SUMMARY
 from lakestrata.plans.seeds import seed_tables
@@ -37,15 +40,15 @@ from lakestrata.sinks.tables import Table, session_settings
 from lakestrata.sources.csv_seeds import load_report, number_lines, parse_seed_lines, rejected_lines, typed_rows
 
 DEFAULT_TRIGGER: Mapping[str, object] = {"availableNow": True}
+# Keeps a first run over a large backlog from being one micro-batch.
+DEFAULT_MAX_FILES = 1000
 
 
 def file_stream(
     spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet", max_files_per_trigger: int | None = None, **options
 ) -> DataFrame:
     reader = spark.readStream.format(fmt).schema(schema).options(**options)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_MAX_FILES).load(path)
 
 
 def _start(
@@ -53,16 +56,24 @@ def _start(
     stream: DataFrame,
     name: str,
     env: Environment,
-    handler: Callable[[DataFrame, int], None],
+    handler: Callable[[DataFrame, int, str], None],
     checkpoint: str | None,
     trigger: Mapping[str, object] | None,
     output_mode: str = "append",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start a query that passes ``handler`` each micro-batch, its number and the query's id.
+
+    The id is kept in the checkpoint. With it a batch is told from one of the same number that
+    another checkpoint counted.
+    """
+    query_id: Future[str] = Future()
+
     def run(batch: DataFrame, batch_id: int) -> None:
+        source = query_id.result()
         batch.persist()
         try:
-            handler(batch, batch_id)
+            handler(batch, batch_id, source)
         finally:
             batch.unpersist()
 
@@ -78,7 +89,9 @@ def _start(
     # in its checkpoint; size it to the state, not to the input
     settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with session_settings(spark, settings):
-        return writer.start()
+        query = writer.start()
+    query_id.set_result(query.id)
+    return query
 
 
 # -- trips -------------------------------------------------------------------------------
@@ -91,10 +104,10 @@ def bronze_trips_stream_table(spark: SparkSession, env: Environment) -> Table:
 def start_bronze_trips(
     spark: SparkSession, landing: str, schema, env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Append each micro-batch of trip records to bronze exactly once."""
+    """Store each micro-batch of trip records in bronze exactly once."""
     table = bronze_trips_stream_table(spark, env)
     stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    return _start(spark, stream, "bronze_trips", env, lambda b, i: inc.append_once(table, b, i), checkpoint, trigger)
+    return _start(spark, stream, "bronze_trips", env, lambda b, i, s: inc.store_batch(table, b, i, s), checkpoint, trigger)
 
 
 def silver_summary_stream_table(spark: SparkSession, env: Environment) -> Table:
@@ -118,22 +131,9 @@ def start_silver_trip_summary(
     """
     table = silver_summary_stream_table(spark, env)
     trips = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    totals = (
-        trips.select(
-            calendar_date("tpep_pickup_datetime").alias("pickup_date"),
-            calendar_date("tpep_dropoff_datetime").alias("dropoff_date"),
-            "trip_distance",
-            "fare_amount",
-        )
-        .groupBy("pickup_date", "dropoff_date")
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.sum("trip_distance").alias("total_trip_distance"),
-            F.sum("fare_amount").alias("total_fare_amount"),
-        )
-    )
+    totals = trip_daily_totals(trips)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int, source: str) -> None:
         key = ["pickup_date", "dropoff_date"]
         inc.replace_small_by_key(table, batch, batch.select(*key), key)
 
@@ -146,23 +146,67 @@ def hourly_windows_table(spark: SparkSession, env: Environment) -> Table:
     return Table(spark, env.table(SILVER_TRIP_SUMMARY[0], "trip_hourly_zone"))
 
 
+def future_trips_table(spark: SparkSession, env: Environment) -> Table:
+    return Table(spark, env.table(BRONZE_TRIPS[0], "trips_after_arrival"))
+
+
+def _dated_trips(trips: DataFrame, latest: dt.datetime | None) -> DataFrame:
+    """Trips with ``event_time`` and ``plausible``, whether it is known and not after ``latest``.
+
+    Watermarks need a zoned timestamp, so the local pickup time is read as if it were UTC, which
+    has no clock changes. Without ``latest`` the bound is a day after the trip's file was written,
+    the same on every run; the day covers local clocks ahead of UTC.
+    """
+    t = F.col("tpep_pickup_datetime")
+    seconds = F.expr("extract(SECOND FROM tpep_pickup_datetime)")
+    event_time = F.make_timestamp(F.year(t), F.month(t), F.day(t), F.hour(t), F.minute(t), seconds, F.lit("UTC"))
+    if latest is None:
+        in_time = event_time <= F.col("_metadata.file_modification_time") + F.expr("INTERVAL 24 HOURS")
+    else:
+        in_time = t <= F.lit(latest).cast("timestamp_ntz")
+    return trips.withColumns({"event_time": event_time, "plausible": F.coalesce(in_time, F.lit(False))})
+
+
+def start_future_trips(
+    spark: SparkSession,
+    landing: str,
+    schema,
+    env: Environment,
+    latest: dt.datetime | None = None,
+    checkpoint: str | None = None,
+    trigger=None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Store the trips that the hourly windows leave out: pickup time unknown or after ``latest``."""
+    table = future_trips_table(spark, env)
+    trips = _dated_trips(file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger), latest)
+    apart = trips.where(~F.col("plausible")).drop("event_time", "plausible")
+    return _start(spark, apart, "future_trips", env, lambda b, i, s: inc.store_batch(table, b, i, s), checkpoint, trigger)
+
+
 def start_trip_hourly_windows(
     spark: SparkSession,
     landing: str,
     schema,
     env: Environment,
     watermark: str = "2 hours",
+    latest: dt.datetime | None = None,
     checkpoint: str | None = None,
     trigger=None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Trips and fares per pickup zone and event-time hour; records later than the watermark are dropped."""
+    """Trips and fares per pickup zone and event-time hour; records later than the watermark are dropped.
+
+    Windows show from their first trip on and are replaced as they grow. A trip dated after
+    ``latest`` (by default a day after its file was written) would end all earlier windows, so it
+    is left to ``start_future_trips``.
+    """
     table = hourly_windows_table(spark, env)
-    trips = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    # watermarks need a zoned timestamp: local pickup times are read in the session zone
-    # and window bounds turned back into local times
+    trips = _dated_trips(file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger), latest)
+    # the window bounds turned back into local times
+    start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(w.start))")
     windows = (
-        trips.withColumn("event_time", F.col("tpep_pickup_datetime").cast("timestamp"))
+        trips.where("plausible")
         .withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", "1 hour").alias("w"), "pickup_zip")
         .agg(
@@ -171,15 +215,22 @@ def start_trip_hourly_windows(
             F.avg("fare_amount").alias("avg_fare"),
         )
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            start.alias("window_start"),
+            (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
             "pickup_zip",
             "trips",
             "total_fare",
             "avg_fare",
+            F.to_date(start).alias("window_date"),
         )
     )
-    return _start(spark, windows, "trip_hourly_windows", env, lambda b, i: inc.append_once(table, b, i), checkpoint, trigger)
+
+    def merge(batch: DataFrame, batch_id: int, source: str) -> None:
+        if not table.exists():
+            table.create_if_not_exists(batch.schema, partition_by=["window_date"])
+        inc.merge_by_key(table, batch, ["window_start", "pickup_zip"], batch, partition="window_date")
+
+    return _start(spark, windows, "trip_hourly_windows", env, merge, checkpoint, trigger, output_mode="update")
 
 
 # -- forecast ------------------------------------------------------------------------------
@@ -191,7 +242,7 @@ def start_forecast_latest(
     """Merge every micro-batch of forecast versions into the latest-version table."""
     table = inc.forecast_latest_table(spark, env)
     stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    return _start(spark, stream, "forecast_latest", env, lambda b, i: inc.merge_forecast_batch(spark, b, table), checkpoint, trigger)
+    return _start(spark, stream, "forecast_latest", env, lambda b, i, s: inc.merge_forecast_batch(spark, b, table), checkpoint, trigger)
 
 
 # -- shop marts ------------------------------------------------------------------------------
@@ -220,10 +271,10 @@ def _part(batch: DataFrame, kind: str) -> DataFrame:
 
 
 def start_order_mart(
-    spark: SparkSession, orders_landing: str, payments_landing: str, schemas: Mapping[str, object], env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None
+    spark: SparkSession, orders_landing: str, payments_landing: str, schemas: Mapping[str, object], env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None, buckets: int = inc.DEFAULT_BUCKETS
 ) -> StreamingQuery:
     """Order mart kept current from an order stream and a payment stream."""
-    tables = inc.shop_tables(spark, env)
+    tables = inc.order_mart_tables(spark, env)
     stream = tagged_union(
         {
             "orders": file_stream(spark, orders_landing, schemas["orders"], max_files_per_trigger=max_files_per_trigger),
@@ -231,22 +282,24 @@ def start_order_mart(
         }
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        inc.merge_order_batch(spark, tables, batch_id, orders=_part(batch, "orders"), payments=_part(batch, "payments"))
+    def merge(batch: DataFrame, batch_id: int, source: str) -> None:
+        inc.merge_order_batch(
+            spark, tables, batch_id, orders=_part(batch, "orders"), payments=_part(batch, "payments"), buckets=buckets, source=source
+        )
 
     return _start(spark, stream, "order_mart", env, merge, checkpoint, trigger)
 
 
 def start_customer_mart(
-    spark: SparkSession, landings: Mapping[str, str], schemas: Mapping[str, object], env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None
+    spark: SparkSession, landings: Mapping[str, str], schemas: Mapping[str, object], env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None, buckets: int = inc.DEFAULT_BUCKETS
 ) -> StreamingQuery:
     """Customer mart kept current from customer, order and payment streams."""
-    tables = inc.shop_tables(spark, env)
+    tables = inc.customer_mart_tables(spark, env)
     stream = tagged_union(
         {k: file_stream(spark, landings[k], schemas[k], max_files_per_trigger=max_files_per_trigger) for k in ("customers", "orders", "payments")}
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int, source: str) -> None:
         inc.merge_customer_batch(
             spark,
             tables,
@@ -254,6 +307,8 @@ def start_customer_mart(
             customers=_part(batch, "customers"),
             orders=_part(batch, "orders"),
             payments=_part(batch, "payments"),
+            buckets=buckets,
+            source=source,
         )
 
     return _start(spark, stream, "customer_mart", env, merge, checkpoint, trigger)
@@ -288,7 +343,7 @@ def start_payment_checks(
     counts = keys.groupBy("check_key", "value").agg(F.count(F.lit(1)).alias("n"))
     accepted = list(methods)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int, source: str) -> None:
         bad = batch.where(
             ((F.col("check_key") == "id") & (F.col("value").isNull() | (F.col("n") > 1)))
             | ((F.col("check_key") == "payment_method") & F.col("value").isNotNull() & ~F.col("value").isin(accepted))
@@ -347,13 +402,13 @@ def start_csv_load(
     )
     base = landing
 
-    def load(batch: DataFrame, batch_id: int) -> None:
+    def load(batch: DataFrame, batch_id: int, source: str) -> None:
         parsed = parse_seed_lines(number_lines(batch, base)).persist()
         try:
             for kind, table in tables.raw.items():
-                inc.append_once(table, typed_rows(parsed, kind), batch_id)
-            inc.append_once(tables.quarantine, rejected_lines(parsed), batch_id)
-            inc.append_once(tables.report, load_report(parsed), batch_id)
+                inc.store_batch(table, typed_rows(parsed, kind), batch_id, source)
+            inc.store_batch(tables.quarantine, rejected_lines(parsed), batch_id, source)
+            inc.store_batch(tables.report, load_report(parsed), batch_id, source)
         finally:
             parsed.unpersist()
 

@@ -13,6 +13,8 @@ from lakestrata.operators.shop import customer_mart, order_mart
 from lakestrata.operators.staging import stage_customers, stage_orders, stage_payments
 from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.plans import incremental as inc
+from lakestrata.plans.shop import ChecksFailed, ShopRaw, shop_refresh
+from lakestrata.sinks.tables import Table
 from lakestrata.sources.files import read_input
 
 _ids = itertools.count()
@@ -68,7 +70,8 @@ def test_order_and_customer_marts_any_order(spark, sf001):
     c = read_input(spark, sf001, "shop_customers")
     o = read_input(spark, sf001, "shop_orders")
     p = read_input(spark, sf001, "shop_payments")
-    tables = inc.shop_tables(spark, env())
+    both = env()
+    tables = inc.customer_mart_tables(spark, both)
     cs, os_, ps = split(c, 2, 1), split(o, 2, 2), split(p, 2, 3)
     # payments first, then orders, customers last, and one batch twice
     inc.merge_customer_batch(spark, tables, 0, payments=ps[0])
@@ -77,33 +80,55 @@ def test_order_and_customer_marts_any_order(spark, sf001):
     inc.merge_customer_batch(spark, tables, 3, customers=cs[1])
     inc.merge_customer_batch(spark, tables, 1, orders=os_[0], payments=ps[1])
     want = customer_mart(stage_customers(c), stage_orders(o), stage_payments(p))
-    assert bag(inc.mart_rows(tables.customer_mart, inc.CUSTOMER_MART_COLUMNS)) == bag(want)
+    assert bag(inc.mart_rows(tables.mart, inc.CUSTOMER_MART_COLUMNS)) == bag(want)
 
-    tables = inc.shop_tables(spark, env())
+    # the order mart in the same environment, from batches numbered alike
+    tables = inc.order_mart_tables(spark, both)
     inc.merge_order_batch(spark, tables, 0, payments=ps[0])
     inc.merge_order_batch(spark, tables, 1, orders=os_[1])
     inc.merge_order_batch(spark, tables, 2, orders=os_[0], payments=ps[1])
     inc.merge_order_batch(spark, tables, 2, orders=os_[0], payments=ps[1])
     want = order_mart(stage_orders(o), stage_payments(p))
-    assert bag(inc.mart_rows(tables.order_mart, inc.ORDER_MART_COLUMNS)) == bag(want)
-
-
-def test_append_once_skips_a_stored_batch(spark):
-    t = inc.forecast_latest_table(spark, env()).__class__(spark, env().table("bronze", "x"))
-    df = spark.range(5)
-    assert inc.append_once(t, df, 7) is True
-    assert inc.append_once(t, df, 7) is False
-    assert t.df.count() == 5
+    assert bag(inc.mart_rows(tables.mart, inc.ORDER_MART_COLUMNS)) == bag(want)
+
+
+def test_rerun_completes_a_half_stored_batch(spark):
+    t = Table(spark, env().table("bronze", "x"))
+    df = spark.range(10)
+    inc.store_batch(t, df.where("id < 4"), 7, "a")
+    inc.store_batch(t, df, 7, "a")
+    assert t.df.count() == 10
+    # another feed numbers its batches on its own
+    inc.store_batch(t, df, 7, "b")
+    assert t.df.count() == 20
+
+
+def test_merges_continue_from_the_daily_build(spark, sf001):
+    names = ("customers", "orders", "payments")
+    c, o, p = (read_input(spark, sf001, f"shop_{n}") for n in names)
+    late = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
+    e = env()
+    try:
+        shop_refresh(spark, ShopRaw(c, o.where(~late), p.where(~late)), e)
+    except ChecksFailed:
+        pass
+    orders, customers = inc.order_mart_tables(spark, e), inc.customer_mart_tables(spark, e)
+    for _ in range(2):
+        inc.merge_order_batch(spark, orders, 0, orders=o.where(late), payments=p.where(late))
+        inc.merge_customer_batch(spark, customers, 0, orders=o.where(late), payments=p.where(late))
+    staged = stage_orders(o), stage_payments(p)
+    assert bag(inc.mart_rows(orders.mart, inc.ORDER_MART_COLUMNS)) == bag(order_mart(*staged))
+    assert bag(inc.mart_rows(customers.mart, inc.CUSTOMER_MART_COLUMNS)) == bag(customer_mart(stage_customers(c), *staged))
 
 
 def test_merges_read_only_touched_bronze_buckets(spark, sf001):
     o = read_input(spark, sf001, "shop_orders")
     p = read_input(spark, sf001, "shop_payments")
-    tables = inc.shop_tables(spark, env())
+    tables = inc.order_mart_tables(spark, env())
     inc.merge_order_batch(spark, tables, 0, orders=o, payments=p)
     assert inc.table_buckets(tables.orders, 99) == inc.DEFAULT_BUCKETS
     one = o.where(F.col("id").isNotNull()).select(F.col("id").alias("order_id")).limit(1)
-    rows = inc._bronze_rows(tables.orders, one, "order_id", 99)
+    rows = inc._bronze_rows(tables.orders, one, "id", inc.EMPTY_ORDERS)
     files = {r[0] for r in rows.select(F.col("_metadata.file_path")).distinct().collect()}
     (bucket,) = {f.split(f"{inc.BUCKET}=")[1].split("/")[0] for f in files}
     want = one.select(inc.key_bucket(F.col("order_id"), inc.DEFAULT_BUCKETS)).collect()[0][0]

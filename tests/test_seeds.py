@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from lakestrata.__main__ import main
 from lakestrata.config import checkpoint_root
 from lakestrata.names import Environment
 from lakestrata.plans.seeds import load_seeds
@@ -221,3 +222,16 @@ def test_plain_file_name_carriage_returns_and_very_long_lines(spark):
     rows = {r.line_number: r for r in parse_seed_lines(df).collect()}
     assert [rows[n].outcome for n in (1, 2, 3, 4)] == ["header", "loaded", "rejected", "rejected"]
     assert rows[2].fields == ["1", "2", 'a, "b"', "100"]
+
+
+@pytest.mark.parametrize("status, code", [("placed", 0), ("lost", 1)])
+def test_shop_build_from_files_by_command(spark, tmp_path, status, code):
+    # made-up seed files; the second status is not an accepted one
+    (tmp_path / "raw_customers.csv").write_text("id,first_name,last_name\n1,A,B\n")
+    (tmp_path / "raw_orders.csv").write_text(f"id,user_id,order_date,status\n7,1,2024-01-01,{status}\n")
+    (tmp_path / "raw_payments.csv").write_text("id,order_id,payment_method,amount\n9,7,coupon,250\n")
+    catalog = f"shop_{status}"
+    assert main(["ShopBuildTask", "--catalog", catalog, "--seeds", str(tmp_path)]) == code
+    if code == 0:
+        (row,) = spark.table(f"{catalog}__gold.orders").collect()
+        assert (row.order_id, row.customer_id, row.coupon_amount) == (7, 1, 2.5)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 import pytest
@@ -42,7 +43,7 @@ def test_bronze_stream_restart(spark, sf001, setup):
     e, landing, ckpt = setup
     trips = read_input(spark, sf001, "taxi_trips")
     land_and_run(spark, trips, landing, lambda: sj.start_bronze_trips(spark, landing, trips.schema, e, ckpt, max_files_per_trigger=1))
-    assert bag(sj.bronze_trips_stream_table(spark, e).df.drop(inc.BATCH)) == bag(trips)
+    assert bag(sj.bronze_trips_stream_table(spark, e).df.drop(*inc.INGEST_COLUMNS)) == bag(trips)
 
 
 def test_summary_stream_state_survives_restart(spark, sf001, setup):
@@ -65,16 +66,35 @@ def test_payment_checks_stream(spark, odd, setup):
     assert got["accepted_values"] == bad.select("payment_method").distinct().count()
 
 
-def test_hourly_windows_never_exceed_exact_counts(spark, sf001, setup):
+def test_one_future_trip_leaves_the_hourly_windows_whole(spark, sf001, setup):
     e, landing, ckpt = setup
     trips = read_input(spark, sf001, "taxi_trips")
-    land_and_run(spark, trips, landing, lambda: sj.start_trip_hourly_windows(spark, landing, trips.schema, e, checkpoint=ckpt, max_files_per_trigger=1))
+    # made up for the test: a trip dated years ahead, and one without a time
+    odd = trips.limit(1).withColumn("tpep_pickup_datetime", F.lit(dt.datetime(2131, 1, 1)).cast("timestamp_ntz"))
+    odd = odd.unionByName(odd.withColumn("tpep_pickup_datetime", F.lit(None).cast("timestamp_ntz")))
+    odd.coalesce(1).write.parquet(landing)
+
+    def start():
+        sj.start_future_trips(spark, landing, trips.schema, e, checkpoint=ckpt + "-future").awaitTermination()
+        return sj.start_trip_hourly_windows(spark, landing, trips.schema, e, watermark="400 days", checkpoint=ckpt, max_files_per_trigger=2)
+
+    known = trips.where("tpep_pickup_datetime IS NOT NULL")
+    land_and_run(spark, known, landing, start)
+    hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
+    exact = known.groupBy(hour.alias("window_start"), "pickup_zip").agg(F.count(F.lit(1)).alias("trips"))
     got = sj.hourly_windows_table(spark, e).df
-    exact = trips.groupBy(F.date_trunc("hour", "tpep_pickup_datetime").alias("window_start"), "pickup_zip").agg(F.count(F.lit(1)).alias("n"))
-    cond = (got.window_start == exact.window_start) & got.pickup_zip.eqNullSafe(exact.pickup_zip)
-    joined = got.alias("g").join(exact.alias("e"), cond, "left").select("g.*", "e.n")
-    assert joined.where(F.col("n").isNull() | (F.col("trips") > F.col("n"))).count() == 0
+    assert bag(got.select("window_start", "pickup_zip", "trips")) == bag(exact)
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+    assert bag(sj.future_trips_table(spark, e).df.drop(*inc.INGEST_COLUMNS)) == bag(odd)
+
+
+def test_new_checkpoint_adds_its_batches(spark, tmp_path, setup):
+    e, _, ckpt = setup
+    for name in ("a", "b"):
+        landing = str(tmp_path / name)
+        spark.range(10).coalesce(1).write.parquet(landing)
+        sj.start_bronze_trips(spark, landing, "id bigint", e, f"{ckpt}-{name}").awaitTermination()
+    assert sj.bronze_trips_stream_table(spark, e).df.count() == 20
 
 
 def test_csv_files_stream(spark, tmp_path, setup):
@@ -90,5 +110,5 @@ def test_csv_files_stream(spark, tmp_path, setup):
     q.awaitTermination()
     from lakestrata.plans.seeds import seed_tables
 
-    report = sorted(tuple(r) for r in seed_tables(spark, e).report.df.drop(inc.BATCH).collect())
+    report = sorted(tuple(r) for r in seed_tables(spark, e).report.df.drop(*inc.INGEST_COLUMNS).collect())
     assert report == [("seeds/raw_customers_000.csv", "raw_customers", 1, 1, 0), ("seeds/raw_orders_000.csv", "raw_orders", 2, 1, 1)]

@@ -177,6 +177,51 @@ def test_compaction(table, rows, spark):
     assert bag(parts.df) == bag(rows)
 
 
+def test_compaction_leaves_large_files_alone(table, rows, spark):
+    table.create_if_not_exists(rows.schema, partition_by=["day"])
+    table.append(rows.where(F.col("id") % 2 == 0).coalesce(1))
+    jan1 = F.col("day") == dt.date(2025, 1, 1)
+    table.append(rows.where((F.col("id") % 2 == 1) | jan1).coalesce(1))
+    before = bag(table.df)
+    kept = files(table.df)
+    # every file is larger than this size
+    (m,) = compact(table, file_bytes=100).collect()
+    assert (m.files_removed, m.files_added, m.num_rows) == (0, 0, len(before))
+    assert files(table.df) == kept
+    (m,) = compact(table).collect()
+    assert m.files_added < m.files_removed
+    assert len(files(table.df)) == 4
+    assert bag(table.df) == before
+
+
+def test_upsert_and_delete_by_key(table, rows, spark):
+    table.append(rows)
+    new = rows.where("id IN (3, 4)").withColumn("name", F.lit("new"))
+    added = new.where("id = 3").withColumn("id", F.lit(None).cast("bigint"))
+    table.upsert(new.unionByName(added), ["id"])
+    table.upsert(added, ["id"])
+    want = rows.where("id NOT IN (3, 4)").unionByName(new)
+    assert bag(table.df) == bag(want.unionByName(added))
+    table.delete_keys(added.select("id"), ["id"])
+    assert bag(table.df) == bag(want)
+    table.delete_where("name = 'new' OR value > 30")
+    assert bag(table.df) == bag(want.where("NOT (name = 'new' OR coalesce(value, 0) > 30)"))
+
+
+def test_append_rejects_types_that_lose_digits(table, spark):
+    table.append(spark.range(2))
+    with pytest.raises(ValueError, match="lose digits"):
+        table.append(spark.sql("SELECT 3.99 AS id"))
+    assert table.df.count() == 2
+
+
+def test_a_schema_may_have_its_own_storage_root(table, spark, tmp_path):
+    schema = table.name.schema
+    with session_settings(spark, {f"lakestrata.lake.root.{schema}": str(tmp_path)}):
+        table.append(spark.range(3))
+    assert all(str(tmp_path) in f for f in files(table.df))
+
+
 def test_replace_where_and_dynamic_overwrite(table, rows, spark):
     table.create_if_not_exists(rows.schema, partition_by=["day"])
     table.append(rows)
