@@ -76,16 +76,18 @@ def test_one_future_trip_leaves_the_hourly_windows_whole(spark, sf001, setup):
 
     def start():
         sj.start_future_trips(spark, landing, trips.schema, e, checkpoint=ckpt + "-future").awaitTermination()
-        return sj.start_trip_hourly_windows(spark, landing, trips.schema, e, watermark="400 days", checkpoint=ckpt, max_files_per_trigger=2)
+        return sj.start_trip_hourly_windows(spark, landing, trips.schema, e, watermark="9000 days", checkpoint=ckpt, max_files_per_trigger=2)
 
-    known = trips.where("tpep_pickup_datetime IS NOT NULL")
-    land_and_run(spark, known, landing, start)
+    land_and_run(spark, trips, landing, start)
+    # the input itself holds a few trips of years to come
+    past = F.coalesce(F.col("tpep_pickup_datetime") < F.current_timestamp(), F.lit(False))
+    known, apart = trips.where(past), trips.where(~past)
     hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
     exact = known.groupBy(hour.alias("window_start"), "pickup_zip").agg(F.count(F.lit(1)).alias("trips"))
     got = sj.hourly_windows_table(spark, e).df
     assert bag(got.select("window_start", "pickup_zip", "trips")) == bag(exact)
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
-    assert bag(sj.future_trips_table(spark, e).df.drop(*inc.INGEST_COLUMNS)) == bag(odd)
+    assert bag(sj.future_trips_table(spark, e).df.drop(*inc.INGEST_COLUMNS)) == bag(odd.unionByName(apart))
 
 
 def test_new_checkpoint_adds_its_batches(spark, tmp_path, setup):
