@@ -32,6 +32,8 @@ SAMPLE_BYTES = 2 << 20
 ARCHIVE_BYTES = 16 << 20
 #: Smaller payloads are always stored.
 LEAST_REVISIT = 100
+#: Beyond this number of archives, a task reads several back.
+MOST_READ_TASKS = 20_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -213,8 +215,10 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    # an archive is the unit of work, and there may be more of them than input partitions
-    return archives.select("path").repartition("path").mapInArrow(
+    # An archive is the unit of work. Without a number, Spark would judge the short paths by their
+    # own size and give them all to one task.
+    tasks = min(max(archives.count(), 1), MOST_READ_TASKS)
+    return archives.select("path").repartition(tasks).mapInArrow(
         read,
         "page_id string, url string, record_type string, refers_to string, payload_bytes long, "
         "payload_digest string, payload binary",
