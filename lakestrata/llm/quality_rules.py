@@ -3,7 +3,8 @@
 The list is learned by sequential covering. Labelled documents are counted in Spark by the
 threshold intervals their statistics fall into. From those counts a conjunction of thresholds
 is grown greedily on one part of the labelled rows, pruned on the other and kept if it is
-precise enough there; the cells it covers are removed and the next rule is learned. The result
+precise enough there; the cells it covers are removed and the next rule is learned. A rule that
+is not precise enough is set aside for the next best one. The result
 is an ordered Spark conditional expression, so applying it reads each text once, without
 shuffles and without leaving the JVM.
 """
@@ -155,37 +156,41 @@ def _feature(statistics: Column, name: str) -> Column:
     return F.coalesce(F.try_divide(statistics[over].cast("double"), statistics[under]), F.lit(0.0))
 
 
-def _grow(cells: list, thresholds: dict[str, list[float]], most: int) -> list[Condition]:
-    """Add the condition of highest information gain until only poor documents are covered."""
+def _best_condition(cells: list, thresholds: dict[str, list[float]], aside: set = frozenset()) -> Condition | None:
+    """The condition of highest information gain whose ``(feature, above)`` is not in ``aside``."""
+    poor, good = sum(c["grow_poor"] for c in cells), sum(c["grow_good"] for c in cells)
+    if not poor or not good:
+        return None
+    before, best = math.log2(poor / (poor + good)), (0.0, None)
+    for feature, cuts in thresholds.items():
+        by_interval = [[0, 0] for _ in range(len(cuts) + 1)]
+        for cell in cells:
+            by_interval[cell[feature]][0] += cell["grow_poor"]
+            by_interval[cell[feature]][1] += cell["grow_good"]
+        below_poor = below_good = 0
+        for cut, (p, g) in zip(cuts, by_interval):
+            below_poor, below_good = below_poor + p, below_good + g
+            for above, p1, g1 in (
+                (False, below_poor, below_good),
+                (True, poor - below_poor, good - below_good),
+            ):
+                if p1 and (feature, above) not in aside:
+                    gain = p1 * (math.log2(p1 / (p1 + g1)) - before)
+                    if gain > best[0] + 1e-9:
+                        best = (gain, Condition(feature, above, cut))
+    return best[1]
+
+
+def _grow(cells: list, thresholds: dict[str, list[float]], most: int, first: Condition) -> list[Condition]:
+    """Add the best condition to ``first`` until only poor documents are covered."""
     conditions: list[Condition] = []
-    while len(conditions) < most:
-        poor, good = sum(c["grow_poor"] for c in cells), sum(c["grow_good"] for c in cells)
-        if not poor or not good:
-            break
-        before, best = math.log2(poor / (poor + good)), (0.0, None)
-        for feature, cuts in thresholds.items():
-            by_interval = [[0, 0] for _ in range(len(cuts) + 1)]
-            for cell in cells:
-                by_interval[cell[feature]][0] += cell["grow_poor"]
-                by_interval[cell[feature]][1] += cell["grow_good"]
-            below_poor = below_good = 0
-            for cut, (p, g) in zip(cuts, by_interval):
-                below_poor, below_good = below_poor + p, below_good + g
-                for above, p1, g1 in (
-                    (False, below_poor, below_good),
-                    (True, poor - below_poor, good - below_good),
-                ):
-                    if p1:
-                        gain = p1 * (math.log2(p1 / (p1 + g1)) - before)
-                        if gain > best[0] + 1e-9:
-                            best = (gain, Condition(feature, above, cut))
-        if best[1] is None:
-            break
-        new = best[1]
+    new = first
+    while new is not None:
         # a tighter threshold replaces the looser one it implies
         conditions = [c for c in conditions if (c.feature, c.above) != (new.feature, new.above)]
         conditions.append(new)
         cells = _covered(cells, [new], thresholds)
+        new = _best_condition(cells, thresholds) if len(conditions) < most else None
     return conditions
 
 
@@ -202,22 +207,57 @@ def _worth(cells: list) -> float:
     return (poor - good) / (poor + good) if poor + good else -1.0
 
 
+def _cover(
+    cells: list, thresholds: dict[str, list[float]], most_rules: int, most_conditions: int, precision: float,
+    min_support: float,
+) -> list[Rule]:
+    """Grow, prune and check one rule after another, each on the cells that the ones before leave.
+
+    A rule that fails its check is set aside: the next one starts from the best condition on
+    another feature or side. Covering ends when every start has failed.
+    """
+    needed = min_support * sum(c["prune_poor"] for c in cells)
+    rules: list[Rule] = []
+    aside: set[tuple[str, bool]] = set()
+    while len(rules) < most_rules and (first := _best_condition(cells, thresholds, aside)):
+        conditions = _grow(cells, thresholds, most_conditions, first)
+        while len(conditions) > 1 and _worth(_covered(cells, conditions[:-1], thresholds)) >= _worth(
+            _covered(cells, conditions, thresholds)
+        ):
+            conditions.pop()
+        covered = _covered(cells, conditions, thresholds)
+        held_out = sum(c["prune_poor"] for c in covered)
+        if not held_out or held_out < needed or (1 + _worth(covered)) / 2 < precision:
+            aside.add((first.feature, first.above))
+            continue
+        rules.append(Rule(tuple(conditions)))
+        aside.clear()
+        gone = set(map(id, covered))
+        cells = [cell for cell in cells if id(cell) not in gone]
+    return rules
+
+
 def learn_rules(
     labelled: DataFrame, most_rules: int = 8, most_conditions: int = 3, precision: float = 0.98,
-    min_support: int = 5,
+    min_support: float = 0.005,
 ) -> list[Rule]:
     """Learn a decision list from rows ``(id, statistics, poor)``.
 
     ``labelled`` should be bounded by the caller: the driver gets one row per distinct
     combination of threshold intervals among its rows. Without rows of both kinds the list is
-    empty.
+    empty. A rule must cover the share ``min_support`` of the poor rows held out for its check.
     """
     rows = labelled.select(
         "id", "poor", *[_feature(F.col("statistics"), name).alias(name) for name in FEATURES]
     ).cache()
     shares = [i / 20 for i in range(1, 20)]
+    # The least value above zero tells texts that have any of a thing from those that have none.
+    least = [F.array(F.min(F.when(F.col(name) > 0, F.col(name)))) for name in FEATURES]
     cuts = rows.groupBy("poor").agg(
-        *[F.percentile_approx(name, shares, 1000).alias(name) for name in FEATURES]
+        *[
+            F.array_compact(F.concat(F.percentile_approx(name, shares, 1000), above_zero)).alias(name)
+            for name, above_zero in zip(FEATURES, least)
+        ]
     ).collect()
     if len(cuts) < 2:
         rows.unpersist()
@@ -238,21 +278,7 @@ def learn_rules(
         .collect()
     )
     rows.unpersist()
-    rules = []
-    while len(rules) < most_rules:
-        conditions = _grow(cells, thresholds, most_conditions)
-        while len(conditions) > 1 and _worth(_covered(cells, conditions[:-1], thresholds)) >= _worth(
-            _covered(cells, conditions, thresholds)
-        ):
-            conditions.pop()
-        covered = _covered(cells, conditions, thresholds) if conditions else []
-        held_out = sum(c["prune_poor"] for c in covered)
-        if held_out < min_support or (1 + _worth(covered)) / 2 < precision:
-            break
-        rules.append(Rule(tuple(conditions)))
-        gone = set(map(id, covered))
-        cells = [cell for cell in cells if id(cell) not in gone]
-    return rules
+    return _cover(cells, thresholds, most_rules, most_conditions, precision, min_support)
 
 
 def decision_list(rules: list[Rule], statistics: Column) -> Column:

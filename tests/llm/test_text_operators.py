@@ -122,6 +122,19 @@ def test_quality_statistics_and_learned_rules(spark, documents):
     assert held_out.where("kept = (quality = 1)").count() == 300
 
 
+def test_a_rule_that_fails_its_check_does_not_end_learning(spark):
+    # Long texts are poor only among the rows that rules grow on; the eight with symbols are all poor.
+    grows = F.pmod(F.xxhash64("id"), F.lit(3)) > 0
+    text = F.when(F.col("id") < 60, F.repeat(F.lit("word "), F.lit(60))).when(F.col("id") < 68, F.repeat(F.lit("wor# "), F.lit(25)))
+    labelled = spark.range(400).select(
+        "id",
+        quality_rules.text_statistics(F.coalesce(text, F.repeat(F.lit("word "), F.lit(25)))).alias("statistics"),
+        (((F.col("id") < 60) & grows) | F.col("id").between(60, 67)).alias("poor"),
+    )
+    (rule,) = quality_rules.learn_rules(labelled)
+    assert [(c.feature, c.above) for c in rule.conditions] == [("symbols_per_word", True)]
+
+
 def test_personal_data_spans_and_masking(spark):
     text = "😀 mail a@b.org or 10.0.0.1, not 999.1.1.1. Card 4111 1111 1111 1111, +1 (555) 010-9999\n4111 1111 1111 1112"
     more = "IBAN GB82 WEST 1234 5698 7654 32, ssn 123-45-6789, part 123-45-6780"
