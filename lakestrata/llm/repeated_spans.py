@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lakestrata.config import checkpoint_root
 from lakestrata.llm.batches import list_array, text_slices
 from lakestrata.llm.word_arrays import Words, separator_table
+from lakestrata.sinks.tables import session_settings
 
 SEPARATORS = separator_table(b" \t\n\x0b\x0c\r")
 ANCHOR_WORDS = 6
@@ -47,14 +48,14 @@ def _edges(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
     new[1:] = (where[1:] != where[:-1]) | (starts[1:] != starts[:-1] + 1)
     first = np.flatnonzero(new)
     sizes = np.diff(np.append(first, len(starts)))
-    hashes = words.spans(starts, starts + window).astype(np.uint32).view(np.int32)
+    hashes = words.spans(starts, starts + window).view(np.int64)
     owner = owners[starts[first]] if len(first) else np.zeros(0, np.int64)
     return pa.RecordBatch.from_arrays(
         [
             pa.array(anchor[first].view(np.int64)),
             part.column(0).take(pa.array(owner)),
             pa.array((starts[first] - words.bounds[owner]).astype(np.int32)),
-            list_array(hashes, sizes, pa.int32()),
+            list_array(hashes, sizes, pa.int64()),
         ],
         ["anchor", "id", "start", "windows"],
     )
@@ -72,7 +73,7 @@ def repeated_paths(documents: DataFrame, window: int = 20) -> DataFrame:
         for part in text_slices(batches, 1):
             yield _edges(part, window)
 
-    edges = documents.mapInArrow(find, f"anchor long, id {kind}, start int, windows array<int>")
+    edges = documents.mapInArrow(find, f"anchor long, id {kind}, start int, windows array<long>")
     met = edges.withColumn("met", F.count("*").over(Window.partitionBy("anchor"))).where("met > 1")
     windows = met.select("anchor", "id", "start", F.posexplode("windows").alias("step", "hash"))
     windows = windows.withColumn("at", F.col("start") + F.col("step"))
@@ -158,9 +159,11 @@ def cut_repeated_passages(
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     named = rows.where(F.col("id").isNotNull())
     kind = rows.schema["id"].dataType.simpleString()
-    paths = repeated_paths(named, window).withColumn(
-        "source_end", F.col("source_start") + F.col("end") - F.col("start")
-    ).checkpoint()
+    # The edges take several times the room of the paths; their files go once the paths are stored.
+    with session_settings(documents.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        paths = repeated_paths(named, window).withColumn(
+            "source_end", F.col("source_start") + F.col("end") - F.col("start")
+        ).checkpoint()
 
     sources = paths.select(
         F.col("source_id").alias("id"), F.col("source_start").alias("start"), F.col("source_end").alias("end")

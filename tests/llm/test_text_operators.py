@@ -191,6 +191,14 @@ def test_repeated_passages_equal_a_comparison_of_all_windows(documents):
     assert sum(r.n_removed for r in found) > 100
 
 
+def test_a_repeat_is_cut_despite_an_earlier_window_of_similar_hash(spark):
+    # The hashes of the two passages agree in their low 32 bits.
+    first, second = (f"b53 one two three four five {last}" for last in ("n21378", "n35439"))
+    docs = spark.createDataFrame([(0, first), (1, second), (2, second)], "doc_id long, text string")
+    found = repeated_spans.cut_repeated_passages(docs, window=7).collect()
+    assert {r.id: r.n_removed for r in found} == {0: 0, 1: 0, 2: 7}
+
+
 def test_simhash_groups_equal_a_comparison_of_all_pairs(documents):
     def fingerprint(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
