@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from lakestrata.llm import (
     byte_bpe,
     decontamination,
+    fill_in_middle,
+    filter_audit,
+    language_id,
     personal_data,
     quality_rules,
     repeated_spans,
@@ -150,3 +153,30 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long"),
     )
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    counts = filter_audit.failure_counts(
+        read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels")
+    )
+    return filter_audit.audit_orders(counts)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; one in three is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = read_input(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    languages, network = language_id.learn_languages(documents.where(~held_out))
+    found = language_id.identify_languages(documents, languages, network).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def document_middle_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle part moved to the end, as digests, and the text got back."""
+    moved = fill_in_middle.rearrange_texts(read_input(spark, data_dir, "documents"))
+    return moved.select(
+        F.col("id").alias("doc_id"), F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
