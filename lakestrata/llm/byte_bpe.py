@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.batches import list_array, text_slices
+from lakestrata.llm.batches import free_memory, list_array, text_slices
 from lakestrata.llm.distinct_words import DistinctWords
 
 #: The split pattern that belongs to the rank files.
@@ -103,6 +103,12 @@ class Encoder(_Query):
         self.words: dict[str, bytes] = {}
         self.first_words: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Drop what was learned from texts, which may be most of a worker's memory."""
+        for known in (self.pieces, self.words, self.first_words):
+            known.clear()
+        free_memory()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
         found = DistinctWords(texts)
@@ -235,26 +241,33 @@ def _decoder(raw: bytes) -> Decoder:
 
 def encode_texts(
     texts: DataFrame, vocabulary: bytes, id_column: str = "doc_id", text_column: str = "text",
-    pattern: str = SPLIT_PATTERN,
+    pattern: str = SPLIT_PATTERN, decoded: bool = False,
 ) -> DataFrame:
     """One row ``(id, token_ids)`` per input row; a null text counts as empty.
 
     ``vocabulary`` is the rank file's content, read once by the caller. Rows with repeated or
-    null ids are encoded like any other; other input columns are not read.
+    null ids are encoded like any other; other input columns are not read. With ``decoded`` the
+    bytes that the ids stand for follow as a third column, so that callers can check them or go
+    on with them without sending the ids through another Python process.
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, pattern)
+        decoder = _decoder(shared.value) if decoded else None
         for part in text_slices(batches, 1):
-            ids = list_array(*encoder.encode(part.column(1)), pa.int32())
-            yield pa.RecordBatch.from_arrays([part.column(0), ids], ["id", "token_ids"])
+            ids, counts = encoder.encode(part.column(1))
+            columns = {"id": part.column(0), "token_ids": list_array(ids, counts, pa.int32())}
+            if decoder:
+                columns["decoded"] = pa.array(decoder.decode(ids, counts), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
+        encoder.forget()
 
     rows = texts.select(
         F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, token_ids array<int>")
+    return rows.mapInArrow(encode, f"id {kind}, token_ids array<int>" + ", decoded binary" * decoded)
 
 
 def decode_texts(tokens: DataFrame, vocabulary: bytes) -> DataFrame:

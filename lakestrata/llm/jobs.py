@@ -49,9 +49,8 @@ def read_vocabulary(folder: str | None = None) -> bytes:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, and the bytes they decode to, as digests."""
-    vocabulary = read_vocabulary()
-    tokens = byte_bpe.encode_texts(read_input(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.decode_texts(tokens, vocabulary).select(
+    documents = read_input(spark, data_dir, "documents")
+    return byte_bpe.encode_texts(documents, read_vocabulary(), decoded=True).select(
         F.col("id").alias("doc_id"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

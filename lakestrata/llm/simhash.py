@@ -155,6 +155,17 @@ def connected_roots(links: DataFrame) -> DataFrame:
     return roots.unionByName(edges.select(F.col("left").alias("node"), F.col("left").alias("root"))).distinct()
 
 
+def _grouped(marked: DataFrame, distance: int) -> DataFrame:
+    """Add ``component_id`` and ``root`` to rows ``(id, fingerprint, ...)``, which are read twice."""
+    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    roots = connected_roots(linked_fingerprints(distinct.select("fingerprint"), distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return marked.join(rooted.join(names, "root").select("fingerprint", "component_id", "root"), "fingerprint")
+
+
 def near_duplicate_groups(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     shingle_words: int = 3, distance: int = 2,
@@ -171,14 +182,7 @@ def near_duplicate_groups(
     marked = documents.select(
         F.col(id_column).alias("id"), fingerprints(F.col(text_column), shingle_words).alias("fingerprint")
     ).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    roots = connected_roots(linked_fingerprints(distinct.select("fingerprint"), distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(names, "root").select("fingerprint", "component_id", "root")
-    return marked.join(groups, "fingerprint").select("id", "fingerprint", "component_id", "root")
+    return _grouped(marked, distance).select("id", "fingerprint", "component_id", "root")
 
 
 def keep_one_per_group(
@@ -187,14 +191,18 @@ def keep_one_per_group(
 ) -> DataFrame:
     """The documents without near copies: of each group the row with the smallest id stays.
 
-    Columns are those of the input. Among rows with equal id and fingerprint any one stays.
+    Columns are those of the input. Among rows with equal id and text any one stays.
     """
-    groups = near_duplicate_groups(documents, id_column, text_column, shingle_words, distance)
-    first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "fingerprint"))
-    kept = groups.groupBy("root").agg(first.alias("first")).select(
-        F.col("first.id").alias("kept_id"), F.col("first.fingerprint").alias("kept_fingerprint")
+    checkpoint_root(documents.sparkSession)
+    mark = free_name(documents.columns, "text_hash")
+    hashed = documents.withColumn(mark, F.xxhash64(F.col(text_column)))
+    marked = hashed.select(
+        F.col(id_column).alias("id"), fingerprints(F.col(text_column), shingle_words).alias("fingerprint"),
+        F.col(mark).alias("text_hash"),
+    ).checkpoint()
+    first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "text_hash"))
+    kept = _grouped(marked, distance).groupBy("root").agg(first.alias("first")).select(
+        F.col("first.id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash")
     )
-    mark = free_name(documents.columns, "fingerprint")
-    marked = documents.withColumn(mark, fingerprints(F.col(text_column), shingle_words))
-    same = marked[id_column].eqNullSafe(kept["kept_id"]) & (marked[mark] == kept["kept_fingerprint"])
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_column, mark]).drop(mark)
+    same = hashed[id_column].eqNullSafe(kept["kept_id"]) & (hashed[mark] == kept["kept_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates([id_column, mark]).drop(mark)
