@@ -19,7 +19,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents that the quality rules reject."""
     judged = quality_rules.judge_documents(docs, read_input(spark, data_dir, "labels"))
     # the verdict is the last column added
-    return judged.where(F.col(judged.columns[-1])).select(*docs.columns)
+    return judged.where(F.col(judged.columns[-1])).drop(*judged.columns[len(docs.columns) :])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,15 +35,13 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
     found = personal_data.find_personal_data(docs)
-    spans = F.col(found.columns[-1])
-    return found.withColumn("text", personal_data.masked(F.col("text"), spans)).select(*docs.columns)
+    spans = found.columns[-1]
+    return found.withColumn("text", personal_data.masked(F.col("text"), F.col(spans))).drop(spans)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    vocabulary = read_vocabulary()
-    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select(
+    return byte_bpe.encode_texts(docs, read_vocabulary(), decoded=True).select(
         F.col("id").alias("doc_id"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
