@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.llm.batches import text_slices
@@ -179,30 +179,27 @@ class TextReader:
 
 def learn_languages(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
-    training_documents: int = 4000, training_words: int = 80_000,
+    training_documents: int = 4000, words_each: int = 20,
 ) -> tuple[list[str], ByteNetwork | None]:
     """The languages among the labels, and a network trained to tell them apart.
 
-    At most ``training_documents`` labelled documents and of these at most ``training_words``
-    words are used, both chosen by hash. Rows without an id or a label are left out. There is
-    no network if the documents hold no labelled word.
+    About ``training_documents`` labelled documents are used and up to ``words_each`` words of
+    each, both chosen by hash. Rows without an id or a label are left out, and equal rows count
+    once. There is no network if the documents hold no labelled word.
     """
-    usable = labelled.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull())
-    sample = (
-        usable.select(F.col(id_column).alias("id")).distinct()
-        .orderBy(F.xxhash64("id"), "id").limit(training_documents)
-    )
-    texts = usable.select(
+    usable = labelled.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label")
-    )
-    words = (
-        texts.join(F.broadcast(sample), "id")
-        .select("id", "label", F.posexplode(word_array(F.col("text"))).alias("place", "word"))
-        .orderBy(F.xxhash64("id", "place"), "id", "place", "word", "label")
-        .limit(training_words)
-        .select("label", F.substring("word", 1, LONGEST_SEQUENCE).alias("word"))
-        .collect()
-    )
+    ).where("id is not null and label is not null")
+    parts = 1 << 30
+    chosen = parts * training_documents // max(usable.count(), training_documents)
+    sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(parts)) < chosen).distinct()
+
+    def some_words(words: Column) -> Column:
+        drawn = F.transform(words, lambda word, at: F.struct(F.xxhash64(word, at).alias("order"), word.alias("word")))
+        return F.transform(F.slice(F.array_sort(drawn), 1, words_each), lambda drawn: drawn["word"])
+
+    drawn = sample.select("label", F.explode(some_words(word_array(F.col("text")))).alias("word"))
+    words = sorted(drawn.select("label", F.substring("word", 1, LONGEST_SEQUENCE).alias("word")).collect())
     languages = sorted({row.label for row in words})
     if not languages:
         return [], None

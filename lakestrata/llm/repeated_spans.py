@@ -4,7 +4,8 @@ A window is a fixed number of consecutive words. Its smallest k-mer (by hash) is
 consecutive windows with the same anchor form an edge of a de Bruijn graph over the corpus, so
 equal windows always lie in edges with the same anchor. Edges meet by anchor in one shuffle; only
 where an anchor occurs twice are their windows compared, and each window learns where its words
-occur first. Runs of windows that repeat one place without a branch are compacted into a path
+occur first. The edges of a very common anchor are dealt over several tasks, and what comes first
+in its task is compared once more. Runs of windows that repeat one place without a branch are compacted into a path
 with its source coordinates. Paths are joined with the documents at both ends, and words are cut
 only where the passage equals the one at its source.
 """
@@ -19,13 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.config import checkpoint_root
+from lakestrata.config import checkpoint_root, run_id
 from lakestrata.llm.batches import list_array, text_slices
 from lakestrata.llm.word_arrays import Words, separator_table
+from lakestrata.llm.hot_keys import hot_keys, salt
+from lakestrata.sinks.storage import delete_tree
 from lakestrata.sinks.tables import session_settings
 
 SEPARATORS = separator_table(b" \t\n\x0b\x0c\r")
 ANCHOR_WORDS = 6
+#: One document in so many is read to find common anchors.
+ANCHOR_SAMPLE = 32
 
 
 def _edges(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -65,37 +70,67 @@ def repeated_paths(documents: DataFrame, window: int = 20) -> DataFrame:
     """Paths ``(id, start, end, source_id, source_start)`` of words that occur earlier.
 
     ``documents`` has rows ``(id, text)``. Earlier means in a document with a smaller id, or
-    further up in the same one.
+    further up in the same one. The paths are stored in the session's checkpoint folder.
     """
+    spark = documents.sparkSession
     kind = documents.schema["id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1):
             yield _edges(part, window)
 
-    edges = documents.mapInArrow(find, f"anchor long, id {kind}, start int, windows array<long>")
-    met = edges.withColumn("met", F.count("*").over(Window.partitionBy("anchor"))).where("met > 1")
-    windows = met.select("anchor", "id", "start", F.posexplode("windows").alias("step", "hash"))
+    def edges(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(find, f"anchor long, id {kind}, start int, windows array<long>")
+
+    # Which anchors are common only decides how edges are dealt out, so some documents tell enough.
+    some = documents.where(F.pmod(F.xxhash64("id"), F.lit(ANCHOR_SAMPLE)) == 0)
+    common = hot_keys(edges(some), F.col("anchor"))
+    dealt = edges(documents).withColumns(
+        {"salt": salt(F.col("anchor"), common, F.col("id")), "common": F.col("anchor").isin(common)}
+    )
+    met = dealt.withColumn("met", F.count("*").over(Window.partitionBy("anchor", "salt"))).where("met > 1 or common")
+    windows = met.select("anchor", "salt", "common", "id", "start", F.posexplode("windows").alias("step", "hash"))
     windows = windows.withColumn("at", F.col("start") + F.col("step"))
-    same = Window.partitionBy("anchor", "hash")
+    same = Window.partitionBy("anchor", "salt", "hash")
+    first = (F.col("source.id") == F.col("id")) & (F.col("source.at") == F.col("at"))
     # Windows of one edge that repeat one place, with the words between them, equal its words.
-    runs = (
+    # The first ones of a task stay apart, under their hash, until they have met the others.
+    found = (
         windows.withColumn("source", F.min(F.struct("id", "at")).over(same))
-        .where((F.col("source.id") != F.col("id")) | (F.col("source.at") != F.col("at")))
-        .withColumn("shift", F.col("source.at") - F.col("at"))
-        .groupBy("id", F.col("start").alias("edge"), F.col("source.id").alias("source_id"), "shift")
+        .where(F.col("common") | ~first)
+        .groupBy(
+            "id", F.col("start").alias("edge"), F.col("source.id").alias("source_id"),
+            (F.col("source.at") - F.col("at")).alias("shift"), F.when(first, F.col("hash")).alias("open"),
+        )
         .agg(F.min("at").alias("start"), (F.max("at") + window).alias("end"))
+        .drop("edge")
     )
+    folder = f"{checkpoint_root(spark)}/repeats-{run_id()}"
+    # The edges take several times the room of the repeats; their files go once those are stored.
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        found.write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    earlier = F.min(F.struct("id", "start")).over(Window.partitionBy("open"))
+    late = (
+        stored.where("open is not null").withColumn("source", earlier)
+        .where((F.col("source.id") != F.col("id")) | (F.col("source.start") != F.col("start")))
+        .withColumns({"source_id": F.col("source.id"), "shift": F.col("source.start") - F.col("start")})
+        .drop("source")
+    )
+    runs = stored.where("open is null").unionByName(late)
     line = Window.partitionBy("id", "source_id", "shift").orderBy("start", "end")
     before = F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start") <= before, 0).otherwise(1)
-    return (
+    paths = (
         runs.withColumn("opens", opens)
         .withColumn("path", F.sum("opens").over(line.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("id", "source_id", "shift", "path")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .select("id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
+        .checkpoint()
     )
+    delete_tree(spark, folder)
+    return paths
 
 
 def _digest(words: list[bytes]) -> bytes:
@@ -159,11 +194,9 @@ def cut_repeated_passages(
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     named = rows.where(F.col("id").isNotNull())
     kind = rows.schema["id"].dataType.simpleString()
-    # The edges take several times the room of the paths; their files go once the paths are stored.
-    with session_settings(documents.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        paths = repeated_paths(named, window).withColumn(
-            "source_end", F.col("source_start") + F.col("end") - F.col("start")
-        ).checkpoint()
+    paths = repeated_paths(named, window).withColumn(
+        "source_end", F.col("source_start") + F.col("end") - F.col("start")
+    )
 
     sources = paths.select(
         F.col("source_id").alias("id"), F.col("source_start").alias("start"), F.col("source_end").alias("end")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakestrata.llm import (
     byte_bpe,
     decontamination,
+    hot_keys,
     personal_data,
     quality_rules,
     repeated_spans,
@@ -170,7 +171,18 @@ def test_secrets_equal_a_scan_of_every_text(spark, documents):
     assert secret_scan.trigram_query("[0-9a-f]{16,}") == []
 
 
-def test_repeated_passages_equal_a_comparison_of_all_windows(documents):
+def test_long_runs_of_token_starts_are_read_once(spark):
+    # a made-up token behind a megabyte of what looks like the start of one
+    text = "eyJ" * 350_000 + " eyJabcdefgh.eyJabcdefgh.abc"
+    (found,) = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s.kind, text[s.start : s.end]) for s in found.secrets] == [("web_token", text[-27:])]
+
+
+@pytest.mark.parametrize("share", [hot_keys.HOT_SHARE, 1.0])
+def test_repeated_passages_equal_a_comparison_of_all_windows(documents, monkeypatch, share):
+    # with the smaller share nearly every anchor of so few documents counts as common
+    monkeypatch.setattr(hot_keys, "HOT_SHARE", share)
+    monkeypatch.setattr(repeated_spans, "ANCHOR_SAMPLE", 1)
     named = sorted((i, WORD.findall(t)) for i, t in rows_of(documents) if i is not None)
     first = {}
     for i, words in named:
