@@ -11,6 +11,7 @@ from lakestrata.operators.profile import null_count_summary
 from lakestrata.operators.staging import stage_customers, stage_orders, stage_payments
 from lakestrata.plans import shop as shop_plan
 from lakestrata.plans.layers import MART_SCHEMA, STAGING_SCHEMA
+from lakestrata.plans.seeds import load_seeds
 from lakestrata.sinks.tables import materialize
 from lakestrata.sources.files import read_input
 
@@ -119,6 +120,16 @@ def shop_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.df
 
 
+def shop_build_from_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lines of the CSV seed files, run the daily build over them and return its report."""
+    env = Environment()
+    raw = load_seeds(spark, read_input(spark, data_dir, "csv_lines"), env).raw
+    try:
+        return shop_plan.build_from_raw(spark, raw, env).df
+    except shop_plan.ChecksFailed as failed:
+        return failed.report.df
+
+
 def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_unique(read_input(spark, data_dir, "shop_orders"), "id")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestrata.config import lake_root, run_id
 from lakestrata.jobs import fresh_environment
 from lakestrata.names import Environment
 from lakestrata.sinks.tables import GeneratedColumn, Table
@@ -125,3 +126,15 @@ def bronze_trips_partitioned_job(spark: SparkSession, data_dir: str) -> DataFram
     t.create_if_not_exists(trips.schema, partition_by=["pickup_date"], generated_columns=TRIP_DATES[:1])
     t.overwrite(trips)
     return t.df
+
+
+def schema_storage_root_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A schema with its own storage root keeps it, also for overwrites after another root was asked for."""
+    customers = read_input(spark, data_dir, "shop_customers")
+    t = _table(spark, "landing", "customers")
+    root = f"{lake_root(spark)}/own-{run_id()}"
+    t.create_schema_if_not_exists(root)
+    t.append(customers)
+    t.create_schema_if_not_exists(f"{root}-other")
+    t.overwrite(customers)
+    return t.df

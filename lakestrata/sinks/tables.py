@@ -159,14 +159,16 @@ def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_schema(spark: SparkSession, name: TableName) -> None:
-    """Create the table's schema if absent, located under its storage root."""
+def ensure_schema(spark: SparkSession, name: TableName, root: str | None = None) -> None:
+    """Create the table's schema if absent, under ``root`` or else the environment's storage root.
+
+    A schema that exists keeps the root it was created with.
+    """
     parts = name.schema_parts(spark)
     if not parts:
         return
-    schema_sql = name.schema_sql(spark)
-    location = f"{lake_root(spark, parts[-1])}/{parts[-1]}.db"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_sql} LOCATION {_sql_str(location)}")
+    location = f"{(root or lake_root(spark, parts[-1])).rstrip('/')}/{parts[-1]}.db"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.schema_sql(spark)} LOCATION {_sql_str(location)}")
 
 
 # Table folders that this process created, which it may delete when their table is dropped.
@@ -211,11 +213,13 @@ class Table:
         return self.name.sql(self.spark)
 
     def _new_location(self) -> str:
-        """A fresh folder for one version of the table."""
+        """A fresh folder for one version of the table, where its schema keeps its files."""
         parts = self.name.schema_parts(self.spark)
-        schema = f"{parts[-1]}.db/" if parts else ""
-        root = lake_root(self.spark, parts[-1] if parts else None)
-        return f"{root}/{schema}{self.name.table}-{run_id()}"
+        if parts:
+            folder = self.spark.catalog.getDatabase(".".join(map(_quote, parts))).locationUri
+        else:
+            folder = lake_root(self.spark)
+        return f"{folder.rstrip('/')}/{self.name.table}-{run_id()}"
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(".".join(self.name.parts(self.spark)))
@@ -268,8 +272,9 @@ class Table:
 
     # -- DDL ------------------------------------------------------------------------
 
-    def create_schema_if_not_exists(self) -> None:
-        ensure_schema(self.spark, self.name)
+    def create_schema_if_not_exists(self, root: str | None = None) -> None:
+        """``root`` is where the files of all tables of a new schema go."""
+        ensure_schema(self.spark, self.name, root)
 
     def create_if_not_exists(
         self,
@@ -378,6 +383,9 @@ class Table:
         extra = [c for c in df.columns if c not in table_cols]
         if extra and not merge_schema:
             raise ValueError(f"columns {extra} are not in table {self.name.dotted}")
+        for field in stored.schema.fields:
+            if field.name in df.columns and field.name not in generated:
+                self._check_type(df, field)
         if extra:
             types = {f.name: f.dataType for f in df.schema.fields}
             adds = ", ".join(f"{_quote(c)} {types[c].simpleString()}" for c in extra)
@@ -403,16 +411,22 @@ class Table:
                 else:
                     out.append(expected.cast(types[c]).alias(c))
             elif c in df.columns:
-                given = df.schema[c].dataType
-                if _loses_digits(given, types[c]):
-                    raise ValueError(
-                        f"column {c} is {types[c].simpleString()}; values of type {given.simpleString()} would lose digits"
-                    )
                 out.append(F.col(_quote(c)).cast(types[c]).alias(c))
             else:
                 out.append(F.lit(None).cast(types[c]).alias(c))
         return df.select(*out)
 
+    @staticmethod
+    def _check_type(df: DataFrame, field: T.StructField) -> None:
+        """Refuse values that the stored type cannot take whole."""
+        given, stored = df.schema[field.name].dataType, field.dataType
+        if _loses_digits(given, stored):
+            raise ValueError(
+                f"column {field.name} is {stored.simpleString()}; values of type {given.simpleString()} would lose digits"
+            )
+        # Spark checks the other types once the query is analysed
+        df.select(F.col(_quote(field.name)).cast(stored)).schema
+
     def _layout(self, df: DataFrame) -> DataFrame:
         """Shape the rows for the table's layout before they are written."""
         cluster = self.cluster_columns()

@@ -215,6 +215,25 @@ def test_append_rejects_types_that_lose_digits(table, spark):
     assert table.df.count() == 2
 
 
+def test_a_schema_keeps_the_root_it_was_created_with(table, spark, tmp_path):
+    table.create_schema_if_not_exists(f"{tmp_path}/own/")
+    table.append(spark.range(3))
+    table.create_schema_if_not_exists(f"{tmp_path}/other")
+    with session_settings(spark, {f"lakestrata.lake.root.{table.name.schema}": f"{tmp_path}/third"}):
+        table.overwrite(spark.range(5))
+        Table(spark, table.name.with_table("second")).append(spark.range(2))
+    assert table.df.count() == 5
+    assert all(f"{tmp_path}/own/" in f for f in files(table.df) | files(spark.table(table.name.with_table("second").sql(spark))))
+
+
+@pytest.mark.parametrize("bad", ["cast(id as double) + 0.5 as id", "array(id) as id"])
+def test_a_refused_append_does_not_widen_the_table(table, spark, bad):
+    table.append(spark.range(3))
+    with pytest.raises(Exception):
+        table.append(spark.range(3).selectExpr(bad, "1 as extra"), {"mergeSchema": "true"})
+    assert table.df.columns == ["id"] and table.df.count() == 3
+
+
 def test_a_schema_may_have_its_own_storage_root(table, spark, tmp_path):
     schema = table.name.schema
     with session_settings(spark, {f"lakestrata.lake.root.{schema}": str(tmp_path)}):
