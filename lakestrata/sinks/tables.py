@@ -125,20 +125,56 @@ def cluster_rows(df: DataFrame, columns: Sequence[str], ranges: int | None = Non
 
     ``ranges`` fixes the number of partitions; by default Spark sizes them.
 
-    Each output file then covers a narrow key range. A row hash and the input partition
-    id break ties, so a single hot key, or a large group of identical rows, is spread
-    over several range partitions instead of landing in one task.
+    Each output file then covers a narrow range of every key: several keys are ordered along a
+    curve that treats them alike. A row hash and the input partition id break ties, so a single
+    hot key, or a large group of identical rows, is spread over several range partitions instead
+    of landing in one task.
     """
     keys = [F.col(_quote(c)) for c in columns]
+    order = keys if len(keys) == 1 else [curve_place(df, keys)]
     split = F.xxhash64(*[F.col(_quote(c)) for c in df.columns])
+    placed = df.withColumns({f"__order{i}": key for i, key in enumerate(order)})
+    names = [f"__order{i}" for i in range(len(order))]
     return (
-        df.withColumns({"__split": split, "__part": F.spark_partition_id()})
-        .repartitionByRange(*([ranges] if ranges else []), *keys, F.col("__split"), F.col("__part"))
-        .sortWithinPartitions(*keys)
-        .drop("__split", "__part")
+        placed.withColumns({"__split": split, "__part": F.spark_partition_id()})
+        .repartitionByRange(*([ranges] if ranges else []), *names, "__split", "__part")
+        .sortWithinPartitions(*names)
+        .drop("__split", "__part", *names)
     )
 
 
+def _as_number(df: DataFrame, key: Column) -> Column:
+    """A number, date or timestamp in the order of the key; of a text its first seven bytes."""
+    kind = df.select(key).schema[0].dataType
+    if isinstance(kind, T.BooleanType):
+        return key.cast("int")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        digits = F.rpad(F.hex(F.substring(key.cast("binary"), 1, 7)), 14, "0")
+        return F.conv(digits, 16, 10).cast("bigint")
+    return key
+
+
+def curve_place(df: DataFrame, keys: Sequence[Column]) -> Column:
+    """Where a row lies on a Z-order curve over the ranks of its keys.
+
+    Ranks count the quantiles of a key below its value (up to 63, fewer for over ten keys), so
+    skewed keys divide the rows as evenly as others. One aggregation finds all quantiles.
+    """
+    bits = max(1, min(6, 62 // len(keys)))
+    parts = 1 << bits
+    numbers = [_as_number(df, key) for key in keys]
+    shares = [i / parts for i in range(1, parts)]
+    found = df.agg(*[F.percentile_approx(n, shares, 1000).alias(f"q{i}") for i, n in enumerate(numbers)]).first()
+    place = F.lit(0).cast("bigint")
+    for at, (number, quantiles) in enumerate(zip(numbers, found)):
+        above = [F.when(number > F.lit(q), 1).otherwise(0) for q in sorted(set(quantiles or ()))]
+        rank = reduce(lambda a, b: a + b, above, F.lit(0)).cast("bigint")
+        for bit in range(bits):
+            own = F.shiftright(rank, bit).bitwiseAND(F.lit(1).cast("bigint"))
+            place = place + F.shiftleft(own, bit * len(keys) + at)
+    return place
+
+
 def _ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
