@@ -8,9 +8,9 @@ to ``DataStreamWriter.trigger`` (default: process what is available, then stop),
 * bronze trips: each micro-batch stored in bronze partitions of its own, which a restart replaces.
 * silver trip summary: a stateful streaming aggregate (update mode, no watermark) whose
   changed date pairs replace theirs in the small silver table after each micro-batch.
-* hourly windows: per pickup zone and event-time hour, with a watermark beyond which late
-  records are dropped; changed windows replace theirs after each micro-batch. Trips dated
-  later than they can have happened are kept apart by a job of their own.
+* hourly windows: per pickup zone and hour; changed windows replace theirs after each
+  micro-batch, and trips behind the watermark are stored apart. Trips dated later than they can
+  have happened are kept apart by a job of their own.
 * latest forecast, order mart, customer mart: the incremental merges run per micro-batch;
   several inputs are read as one union of tagged streams.
 * payment checks: a stateful count per check key; violations kept in a small table.
@@ -36,7 +36,7 @@ from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.plans import incremental as inc
 from lakestrata.plans.layers import BRONZE_TRIPS, QUALITY_SCHEMA, SILVER_TRIP_SUMMARY
 from lakestrata.plans.seeds import seed_tables
-from lakestrata.sinks.tables import Table, session_settings
+from lakestrata.sinks.tables import Table, null_safe_semi, restrict_partitions, session_settings
 from lakestrata.sources.csv_seeds import load_report, number_lines, parse_seed_lines, rejected_lines, typed_rows
 
 DEFAULT_TRIGGER: Mapping[str, object] = {"availableNow": True}
@@ -153,8 +153,7 @@ def future_trips_table(spark: SparkSession, env: Environment) -> Table:
 def _dated_trips(trips: DataFrame, latest: dt.datetime | None) -> DataFrame:
     """Trips with ``event_time`` and ``plausible``, whether it is known and not after ``latest``.
 
-    Watermarks need a zoned timestamp, so the local pickup time is read as if it were UTC, which
-    has no clock changes. Without ``latest`` the bound is a day after the trip's file was written,
+    To compare it with the time of a file, the local pickup time is read as if it were UTC. Without ``latest`` the bound is a day after the trip's file was written,
     the same on every run; the day covers local clocks ahead of UTC.
     """
     t = F.col("tpep_pickup_datetime")
@@ -184,6 +183,23 @@ def start_future_trips(
     return _start(spark, apart, "future_trips", env, lambda b, i, s: inc.store_batch(table, b, i, s), checkpoint, trigger)
 
 
+def late_trips_table(spark: SparkSession, env: Environment) -> Table:
+    return Table(spark, env.table(BRONZE_TRIPS[0], "trips_after_watermark"))
+
+
+WINDOW_KEY = ("window_start", "pickup_zip")
+#: What a window adds up, and how values of two batches combine.
+WINDOW_SUMS = {"trips": F.sum, "total_fare": F.sum, "fares": F.sum, "latest": F.max}
+
+
+def hourly_windows(table: Table) -> DataFrame:
+    """The windows as readers want them."""
+    return table.df.select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "pickup_zip",
+        "trips", "total_fare", F.try_divide("total_fare", "fares").alias("avg_fare"),
+    )
+
+
 def start_trip_hourly_windows(
     spark: SparkSession,
     landing: str,
@@ -195,42 +211,53 @@ def start_trip_hourly_windows(
     trigger=None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Trips and fares per pickup zone and event-time hour; records later than the watermark are dropped.
+    """Trips and fares per pickup zone and hour; trips behind the watermark are stored apart.
 
-    Windows show from their first trip on and are replaced as they grow. A trip dated after
+    The watermark is the latest pickup of earlier micro-batches less the given delay. A trip whose
+    hour ended before it changes no window and goes to ``late_trips_table``. A trip dated after
     ``latest`` (by default a day after its file was written) would end all earlier windows, so it
-    is left to ``start_future_trips``.
+    is left to ``start_future_trips``. So every trip ends up in one place.
+
+    Each window remembers its values before the batch that changed it last, so a batch that runs
+    again after a stop counts once. Only days with changed windows are rewritten.
     """
-    table = hourly_windows_table(spark, env)
+    table, late_table = hourly_windows_table(spark, env), late_trips_table(spark, env)
     trips = _dated_trips(file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger), latest)
-    # the window bounds turned back into local times
-    start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(w.start))")
-    windows = (
-        trips.where("plausible")
-        .withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "pickup_zip")
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.sum("fare_amount").alias("total_fare"),
-            F.avg("fare_amount").alias("avg_fare"),
-        )
-        .select(
-            start.alias("window_start"),
-            (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-            "pickup_zip",
-            "trips",
-            "total_fare",
-            "avg_fare",
-            F.to_date(start).alias("window_date"),
-        )
-    )
+    hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
+
+    def before(stored: DataFrame, run: str) -> DataFrame:
+        """Windows as they were before this run of a batch; those it created are left out."""
+        again = F.col("changed_by") == run
+        old = {name: F.when(again, F.col(f"old_{name}")).otherwise(F.col(name)) for name in WINDOW_SUMS}
+        return stored.select(*WINDOW_KEY, *[value.alias(name) for name, value in old.items()]).where("trips is not null")
 
     def merge(batch: DataFrame, batch_id: int, source: str) -> None:
+        run = f"{source}-{batch_id}"
+        ended = F.lit(None).cast("timestamp_ntz")
+        if table.exists():
+            seen = before(table.df, run).agg(F.max("latest")).first()[0]
+            ended = F.lit(seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {watermark}")
+        late = F.coalesce(hour + F.expr("INTERVAL 1 HOUR") <= ended, F.lit(False))
+        inc.store_batch(late_table, batch.where(late), batch_id, source)
+        new = batch.where(~late).groupBy(hour.alias("window_start"), "pickup_zip").agg(
+            F.count("*").alias("trips"), F.sum("fare_amount").alias("total_fare"),
+            F.count("fare_amount").alias("fares"), F.max("tpep_pickup_datetime").alias("latest"),
+        )
+        day = F.to_date("window_start").alias("window_date")
+        touched = new.select(*WINDOW_KEY, day)
+        rows = new.select("*", *[F.lit(None).cast(new.schema[name].dataType).alias(f"old_{name}") for name in WINDOW_SUMS])
+        if table.exists():
+            stored = restrict_partitions(table.df, "window_date", touched)
+            old = before(null_safe_semi(stored, touched, WINDOW_KEY), run)
+            rows = rows.unionByName(old.select("*", *[F.col(name).alias(f"old_{name}") for name in WINDOW_SUMS]))
+        sums = [add(kind + name).alias(kind + name) for kind in ("", "old_") for name, add in WINDOW_SUMS.items()]
+        result = rows.groupBy(*WINDOW_KEY).agg(*sums).select("*", F.lit(run).alias("changed_by"), day)
         if not table.exists():
-            table.create_if_not_exists(batch.schema, partition_by=["window_date"])
-        inc.merge_by_key(table, batch, ["window_start", "pickup_zip"], batch, partition="window_date")
+            table.create_if_not_exists(result.schema, partition_by=["window_date"])
+        inc.merge_by_key(table, result, WINDOW_KEY, touched, partition="window_date")
 
-    return _start(spark, windows, "trip_hourly_windows", env, merge, checkpoint, trigger, output_mode="update")
+    stream = trips.where("plausible").drop("event_time", "plausible")
+    return _start(spark, stream, "trip_hourly_windows", env, merge, checkpoint, trigger)
 
 
 # -- forecast ------------------------------------------------------------------------------

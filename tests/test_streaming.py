@@ -84,12 +84,50 @@ def test_one_future_trip_leaves_the_hourly_windows_whole(spark, sf001, setup):
     known, apart = trips.where(past), trips.where(~past)
     hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
     exact = known.groupBy(hour.alias("window_start"), "pickup_zip").agg(F.count(F.lit(1)).alias("trips"))
-    got = sj.hourly_windows_table(spark, e).df
+    got = sj.hourly_windows(sj.hourly_windows_table(spark, e))
     assert bag(got.select("window_start", "pickup_zip", "trips")) == bag(exact)
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
     assert bag(sj.future_trips_table(spark, e).df.drop(*inc.INGEST_COLUMNS)) == bag(odd.unionByName(apart))
 
 
+def test_every_trip_is_in_a_window_late_or_in_the_future(spark, odd, setup):
+    e, landing, ckpt = setup
+    trips = read_input(spark, odd, "taxi_trips")
+
+    def start():
+        sj.start_future_trips(spark, landing, trips.schema, e, checkpoint=ckpt + "-future").awaitTermination()
+        return sj.start_trip_hourly_windows(spark, landing, trips.schema, e, checkpoint=ckpt, max_files_per_trigger=1)
+
+    land_and_run(spark, trips, landing, start)
+    late, future = (t(spark, e).df.drop(*inc.INGEST_COLUMNS) for t in (sj.late_trips_table, sj.future_trips_table))
+    hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
+    counted = trips.exceptAll(late.select(*trips.columns)).exceptAll(future.select(*trips.columns))
+    exact = counted.groupBy(hour.alias("window_start"), "pickup_zip").agg(F.count("*").alias("trips"))
+    windows = sj.hourly_windows(sj.hourly_windows_table(spark, e))
+    assert bag(windows.select("window_start", "pickup_zip", "trips")) == bag(exact)
+    assert late.count() > 0 and counted.count() + late.count() + future.count() == trips.count()
+
+
+def test_a_batch_of_windows_that_runs_again_counts_once(spark, setup, tmp_path):
+    e, landing, ckpt = setup
+    columns = "tpep_pickup_datetime timestamp_ntz, fare_amount double, pickup_zip int"
+
+    def land(*rows):
+        data = [(dt.datetime(2025, 1, 1, hour, minute), fare, 1) for hour, minute, fare in rows]
+        spark.createDataFrame(data, columns).coalesce(1).write.mode("append").parquet(landing)
+        sj.start_trip_hourly_windows(spark, landing, columns, e, checkpoint=ckpt).awaitTermination()
+        table = sj.hourly_windows(sj.hourly_windows_table(spark, e))
+        return {r.window_start.hour: (r.trips, r.total_fare) for r in table.collect()}
+
+    land((8, 0, 5.0), (9, 10, None))
+    assert land((9, 40, 2.0), (12, 0, 1.0)) == {8: (1, 5.0), 9: (2, 2.0), 12: (1, 1.0)}
+    # as if the stream had stopped before it noted that the second batch was done
+    (tmp_path / "checkpoint" / "commits" / "1").unlink()
+    (tmp_path / "checkpoint" / "commits" / ".1.crc").unlink(missing_ok=True)
+    assert land((9, 50, 7.0), (10, 30, 7.0)) == {8: (1, 5.0), 9: (2, 2.0), 10: (1, 7.0), 12: (1, 1.0)}
+    assert sj.late_trips_table(spark, e).df.count() == 1
+
+
 def test_new_checkpoint_adds_its_batches(spark, tmp_path, setup):
     e, _, ckpt = setup
     for name in ("a", "b"):
