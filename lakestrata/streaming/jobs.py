@@ -13,6 +13,7 @@ to ``DataStreamWriter.trigger`` (default: process what is available, then stop),
   have happened are kept apart by a job of their own.
 * latest forecast, order mart, customer mart: the incremental merges run per micro-batch;
   several inputs are read as one union of tagged streams.
+* unpaid orders: the first dates of orders and payments, merged per micro-batch.
 * payment checks: a stateful count per check key; violations kept in a small table.
 * CSV seed files: new files' lines numbered and parsed per micro-batch into raw tables,
   quarantine and report.
@@ -36,6 +37,7 @@ from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.plans import incremental as inc
 from lakestrata.plans.layers import BRONZE_TRIPS, QUALITY_SCHEMA, SILVER_TRIP_SUMMARY
 from lakestrata.plans.seeds import seed_tables
+from lakestrata.plans.unpaid_orders import merge_orders_and_payments, order_payments
 from lakestrata.sinks.tables import Table, null_safe_semi, restrict_partitions, session_settings
 from lakestrata.sources.csv_seeds import load_report, number_lines, parse_seed_lines, rejected_lines, typed_rows
 
@@ -317,6 +319,22 @@ def start_order_mart(
     return _start(spark, stream, "order_mart", env, merge, checkpoint, trigger)
 
 
+def start_unpaid_orders(
+    spark: SparkSession, orders_landing: str, payments_landing: str, schemas: Mapping[str, object], env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Dates of orders and first payments kept current, for ``unpaid_orders`` to read."""
+    state = order_payments(spark, env)
+    landings = {"orders": orders_landing, "payments": payments_landing}
+    stream = tagged_union(
+        {k: file_stream(spark, path, schemas[k], max_files_per_trigger=max_files_per_trigger) for k, path in landings.items()}
+    )
+
+    def merge(batch: DataFrame, batch_id: int, source: str) -> None:
+        merge_orders_and_payments(state, _part(batch, "orders"), _part(batch, "payments"))
+
+    return _start(spark, stream, "unpaid_orders", env, merge, checkpoint, trigger)
+
+
 def start_customer_mart(
     spark: SparkSession, landings: Mapping[str, str], schemas: Mapping[str, object], env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None, buckets: int = inc.DEFAULT_BUCKETS
 ) -> StreamingQuery:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakestrata.names import Environment
 from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.plans import incremental as inc
+from lakestrata.plans.unpaid_orders import order_payments, unpaid_orders
 from lakestrata.sources.files import read_input
 from lakestrata.streaming import jobs as sj
 
@@ -128,6 +129,27 @@ def test_a_batch_of_windows_that_runs_again_counts_once(spark, setup, tmp_path):
     assert sj.late_trips_table(spark, e).df.count() == 1
 
 
+def test_unpaid_orders_whatever_arrives_late(spark, setup, tmp_path):
+    e, _, ckpt = setup
+    schemas = {"orders": "id long, order_date date", "payments": "order_id long, paid_on date"}
+    landings = {name: str(tmp_path / name) for name in schemas}
+    state = order_payments(spark, e)
+
+    def run(orders, payments):
+        for name, rows in (("orders", orders), ("payments", payments)):
+            days = [(i, dt.date(2025, 1, 1) + dt.timedelta(day)) for i, day in rows]
+            spark.createDataFrame(days, schemas[name]).coalesce(1).write.mode("append").parquet(landings[name])
+        sj.start_unpaid_orders(spark, *landings.values(), schemas, e, ckpt).awaitTermination()
+        return {r.order_id for r in unpaid_orders(state).collect()}
+
+    # order 1 is never paid, 2 in time, 3 a day late, 4 is not yet due
+    orders = [(1, 0), (2, 0), (2, 9), (3, 0), (4, 10), (None, 15)]
+    assert run(orders, [(2, 14), (3, 15), (99, 3), (None, 1)]) == {1, 3}
+    assert run([(1, 5), (5, 30)], []) == {1, 3, 4}
+    # a payment made in time arrives after the order was listed
+    assert run([(3, 0)], [(4, 24), (4, 40)]) == {1, 3}
+
+
 def test_new_checkpoint_adds_its_batches(spark, tmp_path, setup):
     e, _, ckpt = setup
     for name in ("a", "b"):
