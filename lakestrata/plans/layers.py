@@ -1,7 +1,6 @@
 """Schema and table names the jobs write, per environment.
 
-The trips names are those the scheduled trips tasks have always written, so that existing
-readers of these tables keep working.
+The trips tables are named after the feeds that fill them.
 """
 
 from __future__ import annotations
