@@ -136,17 +136,20 @@ def test_clustered_files_cover_disjoint_ranges(table, spark):
         Table(spark, table.name.with_table("u")).create_if_not_exists(data.schema, cluster_by=["k"], partition_by=["v"])
 
 
-def test_every_clustering_key_skips_files(table, spark):
+@pytest.mark.parametrize("keys", [("k", "day"), ("day", "name")])
+def test_every_clustering_key_skips_files(table, spark, keys):
     data = spark.range(0, 20_000).select(
         F.pmod(F.xxhash64("id"), F.lit(1000)).alias("k"),
         F.date_add(F.lit("2025-01-01").cast("date"), F.pmod(F.hash("id"), F.lit(300))).alias("day"),
         F.when(F.col("id") % 50 > 0, F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 8)).alias("name"),
     )
-    table.create_if_not_exists(data.schema, cluster_by=["k", "day", "name"])
+    table.create_if_not_exists(data.schema, cluster_by=keys)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
         table.append(data)
     assert bag(table.df) == bag(data)
-    for key, low, high in (("k", 600, 610), ("day", dt.date(2025, 4, 20), dt.date(2025, 4, 24)), ("name", "50", "54")):
+    wanted = {"k": (600, 610), "day": (dt.date(2025, 4, 20), dt.date(2025, 4, 24)), "name": ("50", "54")}
+    for key in keys:
+        low, high = wanted[key]
         ranges = table.df.groupBy(F.col("_metadata.file_path")).agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()
         read = [r for r in ranges if r.lo is not None and r.lo <= high and r.hi >= low]
         assert len(ranges) > 30 and len(read) < 0.5 * len(ranges)
