@@ -3,11 +3,14 @@ plus the daily trip statistics."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.functions.dates import derive_dates
 from lakestrata.names import Environment
 from lakestrata.operators import stats
+from lakestrata.operators.demand import zone_demand
 from lakestrata.operators.trips import trip_daily_totals, zone_daily_share
 from lakestrata.plans import tasks, trips
 from lakestrata.sources.files import read_input
@@ -91,3 +94,8 @@ def trip_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_zone_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date and zone: trips, fares and the zone's share of the day's trips."""
     return zone_daily_share(read_input(spark, data_dir, "taxi_trips"))
+
+
+def zone_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected trips per zone and hour of the week from 25 March 2025 on."""
+    return zone_demand(read_input(spark, data_dir, "taxi_trips"), dt.datetime(2025, 3, 25))

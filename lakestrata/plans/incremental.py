@@ -11,8 +11,7 @@ partitions holding those keys:
   (location, date) wins, so the merge is order-free and a rerun changes nothing;
 * trip summary: bronze partitioned by pickup date; a batch restates the date pairs of
   its pickup dates from the bronze partitions of those dates (pruned at planning) and
-  replaces them in the silver table, which is small (one row per pair of dates) and is
-  rewritten whole;
+  replaces them in the silver table, whose partitions are the months of the pickup dates;
 * shop marts: bronze and target partitioned by a hash bucket of their key
   (``key_bucket``, count stored with each table); touched keys are recomputed from the
   touched bronze buckets and replace their old rows in the touched target buckets.
@@ -37,7 +36,7 @@ from pyspark.sql import functions as F
 from lakestrata.names import Environment
 from lakestrata.operators.shop import CUSTOMER_MART_COLUMNS, ORDER_MART_COLUMNS, customer_mart, order_mart
 from lakestrata.operators.staging import stage_customers, stage_orders, stage_payments
-from lakestrata.operators.trips import trip_daily_totals
+from lakestrata.operators.trips import SUMMARY_COLUMNS, trip_daily_totals
 from lakestrata.plans.layers import BRONZE_TRIPS, MART_SCHEMA, SEED_SCHEMA, SILVER_TRIP_SUMMARY
 from lakestrata.sinks.tables import (
     GeneratedColumn,
@@ -138,6 +137,8 @@ def forecast_latest_table(spark: SparkSession, env: Environment) -> Table:
 # -- trips: daily summary restated per pickup date ---------------------------------------
 
 PICKUP_DATE = GeneratedColumn("pickup_date", "date", "CAST(tpep_pickup_datetime AS DATE)")
+# A month holds at most 31 pickup dates with few pairs each, so its partition is one small file.
+MONTH = "pickup_month"
 
 
 @dataclass(frozen=True)
@@ -145,11 +146,16 @@ class TripSummaryTables:
     bronze: Table
     silver: Table
 
+    @property
+    def summary(self) -> DataFrame:
+        """The daily totals, one row per pair of dates."""
+        return self.silver.df.select(*SUMMARY_COLUMNS)
+
 
 def trip_summary_tables(spark: SparkSession, env: Environment) -> TripSummaryTables:
     return TripSummaryTables(
         Table(spark, env.table(BRONZE_TRIPS[0], "trips_by_batch")),
-        Table(spark, env.table(*SILVER_TRIP_SUMMARY)),
+        Table(spark, env.table(SILVER_TRIP_SUMMARY[0], f"{SILVER_TRIP_SUMMARY[1]}_by_month")),
     )
 
 
@@ -158,10 +164,13 @@ def apply_trip_batch(
 ) -> None:
     """Store a trip batch in bronze, then restate the summary of its pickup dates."""
     store_batch(tables.bronze, batch, batch_id, source, partition_by=["pickup_date"], generated=[PICKUP_DATE])
-    dates = batch.select(F.to_date("tpep_pickup_datetime").alias("pickup_date")).distinct()
+    month = F.date_format("pickup_date", "yyyy-MM")
+    dates = batch.select(F.to_date("tpep_pickup_datetime").alias("pickup_date")).distinct().withColumn(MONTH, month)
     rows = restrict_partitions(_stored(tables.bronze), "pickup_date", dates)
-    summary = trip_daily_totals(rows)
-    replace_small_by_key(tables.silver, summary, dates, ["pickup_date"])
+    summary = trip_daily_totals(rows).withColumn(MONTH, month)
+    if not tables.silver.exists():
+        tables.silver.create_if_not_exists(summary.schema, partition_by=[MONTH])
+    merge_by_key(tables.silver, summary, ["pickup_date"], dates, MONTH)
 
 
 def replace_small_by_key(target: Table, rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> None:

@@ -62,10 +62,25 @@ def test_trip_summary_any_split_and_rerun(spark, sf001):
         inc.apply_trip_batch(spark, p, i, tables)
     inc.apply_trip_batch(spark, parts[0], 0, tables)
     want = {(r[0], r[1]): (r[2], round(r[3] or 0, 6), round(r[4] or 0, 6)) for r in bag(trip_daily_totals(trips))}
-    got = {(r[0], r[1]): (r[2], round(r[3] or 0, 6), round(r[4] or 0, 6)) for r in bag(tables.silver.df)}
+    got = {(r[0], r[1]): (r[2], round(r[3] or 0, 6), round(r[4] or 0, 6)) for r in bag(tables.summary)}
     assert got == want
 
 
+def test_a_trip_batch_rewrites_only_its_months(spark, sf001):
+    trips = read_input(spark, sf001, "taxi_trips")
+    tables = inc.trip_summary_tables(spark, env())
+    inc.apply_trip_batch(spark, trips, 0, tables)
+
+    def files():
+        rows = spark.table(tables.silver.sql_name).select(inc.MONTH, "_metadata.file_path").distinct().collect()
+        return {month: {r[1] for r in rows if r[0] == month} for month in {r[0] for r in rows}}
+
+    before = files()
+    inc.apply_trip_batch(spark, trips.where("CAST(tpep_pickup_datetime AS DATE) = DATE'2025-02-03'"), 1, tables)
+    after = files()
+    assert {month for month in after if after[month] != before.get(month)} == {"2025-02"}
+
+
 def test_order_and_customer_marts_any_order(spark, sf001):
     c = read_input(spark, sf001, "shop_customers")
     o = read_input(spark, sf001, "shop_orders")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakestrata.jobs import trips as jobs
 from lakestrata.jobs import trips_sql as sql
 from lakestrata.names import Environment
 from lakestrata.operators import stats
+from lakestrata.operators.demand import zone_demand
 from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.plans import tasks
 from lakestrata.plans.layers import SILVER_TRIP_SUMMARY
@@ -149,3 +152,37 @@ def test_registered_task_runs_by_name(spark, sf001):
             register_task("AppendOneRowTask")(append_one)
     finally:
         TASKS.pop("AppendOneRowTask", None)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_zone_demand_beats_last_week_and_never_looks_ahead(spark, request, folder):
+    trips = read_input(spark, request.getfixturevalue(folder), "taxi_trips")
+    first = dt.datetime(2025, 3, 25)
+    at = F.col("tpep_pickup_datetime")
+    predicted = {(r[0], r[1]): r[2] for r in zone_demand(trips, first).collect()}
+    zones = {r[0] for r in trips.where((at < F.lit(first)) & F.col("pickup_zip").isNotNull()).select("pickup_zip").distinct().collect()}
+    assert set(predicted) == {(z, first + dt.timedelta(hours=h)) for z in zones for h in range(168)}
+    assert min(predicted.values()) >= 0
+    started = Counter((r[0], r[1].replace(minute=0, second=0, microsecond=0)) for r in trips.select("pickup_zip", at).collect())
+    actual = {key: started[key] for key in predicted}
+    error = sum((predicted[key] - n) ** 2 for key, n in actual.items())
+    guess = sum((started[zone, hour - dt.timedelta(days=7)] - n) ** 2 for (zone, hour), n in actual.items())
+    assert error <= 0.75 * guess
+    assert abs(sum(predicted.values()) / sum(actual.values()) - 1) < 0.25
+    known = {(r[0], r[1]): r[2] for r in zone_demand(trips.where(at < F.lit(first)), first).collect()}
+    assert known == pytest.approx(predicted)
+
+
+def test_zone_demand_of_old_short_and_empty_histories(spark):
+    schema = "tpep_pickup_datetime timestamp_ntz, pickup_zip int"
+    first = dt.datetime(2025, 3, 25)
+    hour = dt.timedelta(hours=1)
+    assert zone_demand(spark.createDataFrame([], schema), first).count() == 0
+    old = [(dt.datetime(2001, 1, 1), 1), (first - hour, None), (first, 3)]
+    rows = zone_demand(spark.createDataFrame(old, schema), first).collect()
+    assert len(rows) == 168 and {(r[0], r[2]) for r in rows} == {(1, 0.0)}
+    # one week of history: the only zone is expected to repeat it
+    week = [(first - 168 * hour, 2)] * 3 + [(first - hour, 2)]
+    found = {r[1]: r[2] for r in zone_demand(spark.createDataFrame(week + old, schema), first).collect() if r[0] == 2}
+    assert found.pop(first) == pytest.approx(3) and found.pop(first + 167 * hour) == pytest.approx(1)
+    assert set(found.values()) == {0.0}
