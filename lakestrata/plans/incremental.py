@@ -37,6 +37,7 @@ from lakestrata.names import Environment
 from lakestrata.operators.shop import CUSTOMER_MART_COLUMNS, ORDER_MART_COLUMNS, customer_mart, order_mart
 from lakestrata.operators.staging import stage_customers, stage_orders, stage_payments
 from lakestrata.operators.trips import SUMMARY_COLUMNS, trip_daily_totals
+from lakestrata.plans.erasure import without_erased_names
 from lakestrata.plans.layers import BRONZE_TRIPS, MART_SCHEMA, SEED_SCHEMA, SILVER_TRIP_SUMMARY
 from lakestrata.sinks.tables import (
     GeneratedColumn,
@@ -388,6 +389,8 @@ def merge_customer_batch(
     ``buckets`` and ``source`` are as for the order mart.
     """
     raw = tables.raw
+    if customers is not None:
+        customers = without_erased_names(customers, raw["customers"])
     _start_from_raw(tables.customers, raw["customers"], _columns(EMPTY_CUSTOMERS), "id", buckets)
     _start_from_raw(tables.orders, raw["orders"], _columns(EMPTY_ORDERS), "user_id", buckets)
     _start_from_raw(tables.order_owners, raw["orders"], ["id", "user_id"], "id", buckets)

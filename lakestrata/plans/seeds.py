@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.config import checkpoint_root
 from lakestrata.names import Environment
+from lakestrata.plans.erasure import without_erased_names
 from lakestrata.plans.layers import SEED_SCHEMA
 from lakestrata.sinks.tables import Table
 from lakestrata.sources.csv_seeds import SEED_KINDS, load_report, parse_seed_lines, rejected_lines, typed_rows
@@ -42,6 +43,8 @@ def load_seeds(spark: SparkSession, lines: DataFrame, env: Environment) -> SeedT
     tables = seed_tables(spark, env)
     for kind, table in tables.raw.items():
         rows = typed_rows(parsed, kind)
+        if kind == "raw_customers":
+            rows = without_erased_names(rows, table)
         table.create_if_not_exists(rows.schema)
         table.overwrite(rows)
     bad = rejected_lines(parsed)

@@ -18,6 +18,7 @@ from lakestrata.names import Environment
 from lakestrata.operators.checks import TableChecks, check_report
 from lakestrata.operators.shop import ORDER_STATUSES, PAYMENT_METHODS, customer_mart, order_mart
 from lakestrata.operators.staging import stage_customers, stage_orders, stage_payments
+from lakestrata.plans.erasure import without_erased_names
 from lakestrata.plans.layers import MART_SCHEMA, QUALITY_SCHEMA, SEED_SCHEMA, STAGING_SCHEMA
 from lakestrata.plans.seeds import load_seeds
 from lakestrata.sinks.tables import Table, materialize, materialize_table
@@ -84,9 +85,10 @@ def mart_checks(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, raw: ShopRaw, env: Environment) -> dict[str, Table]:
-    """Replace the raw seed tables with the given rows."""
+    """Replace the raw seed tables with the given rows, without the names of erased customers."""
     tables = {}
-    for name, df in (("raw_customers", raw.customers), ("raw_orders", raw.orders), ("raw_payments", raw.payments)):
+    customers = without_erased_names(raw.customers, Table(spark, env.table(SEED_SCHEMA, "raw_customers")))
+    for name, df in (("raw_customers", customers), ("raw_orders", raw.orders), ("raw_payments", raw.payments)):
         t = Table(spark, env.table(SEED_SCHEMA, name))
         t.create_if_not_exists(df.schema)
         t.overwrite(df)

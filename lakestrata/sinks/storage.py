@@ -15,3 +15,11 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created (staging output)."""
     fs, p = _path(spark, path)
     fs.delete(p, True)
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Full names of the folders directly in ``path``; none if it does not exist."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(status.getPath()) for status in fs.listStatus(p) if status.isDirectory())

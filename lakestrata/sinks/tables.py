@@ -26,6 +26,7 @@ renames of an overwrite, the next write brings the old version back first.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -37,12 +38,13 @@ from pyspark.sql import types as T
 
 from lakestrata.config import lake_root, run_id
 from lakestrata.names import TableName, _quote
-from lakestrata.sinks.storage import delete_tree
+from lakestrata.sinks.storage import child_folders, delete_tree
 
 PROP_COLUMNS = "lakestrata.columns"
 PROP_CLUSTER = "lakestrata.clusterBy"
 PROP_GENERATED = "lakestrata.generated."
 PROP_VERSION = "lakestrata.version"
+PROP_REVISED = "lakestrata.revisedVersion"
 
 # Writer options that change what is stored and are handled explicitly.
 TABLE_OPTIONS = ("mergeSchema", "overwriteSchema", "partitionOverwriteMode", "replaceWhere")
@@ -248,14 +250,25 @@ class Table:
     def sql_name(self) -> str:
         return self.name.sql(self.spark)
 
-    def _new_location(self) -> str:
-        """A fresh folder for one version of the table, where its schema keeps its files."""
+    def _schema_folder(self) -> str:
+        """Where the schema keeps its files."""
         parts = self.name.schema_parts(self.spark)
         if parts:
             folder = self.spark.catalog.getDatabase(".".join(map(_quote, parts))).locationUri
         else:
             folder = lake_root(self.spark)
-        return f"{folder.rstrip('/')}/{self.name.table}-{run_id()}"
+        return folder.rstrip("/")
+
+    def _new_location(self) -> str:
+        """A fresh folder for one version of the table."""
+        return f"{self._schema_folder()}/{self.name.table}-{run_id()}"
+
+    def earlier_folders(self) -> list[str]:
+        """Folders of replaced versions that are still there, since other processes wrote them."""
+        current = self.properties().get(PROP_VERSION, "").rsplit("/", 1)[-1]
+        own = re.compile(re.escape(self.name.table) + r"(__new)?-[0-9a-f]{10}")
+        folders = child_folders(self.spark, self._schema_folder())
+        return [f for f in folders if (last := f.rsplit("/", 1)[-1]) != current and own.fullmatch(last)]
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(".".join(self.name.parts(self.spark)))
@@ -269,7 +282,8 @@ class Table:
 
     def version(self) -> str:
         """Names the table's current version; every overwrite of the whole table changes it."""
-        return self.properties().get(PROP_VERSION, "")
+        properties = self.properties()
+        return properties.get(PROP_REVISED) or properties.get(PROP_VERSION, "")
 
     def partition_columns(self) -> list[str]:
         def load():
@@ -381,17 +395,25 @@ class Table:
             old._rename_to(self)
 
     def _replace_with(
-        self, rows: DataFrame, settings: Mapping[str, str], new: "Table | None" = None, laid_out: bool = False
+        self,
+        rows: DataFrame,
+        settings: Mapping[str, str],
+        new: "Table | None" = None,
+        laid_out: bool = False,
+        version: str | None = None,
     ) -> None:
         """Write ``rows`` once as a new version, then let it take the table's name.
 
         ``new`` is an empty table to fill; by default it gets the definition of this one. Rows
-        that are ``laid_out`` keep their partitions, one file each.
+        that are ``laid_out`` keep their partitions, one file each. ``version`` is the name of the
+        version that the rows revise, if they are to pass for it.
         """
         if new is None:
             new = self._sibling("new")
             new.drop_if_exists()
-            kept = {k: v for k, v in self.properties().items() if k not in RESERVED_PROPERTIES}
+            kept = {k: v for k, v in self.properties().items() if k not in (*RESERVED_PROPERTIES, PROP_REVISED)}
+            if version:
+                kept[PROP_REVISED] = version
             new._create(f"CREATE TABLE {new.sql_name} LIKE {self.sql_name}", kept)
         try:
             new._insert(rows, overwrite=False, settings=settings, laid_out=laid_out)
@@ -629,6 +651,14 @@ class Table:
                 result = result.unionByName(self._conform(rows))
             self._replace_with(result, {})
 
+    def revise(self, df: DataFrame) -> None:
+        """Replace all rows, but let the table pass for the same version.
+
+        For changes after which jobs that continue from the table need not begin anew.
+        """
+        self._recover()
+        self._replace_with(self._conform(df), {}, version=self.version())
+
     def append(self, df: DataFrame, options: Mapping[str, str] | None = None) -> None:
         self.write(df, "append", options)
 

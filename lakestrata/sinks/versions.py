@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.names import TableName, _quote
 from lakestrata.sinks.storage import delete_tree
-from lakestrata.sinks.tables import Table, _sql_str
+from lakestrata.sinks.tables import PROP_VERSION, Table, _sql_str
 
 PART = "written_part"
 PROP_VERSIONS = "lakestrata.versions"
@@ -102,7 +102,7 @@ class VersionedTable:
         # a write that stopped before it was published may have left a part
         part = max([0, *used, *self._stored_parts()]) + 1
         self.parts.append(rows.withColumn(PART, F.lit(part)))
-        _OWN_PARTS[self.parts.sql_name, part] = f"{self.parts.version()}/{PART}={part}"
+        _OWN_PARTS[self.parts.sql_name, part] = f"{self.parts.properties()[PROP_VERSION]}/{PART}={part}"
         return self._add(versions, _with_part(kept, part))
 
     def _add(self, versions: dict[int, Runs], runs: Runs) -> int:
