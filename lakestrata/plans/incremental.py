@@ -26,6 +26,7 @@ after it starts from them and stores its mart whole, in buckets.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -50,6 +51,9 @@ from lakestrata.sinks.tables import (
 SOURCE = "ingest_source"
 BATCH = "ingest_batch"
 INGEST_COLUMNS = (SOURCE, BATCH)
+# Number of the batch that takes the rows of closed ones, and the property that says which those are.
+CLOSED = -1
+PROP_CLOSED = "lakestrata.closedBatches"
 BUCKET = "key_bucket"
 # Hash buckets for key-partitioned merge tables; size it to the data (rows per bucket) when
 # creating a table: the count is stored with the table and kept by every later merge.
@@ -74,8 +78,11 @@ def store_batch(
 ) -> None:
     """Store ``batch`` as number ``batch_id`` of ``source``, replacing what an earlier run stored of it.
 
-    A rerun must bring the same rows, as a restarted stream or a repeated load does.
+    A rerun must bring the same rows, as a restarted stream or a repeated load does. A batch that
+    ``close_batches`` has closed is refused.
     """
+    if batch_id <= _closed_until(table).get(source, CLOSED):
+        raise ValueError(f"batch {batch_id} of {source} is closed in {table.name.dotted}")
     tagged = batch.withColumns({SOURCE: F.lit(source), BATCH: F.lit(batch_id).cast("bigint")})
     if not table.exists():
         table.create_if_not_exists(
@@ -87,6 +94,29 @@ def store_batch(
     merge_partitions(table, tagged)
 
 
+def _closed_until(table: Table) -> dict[str, int]:
+    """The last closed batch of every feed that has one."""
+    return json.loads(table.properties().get(PROP_CLOSED, "{}")) if table.exists() else {}
+
+
+def close_batches(table: Table) -> None:
+    """Put the rows of all but the newest batch of every feed together, in one batch that stays.
+
+    Without it the partitions, and so the time to plan a merge, grow with every batch. The newest
+    batch stays open, since a stopped load or stream runs it again. The table is written anew, so
+    close batches when hundreds have come together rather than after each.
+    """
+    batches = table.df.where(F.col(BATCH) > CLOSED).groupBy(SOURCE)
+    found = batches.agg(F.max(BATCH).alias("newest"), F.min(BATCH).alias("oldest")).collect()  # one row a feed
+    newest = {r[SOURCE]: r["newest"] for r in found if r["oldest"] < r["newest"]}
+    if not newest:
+        return
+    old = reduce(lambda a, b: a | b, [(F.col(SOURCE) == s) & (F.col(BATCH) < n) for s, n in newest.items()])
+    closed = {**_closed_until(table), **{s: n - 1 for s, n in newest.items()}}
+    rows = table.df.withColumn(BATCH, F.when(old, CLOSED).otherwise(F.col(BATCH)))
+    table.revise(rows, {PROP_CLOSED: json.dumps(closed)})
+
+
 def _stored(table: Table) -> DataFrame:
     return table.df.drop(*INGEST_COLUMNS, BUCKET)
 
@@ -439,6 +469,7 @@ __all__ = [
     "CUSTOMER_MART_COLUMNS",
     "ORDER_MART_COLUMNS",
     "apply_trip_batch",
+    "close_batches",
     "customer_mart_tables",
     "forecast_latest_table",
     "latest_versions",

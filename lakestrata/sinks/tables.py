@@ -400,21 +400,19 @@ class Table:
         settings: Mapping[str, str],
         new: "Table | None" = None,
         laid_out: bool = False,
-        version: str | None = None,
+        properties: Mapping[str, str] | None = None,
     ) -> None:
         """Write ``rows`` once as a new version, then let it take the table's name.
 
         ``new`` is an empty table to fill; by default it gets the definition of this one. Rows
-        that are ``laid_out`` keep their partitions, one file each. ``version`` is the name of the
-        version that the rows revise, if they are to pass for it.
+        that are ``laid_out`` keep their partitions, one file each. ``properties`` change together
+        with the rows.
         """
         if new is None:
             new = self._sibling("new")
             new.drop_if_exists()
             kept = {k: v for k, v in self.properties().items() if k not in (*RESERVED_PROPERTIES, PROP_REVISED)}
-            if version:
-                kept[PROP_REVISED] = version
-            new._create(f"CREATE TABLE {new.sql_name} LIKE {self.sql_name}", kept)
+            new._create(f"CREATE TABLE {new.sql_name} LIKE {self.sql_name}", {**kept, **(properties or {})})
         try:
             new._insert(rows, overwrite=False, settings=settings, laid_out=laid_out)
         except Exception:
@@ -651,13 +649,14 @@ class Table:
                 result = result.unionByName(self._conform(rows))
             self._replace_with(result, {})
 
-    def revise(self, df: DataFrame) -> None:
+    def revise(self, df: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Replace all rows, but let the table pass for the same version.
 
         For changes after which jobs that continue from the table need not begin anew.
+        ``properties`` of the table change in the same step.
         """
         self._recover()
-        self._replace_with(self._conform(df), {}, version=self.version())
+        self._replace_with(self._conform(df), {}, properties={PROP_REVISED: self.version(), **(properties or {})})
 
     def append(self, df: DataFrame, options: Mapping[str, str] | None = None) -> None:
         self.write(df, "append", options)

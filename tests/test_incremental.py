@@ -118,6 +118,40 @@ def test_rerun_completes_a_half_stored_batch(spark):
     assert t.df.count() == 20
 
 
+def test_closed_batches_share_one_partition(spark):
+    t = Table(spark, env().table("bronze", "x"))
+
+    def partitions():
+        return {(r[0], r[1]) for r in spark.table(t.sql_name).select(*inc.INGEST_COLUMNS).distinct().collect()}
+
+    for i in range(12):
+        inc.store_batch(t, spark.range(i, i + 1), i, "a")
+    inc.store_batch(t, spark.range(50, 51), 3, "b")
+    inc.close_batches(t)
+    assert partitions() == {("a", -1), ("a", 11), ("b", 3)}
+    inc.store_batch(t, spark.range(11, 12), 11, "a")  # a rerun of the newest batch
+    with pytest.raises(ValueError, match="batch 4 of a is closed"):
+        inc.store_batch(t, spark.range(4, 5), 4, "a")
+    inc.store_batch(t, spark.range(12, 13), 12, "a")
+    inc.close_batches(t)
+    inc.close_batches(t)
+    assert partitions() == {("a", -1), ("a", 12), ("b", 3)}
+    assert sorted(r[0] for r in t.df.select("id").collect()) == [*range(13), 50]
+
+
+def test_merges_go_on_after_closing_batches(spark, sf001):
+    trips = read_input(spark, sf001, "taxi_trips")
+    tables = inc.trip_summary_tables(spark, env())
+    parts = split(trips, 3, 5)
+    for i, part in enumerate(parts[:2]):
+        inc.apply_trip_batch(spark, part, i, tables)
+    inc.close_batches(tables.bronze)
+    for i in (1, 2):
+        inc.apply_trip_batch(spark, parts[i], i, tables)
+    counts = ["pickup_date", "dropoff_date", "trip_count"]
+    assert bag(tables.summary.select(*counts)) == bag(trip_daily_totals(trips).select(*counts))
+
+
 def test_merges_continue_from_the_daily_build(spark, sf001):
     names = ("customers", "orders", "payments")
     c, o, p = (read_input(spark, sf001, f"shop_{n}") for n in names)
