@@ -7,8 +7,6 @@ counted twice. Results are then recomputed for the keys the batch touches, from
 received so far, and merged into the target by dynamic partition overwrite of only the
 partitions holding those keys:
 
-* forecast versions: target partitioned by ``forecast_date``; the latest version per
-  (location, date) wins, so the merge is order-free and a rerun changes nothing;
 * trip summary: bronze partitioned by pickup date; a batch restates the date pairs of
   its pickup dates from the bronze partitions of those dates (pruned at planning) and
   replaces them in the silver table, whose partitions are the months of the pickup dates;
@@ -59,8 +57,6 @@ BUCKET = "key_bucket"
 # creating a table: the count is stored with the table and kept by every later merge.
 DEFAULT_BUCKETS = 16
 
-FORECAST_KEY = ("location_key", "forecast_date")
-
 
 def key_bucket(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     """Stable hash bucket of a key (NULL keys share one bucket)."""
@@ -139,32 +135,6 @@ def merge_by_key(
     merge_partitions(target, keep.unionByName(rows))
 
 
-# -- forecast: latest version per location and date ------------------------------------
-
-
-def latest_versions(forecast: DataFrame, key: Sequence[str] = FORECAST_KEY, version: str = "issued_at") -> DataFrame:
-    """One row per key: the version with the greatest ``issued_at`` (copies count once).
-
-    ``max_by`` over a struct of the row is a plain aggregate with partial aggregation, so
-    a key with many versions is reduced map-side.
-    """
-    cols = forecast.columns
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("v")
-    return forecast.groupBy(*key).agg(best).select(*[F.col("v")[c].alias(c) for c in cols])
-
-
-def merge_forecast_batch(spark: SparkSession, batch: DataFrame, target: Table) -> None:
-    """Merge a batch of forecast versions into the latest-version table."""
-    if not target.exists():
-        target.create_if_not_exists(batch.schema, partition_by=["forecast_date"])
-    existing = restrict_partitions(spark.table(target.sql_name), "forecast_date", batch)
-    merge_partitions(target, latest_versions(existing.unionByName(batch)))
-
-
-def forecast_latest_table(spark: SparkSession, env: Environment) -> Table:
-    return Table(spark, env.table("silver", "forecast_latest"))
-
-
 # -- trips: daily summary restated per pickup date ---------------------------------------
 
 PICKUP_DATE = GeneratedColumn("pickup_date", "date", "CAST(tpep_pickup_datetime AS DATE)")
@@ -471,12 +441,9 @@ __all__ = [
     "apply_trip_batch",
     "close_batches",
     "customer_mart_tables",
-    "forecast_latest_table",
-    "latest_versions",
     "mart_rows",
     "merge_by_key",
     "merge_customer_batch",
-    "merge_forecast_batch",
     "merge_order_batch",
     "replace_small_by_key",
     "order_mart_tables",

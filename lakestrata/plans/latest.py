@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.names import Environment
 from lakestrata.plans.incremental import BUCKET, PROP_BUCKETS, key_bucket, merge_partitions, table_buckets
 from lakestrata.sinks.tables import Table, materialize_table, restrict_partitions
 
@@ -83,3 +84,9 @@ class LatestRows(KeyedRows):
     def df(self) -> DataFrame:
         """The latest row of every key that is not withdrawn."""
         return self.rows.where(~F.col(self.withdrawn)).drop(self.withdrawn) if self.withdrawn else self.rows
+
+
+def forecast_latest(spark: SparkSession, env: Environment) -> LatestRows:
+    """The last issued forecast of every location and date."""
+    table = Table(spark, env.table("silver", "forecast_latest"))
+    return LatestRows(table, ["location_key", "forecast_date"], "issued_at")

@@ -35,6 +35,8 @@ from lakestrata.names import Environment
 from lakestrata.operators.shop import PAYMENT_METHODS
 from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.plans import incremental as inc
+from lakestrata.plans.erasure import without_erased_names
+from lakestrata.plans.latest import KeyedRows, forecast_latest
 from lakestrata.plans.layers import BRONZE_TRIPS, QUALITY_SCHEMA, SILVER_TRIP_SUMMARY
 from lakestrata.plans.seeds import seed_tables
 from lakestrata.plans.unpaid_orders import merge_orders_and_payments, order_payments
@@ -269,9 +271,9 @@ def start_forecast_latest(
     spark: SparkSession, landing: str, schema, env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Merge every micro-batch of forecast versions into the latest-version table."""
-    table = inc.forecast_latest_table(spark, env)
+    latest = forecast_latest(spark, env)
     stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    return _start(spark, stream, "forecast_latest", env, lambda b, i, s: inc.merge_forecast_batch(spark, b, table), checkpoint, trigger)
+    return _start(spark, stream, "forecast_latest", env, lambda b, i, s: latest.merge(b), checkpoint, trigger)
 
 
 # -- shop marts ------------------------------------------------------------------------------
@@ -366,16 +368,21 @@ def payment_violations_table(spark: SparkSession, env: Environment) -> Table:
     return Table(spark, env.table(QUALITY_SCHEMA, "payment_check_keys"))
 
 
+def _highest_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("check_key", "value").agg(F.max("n").alias("n"))
+
+
 def start_payment_checks(
     spark: SparkSession, landing: str, schema, env: Environment, checkpoint: str | None = None, trigger=None, max_files_per_trigger: int | None = None, methods=PAYMENT_METHODS
 ) -> StreamingQuery:
     """Running counts per check key (payment id, payment method) in streaming state.
 
     After each micro-batch the keys that violate a check (ids seen more than once, the
-    NULL id, methods outside the accepted list) are merged into a small table with their
-    latest counts; counts only grow, so keeping the larger count is idempotent.
+    NULL id, methods outside the accepted list) are merged into a table with their latest
+    counts; counts only grow, so keeping the larger count is idempotent.
     """
     table = payment_violations_table(spark, env)
+    violations = KeyedRows(table, ["check_key", "value"], _highest_counts)
     payments = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
     keys = payments.select(
         F.explode(
@@ -393,13 +400,7 @@ def start_payment_checks(
             ((F.col("check_key") == "id") & (F.col("value").isNull() | (F.col("n") > 1)))
             | ((F.col("check_key") == "payment_method") & F.col("value").isNotNull() & ~F.col("value").isin(accepted))
         )
-        if not table.exists():
-            table.create_if_not_exists(bad.schema)
-            old = bad.limit(0)
-        else:
-            old = table.df
-        merged = old.unionByName(bad).groupBy("check_key", "value").agg(F.max("n").alias("n"))
-        table.overwrite(merged)
+        violations.merge(bad)
 
     return _start(spark, counts, "payment_checks", env, merge, checkpoint, trigger, output_mode="update")
 
@@ -451,7 +452,10 @@ def start_csv_load(
         parsed = parse_seed_lines(number_lines(batch, base)).persist()
         try:
             for kind, table in tables.raw.items():
-                inc.store_batch(table, typed_rows(parsed, kind), batch_id, source)
+                rows = typed_rows(parsed, kind)
+                if kind == "raw_customers":
+                    rows = without_erased_names(rows, table)
+                inc.store_batch(table, rows, batch_id, source)
             inc.store_batch(tables.quarantine, rejected_lines(parsed), batch_id, source)
             inc.store_batch(tables.report, load_report(parsed), batch_id, source)
         finally:

@@ -13,6 +13,7 @@ from lakestrata.operators.shop import customer_mart, order_mart
 from lakestrata.operators.staging import stage_customers, stage_orders, stage_payments
 from lakestrata.operators.trips import trip_daily_totals
 from lakestrata.plans import incremental as inc
+from lakestrata.plans.latest import forecast_latest
 from lakestrata.plans.shop import ChecksFailed, ShopRaw, shop_refresh
 from lakestrata.sinks.tables import Table
 from lakestrata.sources.files import read_input
@@ -36,11 +37,13 @@ def split(df, n, seed):
 @pytest.mark.parametrize("n", [1, 3])
 def test_forecast_latest_any_split(spark, sf001, n):
     forecast = read_input(spark, sf001, "weather_forecast")
-    target = inc.forecast_latest_table(spark, env())
+    latest = forecast_latest(spark, env())
     parts = split(forecast, n, 7)
     for p in parts[::-1] + parts[:1]:
-        inc.merge_forecast_batch(spark, p, target)
-    assert bag(target.df) == bag(inc.latest_versions(forecast))
+        latest.merge(p)
+    versions = sorted(forecast.collect(), key=lambda r: r.issued_at)
+    want = {(r.location_key, r.forecast_date): tuple(r) for r in versions}
+    assert bag(latest.df) == sorted(want.values(), key=repr)
 
 
 def test_latest_version_ignores_older_and_equal(spark):
@@ -48,10 +51,10 @@ def test_latest_version_ignores_older_and_equal(spark):
     d = dt.date(2025, 1, 1)
     old = spark.createDataFrame([(1, d, dt.datetime(2024, 12, 30), 1.0)], schema)
     new = spark.createDataFrame([(1, d, dt.datetime(2024, 12, 31), 2.0), (1, d, dt.datetime(2024, 12, 31), 2.0)], schema)
-    target = inc.forecast_latest_table(spark, env())
-    inc.merge_forecast_batch(spark, new, target)
-    inc.merge_forecast_batch(spark, old, target)
-    assert [tuple(r) for r in target.df.collect()] == [(1, d, dt.datetime(2024, 12, 31), 2.0)]
+    latest = forecast_latest(spark, env())
+    latest.merge(new)
+    latest.merge(old)
+    assert [tuple(r) for r in latest.df.collect()] == [(1, d, dt.datetime(2024, 12, 31), 2.0)]
 
 
 def test_trip_summary_any_split_and_rerun(spark, sf001):
