@@ -40,7 +40,8 @@ SEED_KINDS: Mapping[str, tuple[tuple[str, str], ...]] = {
 
 KIND_PATTERN = r"(?:^|/)(raw_customers|raw_orders|raw_payments)(?:[_.][^/]*)?$"
 
-# Largest number of files whose header counts are broadcast to the parsing tasks.
+# Largest number of files, or of parts read by one task each, whose counts are broadcast to the
+# tasks that parse the lines.
 MAX_BROADCAST_FILES = 100_000
 
 REPORT_COLUMNS = ("file_name", "kind", "data_lines", "loaded_rows", "rejected_rows")
@@ -74,6 +75,13 @@ def _header_counts(spark: SparkSession, lines: DataFrame) -> DataFrame:
     )
 
 
+def _broadcast_few(counts: DataFrame) -> DataFrame:
+    """Have counts per file or part sent to every task, unless there are too many of them."""
+    if counts.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
+        return F.broadcast(counts)
+    return counts
+
+
 def parse_seed_lines(lines: DataFrame) -> DataFrame:
     """Classify and split every line.
 
@@ -82,10 +90,7 @@ def parse_seed_lines(lines: DataFrame) -> DataFrame:
     unquoted text fields of loaded lines.
     """
     spark = lines.sparkSession
-    headers = _header_counts(spark, lines)
-    # header counts are one row per file; broadcast them only below a checked size
-    if headers.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
+    headers = _broadcast_few(_header_counts(spark, lines))
     text = strip_line_end(F.col("line"))
     base = lines.select(
         "file_name",
@@ -180,7 +185,9 @@ def number_lines(raw: DataFrame, base: str | None = None) -> DataFrame:
     ``monotonically_increasing_id`` minus the split's smallest one (ids are consecutive
     within a task, and a split is read by one task). Each split then starts after the
     lines of all earlier splits of its file: a running sum over the per-split counts, a
-    table of one row per split. No file is ever held whole by one task.
+    table of one row per split. That table is sent to the lines, which stay where they were
+    read: left to choose, Spark may collect and broadcast the lines, which take little room when
+    cached. No file is ever held whole by one task.
     """
     rows = raw.withColumn("_rid", F.monotonically_increasing_id())
     by_block = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -194,7 +201,7 @@ def number_lines(raw: DataFrame, base: str | None = None) -> DataFrame:
         # drop everything up to and including the base folder (paths may carry a scheme)
         prefix = base.rstrip("/").lstrip("/") + "/"
         name = F.regexp_replace(name, r"^.*?\Q" + prefix + r"\E", "")
-    return rows.join(blocks, ["path", "block"]).select(
+    return rows.join(_broadcast_few(blocks), ["path", "block"]).select(
         name.alias("file_name"),
         (F.col("_rid") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias("line_number"),
         "line",

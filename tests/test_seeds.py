@@ -7,13 +7,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakestrata.__main__ import main
 from lakestrata.config import checkpoint_root
 from lakestrata.names import Environment
 from lakestrata.plans.seeds import load_seeds
 from lakestrata.sinks.tables import session_settings
-from lakestrata.sources.csv_seeds import load_report, parse_seed_lines, rejected_lines, seed_lines_from_files, typed_rows
+from lakestrata.sources.csv_seeds import load_report, number_lines, parse_seed_lines, rejected_lines, seed_lines_from_files, typed_rows
 from lakestrata.sources.files import read_input
 
 KINDS = {
@@ -151,6 +152,18 @@ def test_files_read_as_numbered_lines(spark, tmp_path):
     assert got == want
 
 
+def test_numbering_moves_counts_rather_than_lines(spark, capsys):
+    # made up for the test: one file, read in two parts
+    part = F.spark_partition_id().cast("bigint")
+    raw = spark.range(0, 2000, 1, 2).select(F.lit("a.csv").alias("path"), part.alias("block"), F.col("id").cast("string").alias("line"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = number_lines(raw)
+        numbered.explain()
+        assert all(r.line_number == int(r.line) + 1 for r in numbered.collect())
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "SortMergeJoin" not in plan
+
+
 def test_load_writes_tables(spark, sf001):
     checkpoint_root(spark)
     tables = load_seeds(spark, read_input(spark, sf001, "csv_lines"), Environment(tag="seedtest"))
