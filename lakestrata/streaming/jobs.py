@@ -235,18 +235,8 @@ def start_trip_hourly_windows(
         old = {name: F.when(again, F.col(f"old_{name}")).otherwise(F.col(name)) for name in WINDOW_SUMS}
         return stored.select(*WINDOW_KEY, *[value.alias(name) for name, value in old.items()]).where("trips is not null")
 
-    def merge(batch: DataFrame, batch_id: int, source: str) -> None:
-        run = f"{source}-{batch_id}"
-        ended = F.lit(None).cast("timestamp_ntz")
-        if table.exists():
-            seen = before(table.df, run).agg(F.max("latest")).first()[0]
-            ended = F.lit(seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {watermark}")
-        late = F.coalesce(hour + F.expr("INTERVAL 1 HOUR") <= ended, F.lit(False))
-        inc.store_batch(late_table, batch.where(late), batch_id, source)
-        new = batch.where(~late).groupBy(hour.alias("window_start"), "pickup_zip").agg(
-            F.count("*").alias("trips"), F.sum("fare_amount").alias("total_fare"),
-            F.count("fare_amount").alias("fares"), F.max("tpep_pickup_datetime").alias("latest"),
-        )
+    def replace_windows(new: DataFrame, run: str) -> None:
+        """Add the windows of a batch to the stored ones."""
         day = F.to_date("window_start").alias("window_date")
         touched = new.select(*WINDOW_KEY, day)
         rows = new.select("*", *[F.lit(None).cast(new.schema[name].dataType).alias(f"old_{name}") for name in WINDOW_SUMS])
@@ -260,6 +250,23 @@ def start_trip_hourly_windows(
             table.create_if_not_exists(result.schema, partition_by=["window_date"])
         inc.merge_by_key(table, result, WINDOW_KEY, touched, partition="window_date")
 
+    def merge(batch: DataFrame, batch_id: int, source: str) -> None:
+        run = f"{source}-{batch_id}"
+        ended = F.lit(None).cast("timestamp_ntz")
+        if table.exists():
+            seen = before(table.df, run).agg(F.max("latest")).first()[0]
+            ended = F.lit(seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {watermark}")
+        late = F.coalesce(hour + F.expr("INTERVAL 1 HOUR") <= ended, F.lit(False))
+        inc.store_batch(late_table, batch.where(late), batch_id, source)
+        new = batch.where(~late).groupBy(hour.alias("window_start"), "pickup_zip").agg(
+            F.count("*").alias("trips"), F.sum("fare_amount").alias("total_fare"),
+            F.count("fare_amount").alias("fares"), F.max("tpep_pickup_datetime").alias("latest"),
+        ).persist()  # every step below reads these few rows instead of the batch
+        try:
+            replace_windows(new, run)
+        finally:
+            new.unpersist()
+
     stream = trips.where("plausible").drop("event_time", "plausible")
     return _start(spark, stream, "trip_hourly_windows", env, merge, checkpoint, trigger)
 

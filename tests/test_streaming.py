@@ -109,6 +109,21 @@ def test_every_trip_is_in_a_window_late_or_in_the_future(spark, odd, setup):
     assert late.count() > 0 and counted.count() + late.count() + future.count() == trips.count()
 
 
+def test_the_trips_of_a_batch_are_added_up_once(spark, sf001, setup, monkeypatch):
+    e, landing, ckpt = setup
+    merge, plans = inc.merge_by_key, []
+
+    def watched(target, rows, key, touched, **options):
+        plans.append(touched._jdf.queryExecution().optimizedPlan().toString())
+        merge(target, rows, key, touched, **options)
+
+    monkeypatch.setattr(inc, "merge_by_key", watched)
+    trips = read_input(spark, sf001, "taxi_trips")
+    land_and_run(spark, trips, landing, lambda: sj.start_trip_hourly_windows(spark, landing, trips.schema, e, checkpoint=ckpt), parts=2)
+    # the sums are kept, so what follows does not aggregate the trips again
+    assert len(plans) == 2 and not any("Aggregate [" in plan for plan in plans)
+
+
 def test_a_batch_of_windows_that_runs_again_counts_once(spark, setup, tmp_path):
     e, landing, ckpt = setup
     columns = "tpep_pickup_datetime timestamp_ntz, fare_amount double, pickup_zip int"
